@@ -7,6 +7,7 @@ and serve as an independent check of the Spark plans.
 
 from __future__ import annotations
 
+from martkit.plans import events_sql as EV
 from martkit.plans import retail_sql as R
 
 
@@ -28,6 +29,22 @@ def reference_sql() -> dict[str, str]:
         "transaction_key_conflicts": R.TRANSACTION_KEY_CONFLICTS_SQL,
         "location_attribute_conflicts": R.LOCATION_ATTRIBUTE_CONFLICTS_SQL,
     }
+    sql.update({
+        "route_messages": EV.ROUTE_MESSAGES_SQL,
+        "route_totals": EV.ROUTE_TOTALS_SQL,
+        "bundle_messages": EV.BUNDLE_MESSAGES_SQL,
+        "feed_response_checks": EV.FEED_CHECKS_SQL,
+        "position_feed_load": EV.POSITION_TABLE_SQL,
+        "position_feed_incremental": EV.POSITION_TABLE_SQL,
+        "feed_freshness_stats": EV.FRESHNESS_SQL,
+        "positions_in_range": EV.POSITIONS_IN_RANGE_SQL,
+        "position_conflicts": EV.POSITION_CONFLICTS_SQL,
+        "feed_daily_availability": EV.DAILY_AVAILABILITY_SQL,
+        "staff_text_table": EV.STAFF_TABLE_SQL,
+        "access_audit": EV.ACCESS_AUDIT_SQL,
+        "access_denials_by_user": EV.DENIALS_BY_USER_SQL,
+        "skill_mention_ranking": EV.MENTION_RANKING_SQL,
+    })
     for name, text in R.HUB_SQL.items():
         sql[f"hub_{name}"] = text
     for name, text in R.SATELLITE_SQL.items():
