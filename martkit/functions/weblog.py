@@ -69,20 +69,36 @@ def csv_field(line: Column, k: int) -> Column:
     return F.when(line.rlike(prefix), value)
 
 
+def csv_fields(line: Column, n: int = 4) -> Column:
+    """The first ``n`` fields of a line as an array (shorter when the line has fewer).
+
+    Lines without a double quote take a plain split; only quoted lines pay
+    for the quote-aware patterns.
+    """
+    quoted = F.array_compact(F.array(*[csv_field(line, k) for k in range(1, n + 1)]))
+    return F.when(F.instr(line, '"') == 0, F.slice(F.split(line, ",", -1), 1, n)).otherwise(quoted)
+
+
 def client_ip(field: Column) -> Column:
     """First IPv4 or IPv6 address anywhere in the field, or NULL."""
     return F.regexp_substr(field, F.lit(IP_ADDRESS))
 
 
-def time_parts(field: Column) -> Column:
-    """Struct of the six captured time pieces, or NULL when the field has none.
+def time_match(field: Column) -> Column:
+    """The first ``day/Mon/year:hh:mm:ss`` in the field after one leading '[', or NULL."""
+    return F.regexp_substr(F.regexp_replace(field, r"^\[", ""), F.lit(LOG_TIME))
+
 
-    One leading '[' is stripped first.
+def time_parts(match: Column) -> Column:
+    """Struct of the six pieces of a time match (all NULL when there is none).
+
+    The match holds exactly six runs separated by '/' and ':', so one split
+    recovers them without running the pattern again. The struct is built
+    unconditionally so the split is evaluated once per line.
     """
-    body = F.regexp_replace(field, r"^\[", "")
-    found = body.rlike(LOG_TIME)
-    pieces = {name: F.regexp_extract(body, LOG_TIME, i + 1) for i, name in enumerate(("day", "month", "year", "hour", "minute", "second"))}
-    return F.when(found, F.struct(*[v.alias(k) for k, v in pieces.items()]))
+    p = F.split(match, "[/:]", 6)
+    names = ("day", "month", "year", "hour", "minute", "second")
+    return F.struct(*[F.get(p, i).alias(n) for i, n in enumerate(names)])
 
 
 def month_number(name: Column) -> Column:
@@ -120,25 +136,28 @@ def event_time(parts: Column) -> Column:
     )
 
 
-def request_parts(field: Column) -> Column:
-    """Struct (method, path) of 'METHOD PATH HTTP/number' in the field, or NULL."""
-    return F.when(
-        field.rlike(REQUEST),
-        F.struct(F.regexp_extract(field, REQUEST, 1).alias("method"), F.regexp_extract(field, REQUEST, 2).alias("path")),
-    )
+def request_match(field: Column) -> Column:
+    """The first 'METHOD PATH HTTP/number' in the field, or NULL."""
+    return F.regexp_substr(field, F.lit(REQUEST))
+
+
+def request_parts(match: Column) -> Column:
+    """Struct (method, path) of a request match; method and path contain no spaces."""
+    words = F.split(match, " ", 3)
+    return F.struct(F.get(words, 0).alias("method"), F.get(words, 1).alias("path"))
 
 
 def lenient_status(field: Column) -> Column:
-    """Leading digits of the field as int; 0 when there are none."""
-    digits = F.regexp_extract(field, r"^([0-9]+)", 1)
-    return F.when(field.isNull(), F.lit(None).cast("int")).when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
+    """Leading digits of the field as int; 0 when there are none, NULL for a missing field."""
+    digits = F.regexp_extract(field, r"^([0-9]*)", 1)
+    return F.when(field.isNotNull(), F.concat(F.lit("0"), digits).try_cast("int"))
 
 
-def failure_tags(ip: Column, parts: Column, request: Column, timestamp: Column) -> Column:
+def failure_tags(ip: Column, time_found: Column, request_found: Column, timestamp: Column) -> Column:
     """Each failure kind once, in order: pattern failure, then time failure."""
     return F.array_compact(
         F.array(
-            F.when(ip.isNull() | parts.isNull() | request.isNull(), F.lit(TAG_PATTERN_FAILURE)),
-            F.when(parts.isNull() | timestamp.isNull(), F.lit(TAG_TIME_FAILURE)),
+            F.when(ip.isNull() | ~time_found | ~request_found, F.lit(TAG_PATTERN_FAILURE)),
+            F.when(~time_found | timestamp.isNull(), F.lit(TAG_TIME_FAILURE)),
         )
     )

@@ -101,6 +101,21 @@ def stage(checked: DataFrame, load_ts: datetime, columns: tuple[ColumnSpec, ...]
     )
 
 
+def staged_in_arrival_order(
+    checked: DataFrame, load_ts: datetime, columns: tuple[ColumnSpec, ...] = RETAIL_COLUMNS
+) -> DataFrame:
+    """Staged rows without ids, carrying their arrival order as ``arrival``.
+
+    Ranking by ``arrival`` equals ranking by staging id (rows that tie are
+    exact copies), so first-write-wins picks need no numbering pass.
+    """
+    return checked.where(F.size("reasons") == 0).select(
+        F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).alias("arrival"),
+        *typed_columns(columns),
+        F.lit(load_ts).cast(TimestampType()).alias("loaded_at"),
+    )
+
+
 def rejects(checked: DataFrame) -> DataFrame:
     """Quarantine: one row per failing (src_file, line_no) with its copies and reasons."""
     failing = checked.where(F.size("reasons") > 0)

@@ -93,9 +93,13 @@ def link_schema() -> StructType:
     )
 
 
-def keyed_staging(staged: DataFrame) -> DataFrame:
-    """Every business key and hash key of a staged row, computed once."""
-    cols = [F.col("id")]
+def keyed_staging(staged: DataFrame, order: str = "id") -> DataFrame:
+    """Every business key and hash key of a staged row, computed once.
+
+    ``order`` names the column that ranks rows for first-write-wins: the
+    staging id, or any column with the same order (such as arrival order).
+    """
+    cols = [F.col(order)]
     for e in ENTITIES:
         parts = e.part_columns()
         cols += [business_key(*parts).alias(e.bkey), hash_key(*parts).alias(e.hkey)]
@@ -114,26 +118,32 @@ def new_keys(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
     return batch.join(stored.select(key), on=key, how="left_anti")
 
 
-def hub_rows(keyed: DataFrame, entity: Entity, load_ts: datetime, stored: DataFrame | None = None) -> DataFrame:
+def hub_rows(
+    keyed: DataFrame, entity: Entity, load_ts: datetime, stored: DataFrame | None = None, order: str = "id"
+) -> DataFrame:
     """Hub rows to append: one per unseen business key, hash of its earliest row."""
-    batch = keyed.groupBy(entity.bkey).agg(F.min_by(entity.hkey, "id").alias(entity.hkey))
+    batch = keyed.groupBy(entity.bkey).agg(F.min_by(entity.hkey, order).alias(entity.hkey))
     batch = new_keys(batch, stored, entity.bkey)
     return batch.select(entity.hkey, entity.bkey, F.lit(load_ts).cast(_TS).alias("loaded_at"))
 
 
-def satellite_rows(keyed_full: DataFrame, entity: Entity, load_ts: datetime, stored: DataFrame | None = None) -> DataFrame:
+def satellite_rows(
+    keyed_full: DataFrame, entity: Entity, load_ts: datetime, stored: DataFrame | None = None, order: str = "id"
+) -> DataFrame:
     """Satellite rows to append: attributes of the earliest row per unseen hash key.
 
     ``keyed_full`` is staged rows with their keys (:func:`keyed_full`).
     """
     types = satellite_types()
     attrs = [F.col(a).cast(types[a]).alias(a) if a == "discount" else F.col(a) for a in entity.attributes]
-    batch = keyed_full.groupBy(entity.hkey).agg(F.min_by(F.struct(*attrs), "id").alias("_first"))
+    batch = keyed_full.groupBy(entity.hkey).agg(F.min_by(F.struct(*attrs), order).alias("_first"))
     batch = new_keys(batch, stored, entity.hkey)
     return batch.select(entity.hkey, "_first.*", F.lit(load_ts).cast(_TS).alias("loaded_at"))
 
 
-def link_rows(keyed: DataFrame, hubs: dict[str, DataFrame], load_ts: datetime, stored: DataFrame | None = None) -> DataFrame:
+def link_rows(
+    keyed: DataFrame, hubs: dict[str, DataFrame], load_ts: datetime, stored: DataFrame | None = None, order: str = "id"
+) -> DataFrame:
     """Link rows to append: per unseen link key, the stored hubs' hash keys.
 
     Staged rows are first reduced to one row per link key (earliest row),
@@ -143,7 +153,7 @@ def link_rows(keyed: DataFrame, hubs: dict[str, DataFrame], load_ts: datetime, s
     """
     linked = with_link_key(keyed)
     bkeys = [ENTITY[n].bkey for n in LINK_PARTS]
-    firsts = linked.groupBy(LINK_KEY).agg(F.min_by(F.struct(*bkeys), "id").alias("_k")).select(LINK_KEY, "_k.*")
+    firsts = linked.groupBy(LINK_KEY).agg(F.min_by(F.struct(*bkeys), order).alias("_k")).select(LINK_KEY, "_k.*")
     firsts = new_keys(firsts, stored, LINK_KEY)
     out = firsts
     for n in LINK_PARTS:
@@ -161,13 +171,13 @@ class Vault:
     link: DataFrame
 
 
-def build_vault(staged: DataFrame, load_ts: datetime) -> Vault:
+def build_vault(staged: DataFrame, load_ts: datetime, order: str = "id") -> Vault:
     """All vault tables for one batch loaded into empty targets (no writes)."""
-    keyed = keyed_staging(staged)
     full = keyed_full(staged)
-    hubs = {e.name: hub_rows(keyed, e, load_ts) for e in ENTITIES}
-    sats = {e.name: satellite_rows(full, e, load_ts) for e in ENTITIES}
-    link = link_rows(keyed, hubs, load_ts)
+    keyed = full.select(order, *[c for e in ENTITIES for c in (e.bkey, e.hkey)])
+    hubs = {e.name: hub_rows(keyed, e, load_ts, order=order) for e in ENTITIES}
+    sats = {e.name: satellite_rows(full, e, load_ts, order=order) for e in ENTITIES}
+    link = link_rows(keyed, hubs, load_ts, order=order)
     return Vault(hubs, sats, link)
 
 

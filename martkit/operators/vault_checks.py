@@ -51,15 +51,15 @@ def transaction_key_conflicts(keyed_full: DataFrame) -> DataFrame:
     )
 
 
-def location_attribute_conflicts(keyed_full: DataFrame) -> DataFrame:
+def location_attribute_conflicts(keyed_full: DataFrame, order: str = "id") -> DataFrame:
     """Locations whose staged rows disagree on (country, region), with the kept pair."""
     return (
         keyed_full.groupBy("hkey_location")
         .agg(
-            F.min_by("bkey_location", "id").alias("bkey_location"),
+            F.min_by("bkey_location", order).alias("bkey_location"),
             F.count(F.lit(1)).alias("staged_rows"),
             F.count_distinct(F.struct("country", "region")).alias("variants"),
-            F.min_by(F.struct("country", "region"), "id").alias("_kept"),
+            F.min_by(F.struct("country", "region"), order).alias("_kept"),
         )
         .where(F.col("variants") > 1)
         .select(

@@ -27,62 +27,82 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     parts, time pieces, HTTP version) are dropped at the end.
     """
     msg = F.col("message")
-    step1 = lines.select(
+    # Each stage references the previous one's expensive columns more than
+    # once, so the optimizer keeps the stages apart and every pattern runs
+    # once per line.
+    fields = lines.select("src_file", "line_no", "message", W.csv_fields(msg).alias("_fields"))
+    step1 = fields.select(
         "src_file", "line_no", "message",
-        W.csv_field(msg, 1).alias("_f1"), W.csv_field(msg, 2).alias("_f2"),
-        W.csv_field(msg, 3).alias("_f3"), W.csv_field(msg, 4).alias("_f4"),
+        *[F.get(F.col("_fields"), i).alias(f"_f{i + 1}") for i in range(4)],
     )
     step2 = step1.select(
         "src_file", "line_no", "message",
         W.client_ip(F.col("_f1")).alias("http_client_ip"),
-        W.time_parts(F.col("_f2")).alias("_time"),
-        W.request_parts(F.col("_f3")).alias("_req"),
+        W.time_match(F.col("_f2")).alias("_tm"),
+        W.request_match(F.col("_f3")).alias("_rm"),
         W.lenient_status(F.col("_f4")).alias("http_status_code"),
     )
     step3 = step2.select(
+        "src_file", "line_no", "message", "http_client_ip", "http_status_code",
+        F.col("_tm").isNotNull().alias("_time_found"), F.col("_rm").isNotNull().alias("_req_found"),
+        W.time_parts(F.col("_tm")).alias("_time"), W.request_parts(F.col("_rm")).alias("_req"),
+    )
+    step4 = step3.select(
         "*",
         W.iso_timestamp(F.col("_time")).alias("http_timestamp"),
         W.event_time(F.col("_time")).alias("event_time"),
     )
-    return step3.select(
+    return step4.select(
         "src_file", "line_no", "message", "http_client_ip", "http_timestamp",
         F.col("_req.method").alias("http_method"), F.col("_req.path").alias("http_request_path"),
         "http_status_code",
-        W.failure_tags(F.col("http_client_ip"), F.col("_time"), F.col("_req"), F.col("http_timestamp")).alias("tags"),
+        W.failure_tags(
+            F.col("http_client_ip"), F.col("_time_found"), F.col("_req_found"), F.col("http_timestamp")
+        ).alias("tags"),
         "event_time",
     )
 
 
-def with_day(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_time").isNotNull()).withColumn("day", F.to_date("event_time"))
+# Aggregates below keep rows without an event time (or address) in their
+# input and drop the resulting empty groups with a condition on an aggregate
+# value. A filter on a parsed column would be pushed below the parse and
+# repeat its patterns in the filter; a condition on an aggregate cannot be.
+
+
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn("day", F.to_date("event_time"))
+
+
+def _counted(agg: DataFrame, name: str) -> DataFrame:
+    return agg.where(F.col(name) > 0)
 
 
 def status_by_day(events: DataFrame) -> DataFrame:
     """Requests per (day, status); NULL status is its own group, status 0 a normal value."""
-    return with_day(events).groupBy("day", "http_status_code").agg(F.count(F.lit(1)).alias("requests"))
+    agg = _dated(events).groupBy("day", "http_status_code").agg(F.count_if(F.col("day").isNotNull()).alias("requests"))
+    return _counted(agg, "requests")
 
 
 def status_band_by_day(events: DataFrame, step: int = 100) -> DataFrame:
     """Requests per (day, status band), band = floor(status / step) * step."""
     band = (F.floor(F.col("http_status_code") / step) * step).cast("int")
-    return with_day(events).groupBy("day", band.alias("status_band")).agg(F.count(F.lit(1)).alias("requests"))
+    agg = _dated(events).groupBy("day", band.alias("status_band")).agg(F.count_if(F.col("day").isNotNull()).alias("requests"))
+    return _counted(agg, "requests")
 
 
 def top_status_by_day(events: DataFrame, n: int = 5) -> DataFrame:
     """Requests per day for the ``n`` most frequent status codes over the whole input.
 
-    The top codes come from a per-code count (one row per distinct code);
-    the histogram keeps them with a left-semi join on that small table.
+    Built from the day x status histogram (one row per pair), so the events
+    are scanned once; the top codes are a ``limit`` over the per-code totals
+    of that small histogram.
     """
-    dated = with_day(events).where(F.col("http_status_code").isNotNull())
+    daily = status_by_day(events).where(F.col("http_status_code").isNotNull()).persist()
     top = (
-        dated.groupBy("http_status_code").agg(F.count(F.lit(1)).alias("_n"))
+        daily.groupBy("http_status_code").agg(F.sum("requests").alias("_n"))
         .orderBy(F.desc("_n"), "http_status_code").limit(n).select("http_status_code")
     )
-    return (
-        dated.join(F.broadcast(top), "http_status_code", "left_semi")
-        .groupBy("day", "http_status_code").agg(F.count(F.lit(1)).alias("requests"))
-    )
+    return daily.join(F.broadcast(top), "http_status_code", "left_semi").select("day", "http_status_code", "requests")
 
 
 def failure_summary(events: DataFrame) -> DataFrame:
@@ -99,31 +119,27 @@ def failure_summary(events: DataFrame) -> DataFrame:
 
 def top_clients(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` client addresses with the most lines (a top-k report)."""
-    return (
-        events.where(F.col("http_client_ip").isNotNull())
-        .groupBy("http_client_ip").agg(F.count(F.lit(1)).alias("requests"))
-        .orderBy(F.desc("requests"), "http_client_ip").limit(n)
-    )
+    agg = events.groupBy("http_client_ip").agg(F.count_if(F.col("http_client_ip").isNotNull()).alias("requests"))
+    return _counted(agg, "requests").orderBy(F.desc("requests"), "http_client_ip").limit(n)
 
 
 def hourly_error_rate(events: DataFrame) -> DataFrame:
     """Requests, errors (status >= 400) and error percentage per event hour."""
-    dated = events.where(F.col("event_time").isNotNull())
     et = F.col("event_time")
     hour = F.make_timestamp_ntz(F.year(et), F.month(et), F.dayofmonth(et), F.hour(et), F.lit(0), F.lit(0))
-    agg = dated.groupBy(hour.alias("hour")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("http_status_code") >= 400).alias("errors"),
+    agg = events.groupBy(hour.alias("hour")).agg(
+        F.count_if(et.isNotNull()).alias("requests"),
+        F.count_if(et.isNotNull() & (F.col("http_status_code") >= 400)).alias("errors"),
     )
-    return agg.withColumn("error_percent", F.col("errors") * 100.0 / F.col("requests"))
+    return _counted(agg, "requests").withColumn("error_percent", F.col("errors") * 100.0 / F.col("requests"))
 
 
 def approx_daily_clients(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct client addresses per day."""
-    dated = with_day(events).where(F.col("http_client_ip").isNotNull())
-    return dated.groupBy("day").agg(
-        F.greatest(F.approx_count_distinct("http_client_ip", rsd), F.lit(1)).cast("long").alias("clients_estimate")
+    agg = _dated(events).groupBy("day").agg(
+        F.approx_count_distinct(F.when(F.col("day").isNotNull(), F.col("http_client_ip")), rsd).alias("_est")
     )
+    return _counted(agg, "_est").select("day", F.greatest("_est", F.lit(1)).cast("long").alias("clients_estimate"))
 
 
 def approx_heavy_clients(events: DataFrame, share: float = 0.01, candidates: int = 400, tracked: int = 16384) -> DataFrame:
@@ -134,12 +150,11 @@ def approx_heavy_clients(events: DataFrame, share: float = 0.01, candidates: int
     are reported when their estimate reaches three quarters of the share, so
     every true heavy hitter appears and no address below half the share does.
     """
-    with_ip = events.where(F.col("http_client_ip").isNotNull())
-    sketch = with_ip.agg(
-        F.count(F.lit(1)).alias("total"),
+    sketch = events.agg(
+        F.count("http_client_ip").alias("total"),
         F.expr(f"approx_top_k(http_client_ip, {candidates}, {tracked})").alias("top"),
     )
     items = sketch.select("total", F.explode("top").alias("t"))
-    return items.where(F.col("t.count") >= F.col("total") * (0.75 * share)).select(
-        F.col("t.item").alias("http_client_ip"), F.col("t.count").cast("long").alias("requests_estimate")
-    )
+    return items.where(
+        F.col("t.item").isNotNull() & (F.col("t.count") >= F.col("total") * (0.75 * share))
+    ).select(F.col("t.item").alias("http_client_ip"), F.col("t.count").cast("long").alias("requests_estimate"))

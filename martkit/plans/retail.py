@@ -35,7 +35,10 @@ RAW_TABLE = "retail_rows"
 
 
 def retail_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, RAW_TABLE)
+    """Raw export rows. Not spread: every retail plan shuffles on its keys
+    early, and its branches prune different columns, so an up-front
+    round-robin shuffle could not be shared between them."""
+    return read_table(spark, data_dir, RAW_TABLE, spread=False)
 
 
 def staged(rows: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
@@ -72,7 +75,9 @@ def keyed_staging_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vault(spark: SparkSession, data_dir: str) -> V.Vault:
-    return V.build_vault(stage_query(spark, data_dir), DEFAULT_LOAD_TS)
+    """The vault of one load into empty targets, ranked by arrival order."""
+    rows = S.staged_in_arrival_order(S.with_reasons(retail_rows(spark, data_dir)), DEFAULT_LOAD_TS)
+    return V.build_vault(rows, DEFAULT_LOAD_TS, order="arrival")
 
 
 def hub_query(name: str):
@@ -161,7 +166,8 @@ def transaction_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def location_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return location_attribute_conflicts(V.keyed_full(stage_query(spark, data_dir)))
+    rows = S.staged_in_arrival_order(S.with_reasons(retail_rows(spark, data_dir)), DEFAULT_LOAD_TS)
+    return location_attribute_conflicts(V.keyed_full(rows), order="arrival")
 
 
 # ---------------------------------------------------------------- jobs

@@ -19,9 +19,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one input table; Catalyst prunes columns and pushes filters.
+
+    With ``spread`` the rows are dealt over the cluster's cores when the
+    files arrive in fewer splits than that (see :func:`spread_rows`).
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over all cores when the input has too few splits.
+
+    A Parquet file with one row group is read by one task, so per-row
+    parsing of a large single-file input would run on one core. With many
+    input splits (the normal case at scale) the plan is left unchanged and
+    nothing is shuffled.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
