@@ -101,13 +101,14 @@ def archive_stream_query(spark: SparkSession, data_dir: str, deadline_seconds: f
     query = MST.start_archive_stream(stream, f"{base}/bundles", f"{base}/checkpoint")
     started = time.monotonic()
     try:
+        # Bins close on processing-time timeouts, so the query never becomes
+        # idle on its own; poll the sink until every message is bundled.
         while time.monotonic() - started < deadline_seconds:
-            query.processAllAvailable()
-            if MST.bundled_messages(spark, f"{base}/bundles") >= expected:
-                break
+            time.sleep(5)
             if query.exception() is not None:
                 raise query.exception()
-            time.sleep(5)
+            if MST.bundled_messages(spark, f"{base}/bundles") >= expected:
+                break
     finally:
         query.stop()
     return MST.read_bundles(spark, f"{base}/bundles")
