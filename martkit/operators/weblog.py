@@ -8,7 +8,7 @@ map-side before their one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import weblog as W
@@ -93,16 +93,14 @@ def status_band_by_day(events: DataFrame, step: int = 100) -> DataFrame:
 def top_status_by_day(events: DataFrame, n: int = 5) -> DataFrame:
     """Requests per day for the ``n`` most frequent status codes over the whole input.
 
-    Built from the day x status histogram (one row per pair), so the events
-    are scanned once; the top codes are a ``limit`` over the per-code totals
-    of that small histogram.
+    Built from the day x status histogram, so the events are parsed once.
+    Code totals and their rank are windows over that histogram, whose size
+    is bounded by days x distinct codes, not by the number of events.
     """
-    daily = status_by_day(events).where(F.col("http_status_code").isNotNull()).persist()
-    top = (
-        daily.groupBy("http_status_code").agg(F.sum("requests").alias("_n"))
-        .orderBy(F.desc("_n"), "http_status_code").limit(n).select("http_status_code")
-    )
-    return daily.join(F.broadcast(top), "http_status_code", "left_semi").select("day", "http_status_code", "requests")
+    daily = status_by_day(events).where(F.col("http_status_code").isNotNull())
+    totals = daily.withColumn("_total", F.sum("requests").over(Window.partitionBy("http_status_code")))
+    ranked = totals.withColumn("_rank", F.dense_rank().over(Window.orderBy(F.desc("_total"), "http_status_code")))
+    return ranked.where(F.col("_rank") <= n).select("day", "http_status_code", "requests")
 
 
 def failure_summary(events: DataFrame) -> DataFrame:
