@@ -49,15 +49,18 @@ def staff_rows(lines: DataFrame) -> DataFrame:
     return lines.select("src_file", "line_no", *split_staff_line(F.col("line")))
 
 
-def _policy_side(policies: DataFrame) -> DataFrame:
+def _policies_by_privilege(policies: DataFrame) -> DataFrame:
+    """Enabled policy rows folded into one array per lower-cased privilege."""
     enabled = policies.where(F.col("is_enabled")).select(
-        F.col("policy_id"),
-        F.col("user_name").alias("p_user"),
-        F.col("table_name").alias("p_table"),
-        F.lower("privilege").alias("p_privilege"),
-        F.transform("excluded_columns", lambda c: F.lower(c)).alias("p_excluded"),
+        F.lower("privilege").alias("_privilege"),
+        F.struct(
+            F.col("policy_id"),
+            F.col("user_name").alias("user"),
+            F.lower("table_name").alias("table"),
+            F.transform("excluded_columns", lambda c: F.lower(c)).alias("excluded"),
+        ).alias("p"),
     )
-    return enabled
+    return enabled.groupBy("_privilege").agg(F.collect_list("p").alias("_policies"))
 
 
 def decide(requests: DataFrame, policies: DataFrame, broadcast_policies: bool | None = None) -> DataFrame:
@@ -66,33 +69,41 @@ def decide(requests: DataFrame, policies: DataFrame, broadcast_policies: bool |
     Matching: user exactly or '*', table ignoring case or '*', privilege
     ignoring case. Requested columns: NULL elements ignored, case ignored,
     '*' anywhere means every column (allowed only with no exclusions). A
-    NULL or empty column list is denied. Policies join on the lower-cased
-    privilege (hash join), broadcast when their row count is small.
+    NULL or empty column list is denied.
+
+    Policies are folded into one row per privilege and joined on it, so
+    each request meets at most one small array and is decided in place:
+    with the policy table broadcast (its row count checked) the whole audit
+    is a map-only pass over the requests, with no shuffle.
     """
     cols = F.transform(F.filter("columns", lambda c: c.isNotNull()), lambda c: F.lower(c))
     req = requests.select(
         "request_id", "user_name", "requested_at", "table_name",
         F.lower("privilege").alias("_privilege"), cols.alias("_cols"),
     )
-    pol = _policy_side(policies)
+    folded = _policies_by_privilege(policies)
     if broadcast_policies is None:
-        broadcast_policies = pol.count() <= BROADCAST_POLICY_ROWS
+        broadcast_policies = policies.count() <= BROADCAST_POLICY_ROWS
     if broadcast_policies:
-        pol = F.broadcast(pol)
+        folded = F.broadcast(folded)
+    joined = req.join(folded, "_privilege", "left")
     star = F.exists("_cols", lambda c: c == F.lit("*"))
-    covered = F.when(star, F.size("p_excluded") == 0).otherwise(
-        ~F.exists("_cols", lambda c: F.array_contains(F.col("p_excluded"), c))
-    )
-    allows = (
-        (F.col("_privilege") == F.col("p_privilege"))
-        & ((F.col("p_user") == F.col("user_name")) | (F.col("p_user") == F.lit("*")))
-        & ((F.lower("p_table") == F.lower("table_name")) | (F.col("p_table") == F.lit("*")))
-        & F.col("_cols").isNotNull() & (F.size("_cols") > 0)
-        & covered
-    )
-    matched = req.join(pol, allows, "left")
-    best = matched.groupBy("request_id", "user_name", "requested_at").agg(F.min("policy_id").alias("policy_id"))
-    return best.select(
+    usable = F.col("_cols").isNotNull() & (F.size("_cols") > 0)
+
+    def allows(p):
+        covered = F.when(star, F.size(p["excluded"]) == 0).otherwise(
+            ~F.exists("_cols", lambda c: F.array_contains(p["excluded"], c))
+        )
+        return (
+            ((p["user"] == F.col("user_name")) | (p["user"] == F.lit("*")))
+            & ((p["table"] == F.lower("table_name")) | (p["table"] == F.lit("*")))
+            & covered
+        )
+
+    allowing = F.filter(F.coalesce("_policies", F.array()), allows)
+    policy_id = F.when(usable, F.array_min(F.transform(allowing, lambda p: p["policy_id"])))
+    decided = joined.select("request_id", "user_name", "requested_at", policy_id.alias("policy_id"))
+    return decided.select(
         "request_id", "user_name", "requested_at",
         F.when(F.col("policy_id").isNotNull(), F.lit("allow")).otherwise(F.lit("deny")).alias("decision"),
         "policy_id",

@@ -13,4 +13,4 @@ from martkit.sources.tables import read_table
 
 
 def mention_ranking_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mention_ranking(read_table(spark, data_dir, "job_adverts"), read_table(spark, data_dir, "skill_terms"))
+    return mention_ranking(read_table(spark, data_dir, "job_adverts"), read_table(spark, data_dir, "skill_terms", spread=False))

@@ -24,7 +24,8 @@ def staff_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_policies")
+    """The policy table: small configuration, read as is."""
+    return read_table(spark, data_dir, "access_policies", spread=False)
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
