@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from martkit.functions.timeutil import epoch_slot_start
-from martkit.operators.sequence import last_marked, sequence_numbers, with_previous
+from martkit.operators.sequence import sequence_numbers
 
 # Routing rules in priority order: (route, text the body must contain).
 DEFAULT_RULES: tuple[tuple[str, str], ...] = (("errortext", "ERROR"),)
@@ -76,30 +76,66 @@ def slot_bundles(routed: DataFrame, max_entries: int = MAX_ENTRIES, max_age_seco
     )
 
 
+# Messages per chunk of the merge-step scan; bounds every pandas group.
+SCAN_CHUNK = 50_000
+
+TRANSITION_SCHEMA = StructType(
+    [
+        StructField("route", StringType()), StructField("chunk", LongType()),
+        StructField("entry", LongType()), StructField("exit", LongType()),
+    ]
+)
 BIN_SCHEMA = StructType(
     [
-        StructField("route", StringType()),
-        StructField("opened_us", LongType()),
-        StructField("entries", IntegerType()),
-        StructField("first_msg_id", LongType()),
-        StructField("last_msg_id", LongType()),
+        StructField("route", StringType()), StructField("chunk", LongType()), StructField("open_pos", LongType()),
+        StructField("opened_us", LongType()), StructField("entries", IntegerType()),
+        StructField("first_msg_id", LongType()), StructField("last_msg_id", LongType()),
     ]
 )
 
 
-def _greedy_bins(max_entries: int, max_age_us: int):
-    """Per run of messages: open a bin, take messages while it has room and is young."""
+def _next_openers(pdf: pd.DataFrame, max_entries: int, max_age_us: int):
+    """Sorted chunk rows and, per row, the position where a bin opened there ends."""
+    pdf = pdf.sort_values("pos", kind="mergesort").reset_index(drop=True)
+    t = pdf["t"].to_numpy(dtype=np.int64)
+    aged = np.searchsorted(t, t + max_age_us, side="left")
+    nxt = np.minimum(np.arange(len(t)) + max_entries, aged)
+    own = int((~pdf["ahead"].to_numpy()).sum())
+    return pdf, t, nxt, own
+
+
+def _chunk_transitions(max_entries: int, max_age_us: int):
+    """Map every possible first opener of a chunk to the first opener after it."""
+
+    def transitions(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, _, nxt, own = _next_openers(pdf, max_entries, max_age_us)
+        start = int(pdf["pos"].iloc[0])
+        exit_of = np.full(own, -1, dtype=np.int64)
+        entries, exits = [], []
+        for e in range(min(max_entries, own)):
+            path, i = [], e
+            while i < own and exit_of[i] < 0:
+                path.append(i)
+                i = int(nxt[i])
+            end = i if i >= own else int(exit_of[i])
+            exit_of[path] = end
+            entries.append(start + e)
+            exits.append(start + end)
+        return pd.DataFrame(
+            {"route": pdf["route"].iloc[0], "chunk": pdf["chunk"].iloc[0], "entry": entries, "exit": exits}
+        )
+
+    return transitions
+
+
+def _chunk_bins(max_entries: int, max_age_us: int):
+    """Bins opened inside one chunk, replayed from the chunk's known first opener."""
 
     def bins(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["arrived_us", "msg_id"], kind="mergesort").reset_index(drop=True)
-        t = pdf["arrived_us"].to_numpy(dtype=np.int64)
-        n = len(t)
-        # Index of the first message too old for a bin opened at i.
-        aged = np.searchsorted(t, t + max_age_us, side="left")
-        nxt = np.minimum(np.arange(n) + max_entries, aged)
-        starts = []
-        i = 0
-        while i < n:
+        pdf, t, nxt, own = _next_openers(pdf, max_entries, max_age_us)
+        start = int(pdf["pos"].iloc[0])
+        starts, i = [], int(pdf["entry"].iloc[0]) - start
+        while i < own:
             starts.append(i)
             i = int(nxt[i])
         starts = np.asarray(starts, dtype=np.int64)
@@ -107,54 +143,93 @@ def _greedy_bins(max_entries: int, max_age_us: int):
         ids = pdf["msg_id"].to_numpy()
         return pd.DataFrame(
             {
-                "route": pdf["route"].iloc[0],
-                "opened_us": t[starts],
-                "entries": (ends - starts + 1).astype(np.int32),
-                "first_msg_id": ids[starts],
-                "last_msg_id": ids[ends],
+                "route": pdf["route"].iloc[0], "chunk": pdf["chunk"].iloc[0], "open_pos": starts + start,
+                "opened_us": t[starts], "entries": (ends - starts + 1).astype(np.int32),
+                "first_msg_id": ids[starts], "last_msg_id": ids[ends],
             }
         )
 
     return bins
 
 
+def _compose(transitions: DataFrame) -> DataFrame:
+    """First opener of every chunk, from the per-chunk transition maps.
+
+    Up-sweep: neighbouring blocks of chunks are merged pairwise by joining
+    the left block's exits to the right block's entries, halving the table
+    each level. Down-sweep: a block's known entry passes to its left half,
+    and through the left half's map to its right half. Each level is a join
+    of small tables (at most ``max_entries`` rows per chunk), checkpointed
+    so lineage stays short; the number of levels is log2 of the chunk count.
+    """
+    level = transitions.withColumnRenamed("chunk", "block").checkpoint()
+    levels = [level]
+    while level.agg(F.max("block")).first()[0] > 0:
+        left = level.where(F.col("block") % 2 == 0).alias("l")
+        right = level.where(F.col("block") % 2 == 1).alias("r")
+        merged = left.join(
+            right,
+            (F.col("l.route") == F.col("r.route")) & (F.col("r.block") == F.col("l.block") + 1)
+            & (F.col("l.exit") == F.col("r.entry")),
+            "left",
+        ).select(
+            F.col("l.route").alias("route"), (F.col("l.block") / 2).cast("long").alias("block"),
+            F.col("l.entry").alias("entry"), F.coalesce(F.col("r.exit"), F.col("l.exit")).alias("exit"),
+        )
+        level = merged.checkpoint()
+        levels.append(level)
+    known = levels[-1].groupBy("route", "block").agg(F.min("entry").alias("entry"))
+    for below in reversed(levels[:-1]):
+        lefts = known.select("route", (F.col("block") * 2).alias("block"), "entry")
+        maps = below.where(F.col("block") % 2 == 0)
+        rights = lefts.join(maps, ["route", "block", "entry"]).select(
+            "route", (F.col("block") + 1).alias("block"), F.col("exit").alias("entry")
+        )
+        existing = below.select("route", "block").distinct()
+        known = lefts.unionByName(rights).join(existing, ["route", "block"]).checkpoint()
+    return known.withColumnRenamed("block", "chunk")
+
+
 def bins_from_first(
-    routed: DataFrame, max_entries: int = MAX_ENTRIES, max_age_seconds: int = MAX_AGE_SECONDS, bucket_seconds: int = 3600
+    routed: DataFrame,
+    max_entries: int = MAX_ENTRIES,
+    max_age_seconds: int = MAX_AGE_SECONDS,
+    chunk: int = SCAN_CHUNK,
+    bucket_seconds: int = 60,
 ) -> DataFrame:
     """Merge-step bins: each bin opens at a message and closes at the size or age limit.
 
-    The greedy scan is sequential, but a gap of at least ``max_age_seconds``
-    between two consecutive messages of a route always opens a new bin, so
-    the scan restarts there. Runs between such gaps are found with bucketed
-    windows (no whole-route task) and scanned in parallel with
-    ``applyInPandas``, one call per route and day of the runs' first
-    messages; bins are then numbered per route in order.
+    The scan is sequential by nature, so it is split into chunks of
+    ``chunk`` messages per route (each chunk also sees the next
+    ``max_entries`` messages, the farthest a bin can reach). A chunk's bins
+    depend only on which of its first ``max_entries`` messages opens its
+    first bin; each chunk maps every such entry to the first opener after
+    the chunk, the maps are composed across chunks in log2(chunks) joins,
+    and every chunk then replays its bins from its true entry. No group
+    holds more than ``chunk + max_entries`` messages, whatever the traffic.
     """
-    order = [F.col("arrived_at"), F.col("msg_id")]
-    bucket = F.floor(F.unix_seconds("arrived_at") / bucket_seconds)
-    # Times go to Python as epoch microseconds, independent of the session time zone.
-    slim = routed.select("route", "msg_id", "arrived_at", F.unix_micros("arrived_at").alias("arrived_us"))
-    prev = with_previous(slim, "_prev", F.col("arrived_at"), bucket, order, ["route"])
-    gap = F.unix_micros("arrived_at") - F.unix_micros("_prev")
-    starts = prev.withColumn(
-        "_start",
-        F.when(F.col("_prev").isNull() | (gap >= max_age_seconds * 1_000_000), F.struct("arrived_at", "msg_id")),
-    )
-    runs = last_marked(starts.drop("_prev"), "_run", F.col("_start"), bucket, order, ["route"]).drop("_start")
-    # A bin never spans a gap of max_age, so the greedy scan over whole runs
-    # concatenated in order gives the same bins as one scan per run. Runs are
-    # packed into one pandas call per route and day of their first message.
-    packed = runs.select(
-        "route", "msg_id", "arrived_us", F.floor(F.unix_seconds("_run.arrived_at") / 86400).alias("_day")
-    )
-    bins = packed.groupBy("route", "_day").applyInPandas(
-        _greedy_bins(max_entries, max_age_seconds * 1_000_000), BIN_SCHEMA
-    ).withColumn("opened_at", F.timestamp_micros("opened_us"))
+    if chunk < max_entries:
+        raise ValueError("chunk must hold at least max_entries messages")
+    max_age_us = max_age_seconds * 1_000_000
+    slim = routed.select("route", "msg_id", "arrived_at", F.unix_micros("arrived_at").alias("t"))
     numbered = sequence_numbers(
-        bins, "bin_no", bucket=[F.floor(F.unix_seconds("opened_at") / bucket_seconds)],
-        order=[F.col("opened_at"), F.col("first_msg_id")], partition_by=["route"],
+        slim, "pos", bucket=[F.floor(F.unix_seconds("arrived_at") / bucket_seconds)],
+        order=[F.col("arrived_at"), F.col("msg_id")], partition_by=["route"],
+    ).select("route", "msg_id", "t", (F.col("pos") - 1).alias("pos"))
+    own = numbered.select("*", F.floor(F.col("pos") / chunk).cast("long").alias("chunk"), F.lit(False).alias("ahead"))
+    ahead = numbered.where(F.col("pos") % chunk < max_entries).select(
+        "*", (F.floor(F.col("pos") / chunk) - 1).cast("long").alias("chunk"), F.lit(True).alias("ahead")
+    ).where(F.col("chunk") >= 0)
+    rows = own.unionByName(ahead).checkpoint()
+    transitions = rows.groupBy("route", "chunk").applyInPandas(_chunk_transitions(max_entries, max_age_us), TRANSITION_SCHEMA)
+    entries = _compose(transitions)
+    bins = rows.join(entries, ["route", "chunk"]).groupBy("route", "chunk").applyInPandas(
+        _chunk_bins(max_entries, max_age_us), BIN_SCHEMA
+    )
+    numbered_bins = sequence_numbers(bins, "bin_no", bucket=[F.col("chunk")], order=[F.col("open_pos")], partition_by=["route"])
+    return numbered_bins.select(
+        "route", "bin_no", F.timestamp_micros("opened_us").alias("opened_at"), "entries", "first_msg_id", "last_msg_id"
     )
-    return numbered.select("route", "bin_no", "opened_at", "entries", "first_msg_id", "last_msg_id")
 
 
 def bundle_partition(slot_start: Column, bundle_no: Column) -> Column:

@@ -40,58 +40,3 @@ def sequence_numbers(
         *df.columns, (F.col("_offset") + F.col("_pos")).cast("long").alias(name)
     )
 
-
-def with_previous(
-    df: DataFrame,
-    name: str,
-    value: Column,
-    bucket: Column,
-    order: list[Column],
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Add ``name``: ``value`` of the row just before each row in the total order.
-
-    Rows are ordered by ``bucket`` then ``order`` within ``partition_by``
-    groups. Inside a bucket a ``lag`` window finds the predecessor; the
-    first row of a bucket takes the last value of the nearest earlier
-    non-empty bucket, found on the small per-bucket table. The first row of
-    a group gets NULL.
-    """
-    keys = list(partition_by or [])
-    framed = df.select("*", bucket.alias("_bucket"), value.alias("_value"), F.struct(*order).alias("_order"))
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order)
-    lagged = framed.withColumn("_lag", F.lag("_value").over(inside)).withColumn("_first", F.row_number().over(inside) == 1)
-    lasts = framed.groupBy(*keys, "_bucket").agg(F.max_by("_value", "_order").alias("_last"))
-    carry = lasts.select(
-        *keys, "_bucket", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket")).alias("_carry")
-    )
-    joined = lagged.join(carry, on=[*keys, "_bucket"], how="left")
-    return joined.select(
-        *df.columns, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")).alias(name)
-    )
-
-
-def last_marked(
-    df: DataFrame,
-    name: str,
-    mark: Column,
-    bucket: Column,
-    order: list[Column],
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Add ``name``: the latest non-NULL ``mark`` at or before each row (a segmented scan).
-
-    Same bucketing as :func:`with_previous`: a running ``last(ignorenulls)``
-    inside each bucket, and for rows before a bucket's first mark the
-    latest mark of earlier buckets from the per-bucket table.
-    """
-    keys = list(partition_by or [])
-    framed = df.select("*", bucket.alias("_bucket"), mark.alias("_mark"), F.struct(*order).alias("_order"))
-    running = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    scanned = framed.withColumn("_run", F.last("_mark", ignorenulls=True).over(running))
-    marked_order = F.when(F.col("_mark").isNotNull(), F.col("_order"))
-    lasts = framed.groupBy(*keys, "_bucket").agg(F.max_by("_mark", marked_order).alias("_last"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = lasts.select(*keys, "_bucket", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    joined = scanned.join(carry, on=[*keys, "_bucket"], how="left")
-    return joined.select(*df.columns, F.coalesce(F.col("_run"), F.col("_carry")).alias(name))

@@ -58,13 +58,13 @@ def brute_bins(rows, max_entries, max_age):
     return bins
 
 
-@pytest.mark.parametrize("limits", [(500, 90), (7, 90), (50, 3)])
+@pytest.mark.parametrize("limits", [(500, 90, 50_000), (7, 90, 37), (50, 3, 60), (7, 90, 7)])
 def test_bins_from_first_match_sequential_scan(spark, msgs, limits):
-    max_entries, max_age = limits
+    max_entries, max_age, chunk = limits
     routed = MS.route(msgs)
     rows = [(r["msg_id"], r["arrived_at"], None, None, r["route"]) for r in routed.collect()]
     expected = brute_bins(rows, max_entries, max_age)
-    got = MS.bins_from_first(routed, max_entries, max_age).orderBy("route", "bin_no").collect()
+    got = MS.bins_from_first(routed, max_entries, max_age, chunk=chunk).orderBy("route", "bin_no").collect()
     for route, bins in expected.items():
         mine = [(r["opened_at"], r["entries"], r["first_msg_id"], r["last_msg_id"]) for r in got if r["route"] == route]
         assert [r["bin_no"] for r in got if r["route"] == route] == list(range(1, len(bins) + 1))
