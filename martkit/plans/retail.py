@@ -22,7 +22,7 @@ from martkit.operators import staging as S
 from martkit.operators import vault as V
 from martkit.operators.vault_checks import link_integrity, location_attribute_conflicts, transaction_key_conflicts
 from martkit.session import work_dir
-from martkit.sources.tables import ensure_table, read_table
+from martkit.sources.tables import ensure_table, read_table, stored_table
 
 # Load time stamped on rows by the named queries, so their output is
 # reproducible; jobs take the run's own load time.
@@ -212,16 +212,16 @@ def load_vault(spark: SparkSession, layout: WarehouseLayout, staged_rows: DataFr
     keyed = full.select("id", *[c for e in V.ENTITIES for c in (e.bkey, e.hkey)])
     for e in V.ENTITIES:
         table = f"hub_{e.name}"
-        stored = ensure_table(spark, layout.path(table), V.hub_schema(e))
+        stored = stored_table(spark, layout.path(table), V.hub_schema(e))
         rows = V.hub_rows(keyed, e, load_ts, stored)
         added[table] = _observed_write(rows, layout.path(table), "append", _count(), table)
     for e in V.ENTITIES:
         table = f"sat_{e.name}"
-        stored = ensure_table(spark, layout.path(table), V.satellite_schema(e))
+        stored = stored_table(spark, layout.path(table), V.satellite_schema(e))
         rows = V.satellite_rows(full, e, load_ts, stored)
         added[table] = _observed_write(rows, layout.path(table), "append", _count(), table)
     hubs = {e.name: spark.read.schema(V.hub_schema(e)).parquet(layout.path(f"hub_{e.name}")) for e in V.ENTITIES}
-    stored_link = ensure_table(spark, layout.path("link_sales"), V.link_schema())
+    stored_link = stored_table(spark, layout.path("link_sales"), V.link_schema())
     link = V.link_rows(keyed, hubs, load_ts, stored_link)
     added["link_sales"] = _observed_write(link, layout.path("link_sales"), "append", _count(), "link_sales")
     return added

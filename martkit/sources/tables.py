@@ -64,6 +64,13 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path`` if it exists, else None (the first append creates it)."""
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path)
+
+
 def counted_write(df: DataFrame, path: str, mode: str, name: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` and return how many rows were written, in a single pass.
 
