@@ -47,6 +47,7 @@ def test_decisions(spark, policies):
 
 
 def test_staff_lines_split(spark):
+    # Employee lines made up for the test.
     lines = spark.createDataFrame(
         [("f", 1, "001-002-003,James,Paris"), ("f", 2, ""), ("f", 3, '004-005-006,"Smith, Jo",Rome\r'),
          ("f", 4, "007,Ann"), ("f", 5, " 008 ,Bob ,Oslo,extra")],

@@ -24,6 +24,7 @@ SCHEMA = "src_file string, line_no long, exported_at timestamp, " + ", ".join(f"
 
 @pytest.fixture(scope="module")
 def checked(spark):
+    # Export rows made up for the test, most of them deliberately broken.
     rows = [
         row("b.csv", 2, T1),                                  # later file: ids after a.csv
         row("a.csv", 3, T0, sales="12.34565"),                 # five decimals, half rounds up

@@ -12,6 +12,7 @@ from martkit.streaming import weblog as WS
 from .helpers import rows
 
 LINES = [
+    # Log lines made up for the test (the first three follow known examples):
     # (message, ip, timestamp, method, path, status, tags)
     ("10.130.2.1,[02/Mar/2018:15:47:32,GET /showcode.php?id=309&nm=ham05 HTTP/1.1,200\r",
      "10.130.2.1", "2018-03-02T15:47:32", "GET", "/showcode.php?id=309&nm=ham05", 200, []),
