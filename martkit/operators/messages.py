@@ -7,16 +7,25 @@ keep duplicate bodies; every message lands in exactly one bundle.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from martkit.functions.timeutil import epoch_slot_start
 from martkit.operators.sequence import sequence_numbers
+from martkit.session import checkpoint_root
+
+# The pandas functions below run in Python workers. Pickling this module's
+# functions by value ships them with the job, so executors need no copy of
+# the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Routing rules in priority order: (route, text the body must contain).
 DEFAULT_RULES: tuple[tuple[str, str], ...] = (("errortext", "ERROR"),)
@@ -210,6 +219,8 @@ def bins_from_first(
     """
     if chunk < max_entries:
         raise ValueError("chunk must hold at least max_entries messages")
+    # Intermediate tables are checkpointed to the session's shared folder.
+    checkpoint_root(routed.sparkSession)
     max_age_us = max_age_seconds * 1_000_000
     slim = routed.select("route", "msg_id", "arrived_at", F.unix_micros("arrived_at").alias("t"))
     numbered = sequence_numbers(

@@ -10,9 +10,12 @@ named after the batch id, so a retried batch overwrites its own output.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +26,11 @@ from pyspark.sql.types import (
 
 from martkit.operators.messages import DEFAULT_RULES, MAX_AGE_SECONDS, MAX_ENTRIES, route_of
 
+# The pandas functions below run in Python workers. Pickling this module's
+# functions by value ships them with the job, so executors need no copy of
+# the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MESSAGE_SCHEMA = StructType(
     [
         StructField("msg_id", LongType()), StructField("arrived_at", TimestampType()),
