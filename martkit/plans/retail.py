@@ -22,7 +22,7 @@ from martkit.operators import staging as S
 from martkit.operators import vault as V
 from martkit.operators.vault_checks import link_integrity, location_attribute_conflicts, transaction_key_conflicts
 from martkit.session import work_dir
-from martkit.sources.tables import ensure_table, read_table, stored_table
+from martkit.sources.tables import ensure_table, read_table, spread_rows, stored_table
 
 # Load time stamped on rows by the named queries, so their output is
 # reproducible; jobs take the run's own load time.
@@ -74,10 +74,23 @@ def keyed_staging_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.keyed_staging(stage_query(spark, data_dir))
 
 
-def _vault(spark: SparkSession, data_dir: str) -> V.Vault:
-    """The vault of one load into empty targets, ranked by arrival order."""
-    rows = S.staged_in_arrival_order(S.with_reasons(retail_rows(spark, data_dir)), DEFAULT_LOAD_TS)
-    return V.build_vault(rows, DEFAULT_LOAD_TS, order="arrival")
+def _vault(spark: SparkSession, data_dir: str, shared: bool = False) -> V.Vault:
+    """The vault of one load into empty targets, ranked by arrival order.
+
+    With ``shared`` the staged rows and all their keys are computed once,
+    spread over the cluster's cores, and written to a work table under the
+    checkpoint folder; every branch that needs them (the link and its five
+    hubs, satellites, marts) reads only its own columns back. Without it a
+    query that uses one table of the vault computes staging inline.
+    """
+    raw = retail_rows(spark, data_dir)
+    if not shared:
+        rows = S.staged_in_arrival_order(S.with_reasons(raw), DEFAULT_LOAD_TS)
+        return V.build_vault(rows, DEFAULT_LOAD_TS, order="arrival")
+    rows = S.staged_in_arrival_order(S.with_reasons(spread_rows(raw)), DEFAULT_LOAD_TS)
+    path = work_dir(spark, "keyed-staging")
+    V.keyed_full(rows).write.parquet(path)
+    return V.vault_from_keyed(spark.read.parquet(path), DEFAULT_LOAD_TS, order="arrival")
 
 
 def hub_query(name: str):
@@ -112,21 +125,21 @@ sat_transaction_query = satellite_query("transaction")
 
 def link_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales link, resolved through the five hubs."""
-    return _vault(spark, data_dir).link
+    return _vault(spark, data_dir, shared=True).link
 
 
 def region_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir)
+    v = _vault(spark, data_dir, shared=True)
     return M.region_category_mart(v.link, v.satellites)
 
 
 def customer_segment_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir)
+    v = _vault(spark, data_dir, shared=True)
     return M.customer_segment_mart(v.link, v.satellites)
 
 
 def city_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir)
+    v = _vault(spark, data_dir, shared=True)
     return M.city_category_mart(v.link, v.satellites)
 
 
@@ -152,12 +165,12 @@ def top_subcategories_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_transactions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir)
+    v = _vault(spark, data_dir, shared=True)
     return M.approx_transactions_by_region(v.link, v.satellites["location"])
 
 
 def link_integrity_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir)
+    v = _vault(spark, data_dir, shared=True)
     return link_integrity(v.link, v.hubs, v.satellites)
 
 
