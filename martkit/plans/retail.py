@@ -10,6 +10,7 @@ Two kinds of entry points live here:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -211,6 +212,24 @@ def _count():
     return F.count(F.lit(1))
 
 
+def _concurrent_writes(layout: WarehouseLayout, tables: dict[str, DataFrame], mode: str) -> dict[str, int]:
+    """Write independent tables as concurrent Spark jobs; returns rows written per table.
+
+    Hubs and satellites depend only on keyed staging, and the two marts only
+    on the stored vault, so their writes share the cluster instead of
+    queueing one after another. Every job runs to its end; the first failure
+    (in table order) is then raised, before anything that depends on these
+    tables is written.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {
+            table: pool.submit(_observed_write, rows, layout.path(table), mode, _count(), table)
+            for table, rows in tables.items()
+        }
+        wait(futures.values())
+    return {table: future.result() for table, future in futures.items()}
+
+
 def load_vault(spark: SparkSession, layout: WarehouseLayout, staged_rows: DataFrame, load_ts: datetime) -> dict[str, int]:
     """Append one batch of staged rows to the vault; returns rows added per table.
 
@@ -218,21 +237,18 @@ def load_vault(spark: SparkSession, layout: WarehouseLayout, staged_rows: DataFr
     satellites append only unseen keys, and the link is written last, after
     all hubs hold this batch's keys.
     """
-    added: dict[str, int] = {}
     keyed_path = layout.path("keyed_staging")
     V.keyed_full(staged_rows).write.mode("overwrite").parquet(keyed_path)
     full = spark.read.parquet(keyed_path)
     keyed = full.select("id", *[c for e in V.ENTITIES for c in (e.bkey, e.hkey)])
+    appends: dict[str, DataFrame] = {}
     for e in V.ENTITIES:
         table = f"hub_{e.name}"
-        stored = stored_table(spark, layout.path(table), V.hub_schema(e))
-        rows = V.hub_rows(keyed, e, load_ts, stored)
-        added[table] = _observed_write(rows, layout.path(table), "append", _count(), table)
+        appends[table] = V.hub_rows(keyed, e, load_ts, stored_table(spark, layout.path(table), V.hub_schema(e)))
     for e in V.ENTITIES:
         table = f"sat_{e.name}"
-        stored = stored_table(spark, layout.path(table), V.satellite_schema(e))
-        rows = V.satellite_rows(full, e, load_ts, stored)
-        added[table] = _observed_write(rows, layout.path(table), "append", _count(), table)
+        appends[table] = V.satellite_rows(full, e, load_ts, stored_table(spark, layout.path(table), V.satellite_schema(e)))
+    added = _concurrent_writes(layout, appends, "append")
     hubs = {e.name: spark.read.schema(V.hub_schema(e)).parquet(layout.path(f"hub_{e.name}")) for e in V.ENTITIES}
     stored_link = stored_table(spark, layout.path("link_sales"), V.link_schema())
     link = V.link_rows(keyed, hubs, load_ts, stored_link)
@@ -277,12 +293,11 @@ def warehouse_load(spark: SparkSession, rows: DataFrame, root: str, load_ts: dat
     audit = {"staging": staged_n, "quarantine": quarantine_n}
     audit.update(load_vault(spark, layout, staged_rows, load_ts))
     vault = stored_vault(spark, layout)
-    audit["mart_region_category"] = _observed_write(
-        M.region_category_mart(vault.link, vault.satellites), layout.path("mart_region_category"), "overwrite", _count(), "m1"
-    )
-    audit["mart_customer_segment"] = _observed_write(
-        M.customer_segment_mart(vault.link, vault.satellites), layout.path("mart_customer_segment"), "overwrite", _count(), "m2"
-    )
+    marts = {
+        "mart_region_category": M.region_category_mart(vault.link, vault.satellites),
+        "mart_customer_segment": M.customer_segment_mart(vault.link, vault.satellites),
+    }
+    audit.update(_concurrent_writes(layout, marts, "overwrite"))
     return spark.createDataFrame(list(audit.items()), AUDIT_SCHEMA)
 
 
