@@ -9,8 +9,9 @@ expectation maximisation over the same lattice.
 
 Words seen in training also count as whole pieces: absolute discounting gives
 them their observed share, less a constant, and the lattice spreads what is
-left over all words. So every text has a probability, and those of all texts
-sum to at most one.
+left over all words. The same is done once more within each common language,
+on top of the common model. Which language a text is in is not told when it is
+scored: its probability is the mean over all of them.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ LONGEST_PIECE = 12  # bytes; longer pieces of the vocabulary are left out
 FITTING_ROUNDS = 2
 SMOOTHING = 0.01  # added to every piece's expected count
 COMMON_WORDS = 100_000  # most words whose scores go to every task; all others are joined
+LANGUAGES = 8  # most languages with word counts of their own, those with most training texts
 RUN_BYTES = 1 << 21
 PLACES = np.array([pow(HASH_BASE, k, 1 << 64) for k in range(LONGEST_PIECE)], dtype=np.uint64)
 
@@ -123,19 +125,27 @@ def word_texts(words: Words, which: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(which), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words.data[at])))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """word, trained (uses in training texts) for every word of ``docs`` (text, training)."""
+def count_words(docs: DataFrame, languages: int) -> DataFrame:
+    """For every word of ``docs`` (text, training, language): its uses in training texts.
+
+    ``language`` is a number from 1 to ``languages``, or 0 for all others.
+    Returns word, trained, and trained_1, trained_2 ... for the languages.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             training = batch.column("training").to_numpy(zero_copy_only=False)
+            language = batch.column("language").to_numpy()
             for first, data, offsets in text_runs(batch.column("text"), RUN_BYTES):
                 words = find_words(data, offsets)
-                _, which, back = np.unique(words.hash, return_index=True, return_inverse=True)
+                spoken = language[first + words.doc]
+                _, which, back = np.unique(words.hash + mix(spoken.astype(np.uint64)), return_index=True, return_inverse=True)
                 trained = np.bincount(back, training[first + words.doc], len(which)).astype(np.int64)
-                yield pa.record_batch([word_texts(words, which), pa.array(trained)], ["word", "trained"])
+                yield pa.record_batch([word_texts(words, which), pa.array(spoken[which]), pa.array(trained)], ["word", "language", "trained"])
 
-    return docs.select("text", "training").mapInArrow(count, "word string, trained long").groupBy("word").agg(F.sum("trained").alias("trained"))
+    found = docs.select("text", "training", "language").mapInArrow(count, "word string, language int, trained long").groupBy("word")
+    own = [F.sum(F.when(F.col("language") == k, F.col("trained")).otherwise(0)).alias(f"trained_{k}") for k in range(1, languages + 1)]
+    return found.agg(F.sum("trained").alias("trained"), *own)
 
 
 def fit_pieces(counts: DataFrame, pieces: Pieces) -> Pieces:
@@ -160,18 +170,27 @@ def fit_pieces(counts: DataFrame, pieces: Pieces) -> Pieces:
     return pieces
 
 
-def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_dir: str) -> DataFrame:
     """Score every row of ``docs`` (doc_id, text), learning from those where ``training`` holds.
 
-    A text's tokens are its words and one end. Returns doc_id, n_tokens,
+    ``language`` is only read of training texts. A text's tokens are its words and one end. Returns doc_id, n_tokens,
     n_known (tokens seen in training), train_tokens, base_score (log10
     probability under smoothed word counts) and score (log10 probability under
     the lattice model). Null and empty texts consist of the end alone.
     Repeated rows get equal scores. An empty table gives an empty result.
     Without training texts the scores of the vocabulary are used as they are.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"))
-    counts = saved(count_words(docs), "words")
+    top = docs.where(training & language.isNotNull()).groupBy(language.alias("l")).count().orderBy(F.desc("count"), "l").limit(LANGUAGES)
+    known = [row["l"] for row in top.collect()]
+    number = F.lit(0)
+    for k, value in enumerate(known, 1):
+        number = F.when(training & (language == value), k).otherwise(number)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"), number.alias("language"))
+    counts = saved(count_words(docs, len(known)), "words")
+    own = [f"trained_{k}" for k in range(1, len(known) + 1)]
+    sizes = [counts.agg(F.sum(c), F.count(F.when(F.col(c) > 0, 1))).first() for c in own]  # tokens and distinct words of each language
+    sizes = [(row[0] or 0, row[1]) for row in sizes]
+    models = [f"score_{k}" for k in range(len(known) + 1)]
     ends = docs.where("training").count()
     seen = F.col("trained") > 0
     facts = counts.agg(F.sum("trained"), F.count(F.when(seen, 1)), F.count(F.when(F.col("trained") == 1, 1)), F.count(F.when(F.col("trained") == 2, 1))).first()
@@ -186,23 +205,26 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str) -> DataFr
             trained = batch.column("trained").to_numpy()
             lattice = np.concatenate([word_scores(data, offsets[:-1], offsets[1:], pieces) for _, data, offsets in text_runs(batch.column("word"), RUN_BYTES)] or [np.zeros(0)])
             with np.errstate(divide="ignore"):
-                whole = np.log(np.maximum(trained - discount, 0) / (tokens + 0.5))
-            score = np.logaddexp(whole, spread + lattice) / np.log(10)
-            columns = [batch.column("word"), batch.column("trained"), pa.array(np.log10((trained + 0.1) / total)), pa.array(score)]
-            yield pa.record_batch(columns, ["word", "trained", "base", "score"])
-
-    scored = saved(counts.mapInArrow(score_words, "word string, trained long, base double, score double"), "scored-words")
+                scores = [np.logaddexp(np.log(np.maximum(trained - discount, 0) / (tokens + 0.5)), spread + lattice)]
+                for name, (size, distinct) in zip(own, sizes, strict=True):
+                    whole = np.log(np.maximum(batch.column(name).to_numpy() - discount, 0) / (size + 0.5))
+                    scores.append(np.logaddexp(whole, np.log((discount * distinct + 0.5) / (size + 0.5)) + scores[0]))
+            columns = [batch.column("word"), batch.column("trained"), pa.array(np.log10((trained + 0.1) / total)), *[pa.array(x / np.log(10)) for x in scores]]
+            yield pa.record_batch(columns, ["word", "trained", "base", *models])
+
+    doubles = ", ".join(f"{m} double" for m in ["base", *models])
+    scored = saved(counts.mapInArrow(score_words, f"word string, trained long, {doubles}"), "scored-words")
     common = scored.where(seen).orderBy(F.desc("trained"), "word").limit(COMMON_WORDS).toPandas()
     text = pa.array(common["word"], pa.string())
     runs = [span_hashes(data, offsets[:-1], offsets[1:]) for _, data, offsets in text_runs(text, RUN_BYTES)]
     name = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
     order = np.argsort(name)
-    name, table = np.append(name[order], np.uint64(0)), np.vstack([common[["base", "score"]].to_numpy(float)[order], np.zeros((1, 2))])
+    name, table = np.append(name[order], np.uint64(0)), np.vstack([common[["base", *models]].to_numpy(float)[order], np.zeros((1, len(models) + 1))])
     end_base, end_score = float(np.log10((ends + 0.1) / total)), float(np.log10((ends + 0.5) / (tokens + 0.5) if ends else 0.5))
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text with the sums of its common words, and one for each other word in it."""
-        names = ["row", "doc_id", "word", "tokens", "known", "base", "score"]
+        names = ["row", "doc_id", "word", "tokens", "known", "base", *models]
         for batch in batches:
             for first, data, offsets in text_runs(batch.column("text")):
                 size = len(offsets) - 1
@@ -210,26 +232,29 @@ def score_texts(docs: DataFrame, training: Column, tokenizer_dir: str) -> DataFr
                 found = np.searchsorted(name[:-1], words.hash)
                 has = (name[found] == words.hash) & (found < len(name) - 1)
                 doc = words.doc[has]
-                sums = [np.bincount(doc, table[found[has], k], size) for k in (0, 1)]
+                sums = [np.bincount(doc, table[found[has], k], size) for k in range(table.shape[1])]
                 own = batch.select(["row", "doc_id"]).slice(first, size)
                 counts = [np.bincount(words.doc, minlength=size), np.bincount(doc, minlength=size)]
                 yield pa.record_batch([*own.columns, pa.nulls(size, pa.string()), *map(pa.array, [*counts, *sums])], names)
                 rare = np.flatnonzero(~has)
-                nothing = [pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                nothing = [pa.nulls(len(rare), t) for t in [pa.int64()] * 2 + [pa.float64()] * table.shape[1]]
                 yield pa.record_batch([*own.take(pa.array(words.doc[rare])).columns, word_texts(words, rare), *nothing], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    parts = numbered.mapInArrow(score_common, f"row long, doc_id {kind}, word string, tokens long, known long, base double, score double")
+    parts = numbered.mapInArrow(score_common, f"row long, doc_id {kind}, word string, tokens long, known long, {doubles}")
     parts = saved(parts, "text-parts")
     rare = parts.where("word is not null").select("row", "word").join(scored, "word").groupBy("row")
-    rare = rare.agg(F.count(F.when(seen, 1)).alias("rare_known"), F.sum("base").alias("rare_base"), F.sum("score").alias("rare_score"))
-    whole = parts.where("word is null").join(rare, "row", "left").fillna(0, ["rare_known", "rare_base", "rare_score"])
+    rare = rare.agg(F.count(F.when(seen, 1)).alias("rare_known"), *[F.sum(m).alias(f"rare_{m}") for m in ["base", *models]])
+    whole = parts.where("word is null").join(rare, "row", "left").fillna(0, [c for c in rare.columns if c != "row"])
+    logs = [F.col(m) + F.col(f"rare_{m}") for m in models]
+    best = F.greatest(*logs, F.lit(float("-inf")))
+    score = best + F.log10(sum((F.pow(F.lit(10.0), x - best) for x in logs), F.lit(0.0)) / len(models))
     return whole.select(
         "doc_id",
         (F.col("tokens") + 1).alias("n_tokens"),
         (F.col("known") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.col("rare_base") + end_base).alias("base_score"),
-        (F.col("score") + F.col("rare_score") + end_score).alias("score"),
+        (score + end_score).alias("score"),
     )

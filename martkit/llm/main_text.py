@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEARNED_KEYS = 5000  # most elements whose counts are kept, those with most words first
 SLIGHT = 0.01  # what any tag costs at least
 STRONGEST = 6.0
+MOST_ASIDE = 1.5  # most that one text outside articles costs; it is never returned, so an article may go on after it
 
 TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>""",
@@ -169,7 +170,8 @@ def extract(page: str, weights: dict[str, float]) -> str:
         else:
             if item.around not in known:
                 known[item.around] = min([0.0, *(element_weight(weights, key) for key in item.around if key.split(".")[0] not in ("html", "body"))])
-            total += len(item.text.split()) * (1.0 if known[item.around] >= 0 else max(-STRONGEST, known[item.around]))
+            words = len(item.text.split())
+            total += words if known[item.around] >= 0 else max(-MOST_ASIDE, words * known[item.around])
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best:

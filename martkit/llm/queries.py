@@ -79,5 +79,5 @@ def repeated_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def lattice_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document; a tenth of the ids is never learned from."""
     fold = quality.held_out(F.col("doc_id"), 10, 0)
-    scores = lattice_model.score_texts(_table(spark, data_dir, "documents"), ~fold, os.environ["TOKENIZER_DIR"])
+    scores = lattice_model.score_texts(_table(spark, data_dir, "documents"), ~fold, F.col("lang"), os.environ["TOKENIZER_DIR"])
     return scores.select("doc_id", fold.alias("held_out"), *scores.columns[1:])
