@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import messages as MS
 from martkit.session import work_dir
-from martkit.sources.tables import read_table
+from martkit.sources.tables import stream_path, read_table
 from martkit.streaming import messages as MST
 
 RAW_TABLE = "inbound_messages"
@@ -41,7 +41,8 @@ def write_archive(bundles: DataFrame, root: str, routes: list[str]) -> DataFrame
     tagged = tagged.persist()
     listings = []
     try:
-        for r in routes:
+        used = {row["route"] for row in tagged.select("route").distinct().collect()}
+        for r in [r for r in routes if r in used]:
             part = tagged.where(F.col("route") == F.lit(r))
             target = f"{root.rstrip('/')}/{r}"
             part.select("content", "bundle").write.mode("append").partitionBy("bundle").text(target)
@@ -52,6 +53,8 @@ def write_archive(bundles: DataFrame, root: str, routes: list[str]) -> DataFrame
             listings.append(
                 listing.withColumn("object_key", F.concat(F.lit(f"{r}/"), F.regexp_extract("path", rf"/{r}/(.*)$", 1)))
             )
+        if not listings:
+            return tagged.select("route", "slot_start", "bundle_no", "entries", F.lit("").alias("object_key")).limit(0)
         files = reduce(DataFrame.unionByName, listings)
         manifest = tagged.select("route", "slot_start", "bundle_no", "entries", "bundle").join(
             files.select("route", "bundle", "object_key"), ["route", "bundle"]
@@ -97,7 +100,7 @@ def archive_stream_query(spark: SparkSession, data_dir: str, deadline_seconds: f
     """
     base = work_dir(spark, "message-stream")
     expected = inbound(spark, data_dir).count()
-    stream = MST.message_stream(spark, data_dir, f"{RAW_TABLE}.parquet")
+    stream = MST.message_stream(spark, stream_path(data_dir, RAW_TABLE))
     query = MST.start_archive_stream(stream, f"{base}/bundles", f"{base}/checkpoint")
     started = time.monotonic()
     try:
@@ -109,6 +112,8 @@ def archive_stream_query(spark: SparkSession, data_dir: str, deadline_seconds: f
                 raise query.exception()
             if MST.bundled_messages(spark, f"{base}/bundles") >= expected:
                 break
+        else:
+            raise TimeoutError(f"not every message was bundled within {deadline_seconds:.0f} s")
     finally:
         query.stop()
     return MST.read_bundles(spark, f"{base}/bundles")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import weblog as W
 from martkit.session import work_dir
-from martkit.sources.tables import read_table
+from martkit.sources.tables import stream_path, read_table
 from martkit.streaming import weblog as WS
 
 RAW_TABLE = "weblog_lines"
@@ -68,7 +68,7 @@ def ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the log table as a stream of finished files into a file sink; return the stored rows."""
     base = work_dir(spark, "weblog-stream")
-    lines = WS.line_stream(spark, data_dir, f"{RAW_TABLE}.parquet")
+    lines = WS.line_stream(spark, stream_path(data_dir, RAW_TABLE))
     WS.start_log_ingest(lines, f"{base}/events", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/events").select(*W.PARSED_COLUMNS)
 
@@ -76,7 +76,7 @@ def stream_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep day x status counts current from the streamed log table; return the final counts."""
     base = work_dir(spark, "weblog-status-stream")
-    lines = WS.line_stream(spark, data_dir, f"{RAW_TABLE}.parquet")
+    lines = WS.line_stream(spark, stream_path(data_dir, RAW_TABLE))
     WS.start_status_counts(lines, f"{base}/counts", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/counts")
 
@@ -84,7 +84,7 @@ def status_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_watermarked_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily status counts finalised by a two-day lateness bound."""
     base = work_dir(spark, "weblog-status-watermarked")
-    lines = WS.line_stream(spark, data_dir, f"{RAW_TABLE}.parquet")
+    lines = WS.line_stream(spark, stream_path(data_dir, RAW_TABLE))
     WS.start_watermarked_counts(lines, f"{base}/counts", f"{base}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/counts")
 

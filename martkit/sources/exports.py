@@ -2,11 +2,7 @@
 
 Each data line becomes one row of the 13 export fields as text, bound by
 position (the header names are not used), with the file it came from, its
-line number and the file's landing time. Line numbers are computed without
-a single-task pass: inside one file split, rows keep their file order, so
-(file, split offset, increasing row id) orders every line of a file, and the
-bucketed numbering of :mod:`martkit.operators.sequence` turns that order
-into 1-based line numbers.
+line number and the file's landing time.
 """
 
 from __future__ import annotations
@@ -15,35 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from martkit.operators.sequence import sequence_numbers
 from martkit.operators.staging import RETAIL_COLUMNS
+from martkit.sources.logs import numbered_lines
 
 FIELD_SCHEMA = StructType([StructField(c.name, StringType()) for c in RETAIL_COLUMNS])
 
 
 def export_lines(spark: SparkSession, path: str) -> DataFrame:
     """(src_file, line_no, exported_at, line) for every line of the files under ``path``."""
-    raw = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_name").alias("src_file"),
-        F.col("_metadata.file_modification_time").alias("exported_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    numbered = sequence_numbers(
-        raw, "line_no", bucket=[F.col("_block")], order=[F.col("_seq")], partition_by=["src_file"]
-    )
+    numbered = numbered_lines(spark, path)
+    numbered = numbered.withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     return numbered.select("src_file", "line_no", "exported_at", "line")
 
 
 def export_rows(spark: SparkSession, path: str) -> DataFrame:
     """Export rows in the ``retail_rows`` shape: header line skipped, fields as text.
 
-    Fields are split as CSV (double quotes group a field); an empty field
+    Fields are split as CSV (double quotes group a field, two of them inside stand for one); an empty field
     is read as NULL, and missing trailing fields are NULL.
     """
     lines = export_lines(spark, path).where(F.col("line_no") > 1)
-    fields = F.from_csv(F.col("line"), FIELD_SCHEMA.simpleString(), {"mode": "PERMISSIVE"})
+    fields = F.from_csv(F.col("line"), FIELD_SCHEMA.simpleString(), {"mode": "PERMISSIVE", "escape": '"'})
     return lines.select("src_file", "line_no", "exported_at", fields.alias("_f")).select(
         "src_file", "line_no", "exported_at", "_f.*"
     )

@@ -7,8 +7,6 @@ that write them, not by the storage.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +17,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of the table for a streaming read, whether it is one file or a folder of them.
+
+    A stream takes a single file only through a pattern, so the path is
+    written as one that matches nothing else.
+    """
+    return f"{table_path(data_dir, name)[:-1]}[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read one input table; Catalyst prunes columns and pushes filters.
 
@@ -43,24 +50,18 @@ def spread_rows(df: DataFrame) -> DataFrame:
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its own or else the default file system, as Spark resolves it."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on its (possibly remote) file system."""
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
-    return _exists(spark, path)
-
-
 def ensure_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Create an empty Parquet table with ``schema`` unless one exists; return it."""
     if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

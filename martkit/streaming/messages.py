@@ -83,6 +83,10 @@ def _bin_updater(max_entries: int, max_age_ms: int):
                 next_no += 1
             ids, arrived, bodies, opened = [], [], [], None
         else:
+            if ids and now - opened >= max_age_ms:  # a route with new messages never times out
+                out.append(emit(route, next_no, ids, arrived, bodies))
+                next_no += 1
+                ids, arrived, bodies, opened = [], [], [], None
             for pdf in batches:
                 pdf = pdf.sort_values(["arrived_us", "msg_id"], kind="mergesort")
                 for mid, t, body in zip(pdf["msg_id"].tolist(), pdf["arrived_us"].tolist(), pdf["body"].tolist()):
