@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TRAINING_DOCS = 12000  # most labelled documents that one model is fitted on; they are trained on in one task
 BUCKETS = 1 << 18
 EPOCHS = 12
+LEAST_STEPS = 1500  # small training sets are gone through more often
 BATCH = 64
 PREFIXES = (4, 5, 6)  # bytes; beginnings of words are features too, as insults come with many endings
 RATE = 0.2
@@ -91,7 +92,7 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> tuple[np.ndarray,
     weights, steps = np.zeros(BUCKETS), np.full(BUCKETS, 1e-6)
     bias, bias_steps = START_BIAS, 1e-6
     usable = np.flatnonzero([len(r[0]) > 0 for r in rows])
-    for _ in range(EPOCHS):
+    for _ in range(max(EPOCHS, LEAST_STEPS * BATCH // max(len(usable), BATCH))):
         for batch in np.array_split(rng.permutation(usable), max(1, len(usable) // BATCH)):
             if not len(batch):
                 continue
