@@ -173,15 +173,15 @@ def test_lattice_scores(docs, rows):
 def test_quality_and_toxicity_on_held_out_documents(spark):
     """Made-up texts: shouting stands for poor quality, one invented insult for toxic text."""
     rng = random.Random(7)
-    texts = [". ".join(sentence(rng, 8) for _ in range(6)) for _ in range(600)]
-    bad = np.array([i % 4 == 0 for i in range(600)])
+    texts = [". ".join(sentence(rng, 8) for _ in range(6)) for _ in range(2600)]
+    bad = np.array([i % 4 == 0 for i in range(2600)])
     loud = pa.array([t.upper() + "!!" if b else t for t, b in zip(texts, bad)])
     scores, bias = quality.fit(loud[:400], ~bad[:400])
-    assert ((quality.logits(loud[400:], scores, bias) >= 0) == ~bad[400:]).mean() > 0.95
+    assert ((quality.logits(loud[2400:], scores, bias) >= 0) == ~bad[2400:]).mean() > 0.95
     rude = pa.array([t.replace(". ", ". snorkface ", 1) if b else t for t, b in zip(texts, bad)])
-    model = toxicity.fit(rude[:400], bad[:400])
-    found = by_id(toxicity.score_documents(spark.createDataFrame(list(enumerate(rude[400:].to_pylist())), "doc_id long, text string"), model))
-    assert np.mean([(found[i]["score"] >= 0.5) == b for i, b in enumerate(bad[400:])]) > 0.95
+    model = toxicity.fit(rude[:2400], bad[:2400])
+    found = by_id(toxicity.score_documents(spark.createDataFrame(list(enumerate(rude[2400:].to_pylist())), "doc_id long, text string"), model))
+    assert np.mean([(found[i]["score"] >= 0.5) == b for i, b in enumerate(bad[2400:])]) > 0.95
     assert all("snorkface" in s["text"] for r in found.values() for s in r["sentences"] if s["score"] > 0.9)
 
 
