@@ -25,3 +25,22 @@ def test_log_lines_keep_carriage_return(spark, tmp_path):
         ("a.log", "IP,Time,URL,Status\r"),
         ("a.log", "last"),
     ]
+
+
+def test_stream_reads_a_table_stored_as_folder(spark, small_dir, tmp_path):
+    from martkit.plans import weblog
+
+    lines = spark.read.parquet(f"{small_dir}/weblog_lines.parquet")
+    lines.repartition(3).write.parquet(f"{tmp_path}/weblog_lines.parquet")
+    streamed = weblog.stream_ingest_query(spark, str(tmp_path))
+    assert streamed.count() == weblog.stream_ingest_query(spark, small_dir).count() == lines.count()
+
+
+def test_log_files_are_numbered_and_parsed(spark, tmp_path):
+    from martkit.operators.weblog import parse_lines
+    from martkit.sources.logs import log_lines
+
+    (tmp_path / "a.log").write_bytes(b"IP,Time,URL,Status\n10.0.0.1,[29/Nov/2017:06:58:55,GET /login.php HTTP/1.1,200\r\n")
+    lines = log_lines(spark, str(tmp_path))
+    assert [r["line_no"] for r in lines.orderBy("line_no").collect()] == [1, 2]
+    assert parse_lines(lines).where("http_status_code = 200").count() == 1
