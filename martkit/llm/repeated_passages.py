@@ -66,22 +66,46 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return owner[first], first, last, name[at[first]], span_hashes(data, first, last + WINDOW)
 
 
+def later_copies(doc: np.ndarray, first: np.ndarray, sample: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """Whether an equal segment starts earlier, in a smaller document or before in the same one."""
+    order = np.lexsort((first, doc, name, sample))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (sample[order][1:] != sample[order][:-1]) | (name[order][1:] != name[order][:-1])
+    earliest = order[new][np.cumsum(new) - 1]
+    later = np.zeros(len(order), dtype=bool)
+    later[order] = (doc[order] != doc[earliest]) | (first[order] != first[earliest])
+    return later
+
+
 def removed_spans(docs: DataFrame) -> DataFrame:
-    """Repeated windows of ``docs`` (doc_id, text) as ranges: doc_id, first and last start byte."""
+    """Repeated windows of ``docs`` (doc_id, text) as ranges: doc_id, first and last start byte.
+
+    A passage may occur in a large share of all documents. Of equal segments
+    in one batch only the earliest has to meet those of other batches; the
+    others are known to be repeats and are dealt out by their own place.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            runs = []
             for index, data, offsets in text_runs(batch.column("text")):
                 doc, first, last, sample, name = segments(data, offsets)
-                columns = [batch.column("doc_id").take(pa.array(doc + index)), first - offsets[doc], (last - first).astype(np.int32), sample.view(np.int64), name.view(np.int64)]
-                yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["doc_id", "first", "more", "sample", "name"])
-
-    found = docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, first long, more int, sample long, name long").repartition("sample")
+                runs.append((doc + index, first - offsets[doc], (last - first).astype(np.int32), sample, name))
+            row, first, more, sample, name = (np.concatenate(column) for column in zip(*runs))
+            rank = np.unique(batch.column("doc_id").to_numpy(zero_copy_only=False), return_inverse=True)[1]
+            known = later_copies(rank[row], first, sample, name)
+            columns = [batch.column("doc_id").take(pa.array(row)), *map(pa.array, (first, more, sample.view(np.int64), name.view(np.int64), known))]
+            yield pa.record_batch(columns, ["doc_id", "first", "more", "sample", "name", "known"])
+
+    found = docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, first long, more int, sample long, name long, known boolean")
+    found = found.withColumn("sample", F.when(F.col("known"), F.xxhash64("doc_id", "first")).otherwise(F.col("sample"))).repartition("sample")
     same, beside = Window.partitionBy("sample", "name"), Window.partitionBy("sample")
     place = F.struct("doc_id", "first")
     named = found.select(
-        "*", (place > F.min(place).over(same)).alias("whole"), (F.min("name").over(beside) != F.max("name").over(beside)).alias("mixed")
+        "*", (F.col("known") | (place > F.min(place).over(same))).alias("whole"), (F.min("name").over(beside) != F.max("name").over(beside)).alias("mixed")
     )
     marks = saved(named.where("whole or mixed").select("doc_id", "first", "more", "sample", "whole"), "segments")
 
