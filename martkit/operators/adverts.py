@@ -2,8 +2,9 @@
 
 A term is mentioned when an advert body contains one of its aliases,
 ignoring case, with no letter, digit or underscore right before or after
-it. Each term becomes one native regular-expression test, so the count is
-a single pass over the adverts with a small map-side aggregate.
+it. The first word of an alias is then a whole word of the body, so adverts
+and aliases are joined on words, and only aliases of more than one word are
+looked up in the body. The term list may have any length.
 """
 
 from __future__ import annotations
@@ -11,15 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Term lists are configuration; refuse to compile more patterns than this.
-MAX_TERMS = 2_000
 WORD_CHAR = r"[\p{L}\p{Nd}_]"
-
-
-def alias_pattern(aliases: list[str]) -> str:
-    """Regex matching any alias as a whole token (no word character around it)."""
-    quoted = "|".join(r"\Q" + a.lower() + r"\E" for a in sorted(set(aliases), key=len, reverse=True))
-    return rf"(?<!{WORD_CHAR})(?:{quoted})(?!{WORD_CHAR})"
+NOT_WORD = r"[^\p{L}\p{Nd}_]+"
 
 
 def level_group(level: Column) -> Column:
@@ -28,15 +22,17 @@ def level_group(level: Column) -> Column:
 
 
 def mention_ranking(adverts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Adverts per (level, term) mentioning the term, ranked within each level."""
-    rows = terms.select("term", "aliases").limit(MAX_TERMS + 1).collect()
-    if len(rows) > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS} terms; split the term list")
-    body = F.lower(F.col("body"))
-    hits = F.array_distinct(F.array_compact(
-        F.array(*[F.when(body.rlike(alias_pattern(list(r["aliases"]))), F.lit(r["term"])) for r in rows]))
+    """Adverts (by advert_id) per (level, term) mentioning the term, ranked within each level."""
+    alias = F.lower(F.col("alias"))
+    quoted = F.concat(F.lit(rf"(?<!{WORD_CHAR})\Q"), alias, F.lit(rf"\E(?!{WORD_CHAR})"))
+    aliases = terms.select("term", F.explode("aliases").alias("alias")).where("alias <> ''").select(
+        "term", F.regexp_extract(alias, f"{WORD_CHAR}+", 0).alias("word"), alias.alias("alias"), quoted.alias("pattern")
     )
-    mentions = adverts.select(level_group(F.col("level")).alias("level"), F.explode(hits).alias("term"))
-    counts = mentions.groupBy("level", "term").agg(F.count(F.lit(1)).alias("adverts"))
+    body = F.lower(F.col("body"))
+    # An alias without a letter or digit has the empty word.
+    words = F.array_distinct(F.concat(F.split(body, NOT_WORD), F.array(F.lit(""))))
+    found = adverts.select("advert_id", level_group(F.col("level")).alias("level"), body.alias("body"), F.explode(words).alias("word"))
+    mentions = found.join(aliases, "word").where((F.col("alias") == F.col("word")) | F.expr("body rlike pattern"))
+    counts = mentions.select("level", "term", "advert_id").distinct().groupBy("level", "term").agg(F.count(F.lit(1)).alias("adverts"))
     w = Window.partitionBy("level").orderBy(F.desc("adverts"))
     return counts.withColumn("mention_rank", F.rank().over(w).cast("int"))

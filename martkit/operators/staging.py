@@ -138,7 +138,7 @@ def infer_types(rows: DataFrame, names: list[str]) -> DataFrame:
     """Type text columns from their contents, as a CSV reader with inference would.
 
     One aggregate pass decides, per column, the narrowest of int, bigint,
-    decimal or string that every non-NULL value converts to; a second
+    decimal or string that holds every non-NULL value exactly; a second
     projection applies the casts. Nothing is collected but one row of flags.
     """
     checks = []
@@ -147,7 +147,8 @@ def infer_types(rows: DataFrame, names: list[str]) -> DataFrame:
         checks += [
             F.bool_and(c.isNull() | (c.rlike(INTEGER_TEXT) & c.try_cast("int").isNotNull())).alias(f"{n}__int"),
             F.bool_and(c.isNull() | (c.rlike(INTEGER_TEXT) & c.try_cast("long").isNotNull())).alias(f"{n}__long"),
-            F.bool_and(c.isNull() | (c.rlike(DECIMAL_TEXT) & c.try_cast("decimal(38,10)").isNotNull())).alias(f"{n}__dec"),
+            F.bool_and(c.isNull() | c.rlike(DECIMAL_TEXT)).alias(f"{n}__dec"),
+            F.max(F.length(F.regexp_extract(c, r"^-?0*([0-9]*)", 1))).alias(f"{n}__whole"),
             F.max(F.length(F.regexp_extract(c, r"\.([0-9]+)\z", 1))).alias(f"{n}__scale"),
         ]
     flags = rows.agg(*checks).first()
@@ -157,9 +158,8 @@ def infer_types(rows: DataFrame, names: list[str]) -> DataFrame:
             out.append(F.col(n).cast("int").alias(n))
         elif flags[f"{n}__long"]:
             out.append(F.col(n).cast("long").alias(n))
-        elif flags[f"{n}__dec"]:
-            scale = min(int(flags[f"{n}__scale"] or 0), 18)
-            out.append(F.col(n).cast(DecimalType(38, scale)).alias(n))
+        elif flags[f"{n}__dec"] and flags[f"{n}__whole"] + flags[f"{n}__scale"] <= 38:
+            out.append(F.col(n).cast(DecimalType(38, flags[f"{n}__scale"])).alias(n))
         else:
             out.append(F.col(n))
     others = [c for c in rows.columns if c not in names]

@@ -171,25 +171,6 @@ class Vault:
     link: DataFrame
 
 
-def build_vault(staged: DataFrame, load_ts: datetime, order: str = "id") -> Vault:
-    """All vault tables for one batch loaded into empty targets (no writes)."""
-    return vault_from_keyed(keyed_full(staged), load_ts, order)
-
-
-def vault_from_keyed(full: DataFrame, load_ts: datetime, order: str = "id") -> Vault:
-    """All vault tables from staged rows that already carry their keys.
-
-    ``full`` is :func:`keyed_full` output, typically read back from a stored
-    table, so eleven branches share one staging pass instead of each
-    recomputing it.
-    """
-    keyed = full.select(order, *[c for e in ENTITIES for c in (e.bkey, e.hkey)])
-    hubs = {e.name: hub_rows(keyed, e, load_ts, order=order) for e in ENTITIES}
-    sats = {e.name: satellite_rows(full, e, load_ts, order=order) for e in ENTITIES}
-    link = link_rows(keyed, hubs, load_ts, order=order)
-    return Vault(hubs, sats, link)
-
-
 def keyed_full(staged: DataFrame) -> DataFrame:
     """Staged rows with every key column added (one projection, no join)."""
     cols = [F.col(c) for c in staged.columns]

@@ -4,15 +4,18 @@ Two kinds of entry points live here:
 
 * jobs that write tables (:func:`warehouse_load`, :func:`incremental_load`),
   which create missing targets, append only unseen keys and return an audit;
-* named queries ``(spark, data_dir) -> DataFrame`` that build one table of
-  the load in memory, as a load into empty targets would write it.
+* named queries ``(spark, data_dir) -> DataFrame`` that load and return one
+  table. Those that store take a ``root`` folder; by default they start a new
+  one, and with the same folder again they add only unseen keys.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor, wait
+import uuid
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +52,10 @@ def staged(rows: DataFrame, load_ts: datetime = DEFAULT_LOAD_TS) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def stage_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed staging rows with ids in arrival order."""
-    return staged(retail_rows(spark, data_dir))
+def stage_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Overwrite the staging and quarantine tables; return the typed staging rows with ids in arrival order."""
+    layout = WarehouseLayout(root or work_dir(spark, "warehouse"))
+    return stage_and_quarantine(spark, layout, retail_rows(spark, data_dir), DEFAULT_LOAD_TS)[0]
 
 
 def rejects_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,43 +76,56 @@ def inferred_stage_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_staging_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business and hash keys of every staged row."""
-    return V.keyed_staging(stage_query(spark, data_dir))
+    return V.keyed_staging(staged(retail_rows(spark, data_dir)))
 
 
-def _vault(spark: SparkSession, data_dir: str, shared: bool = False) -> V.Vault:
-    """The vault of one load into empty targets, ranked by arrival order.
+def _arrivals(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """Staged rows ranked by arrival order, which needs no numbering pass."""
+    raw = retail_rows(spark, data_dir)
+    return S.staged_in_arrival_order(S.with_reasons(spread_rows(raw) if spread else raw), DEFAULT_LOAD_TS)
+
+
+def loaded_vault(spark: SparkSession, data_dir: str, root: str | None = None) -> tuple[WarehouseLayout, V.Vault]:
+    """Load the export into the vault stored under ``root`` (a new folder by default) and read it back.
 
-    With ``shared`` the staged rows and all their keys are computed once,
-    spread over the cluster's cores, and written to a work table under the
-    checkpoint folder; every branch that needs them (the link and its five
-    hubs, satellites, marts) reads only its own columns back. Without it a
-    query that uses one table of the vault computes staging inline.
+    Hubs and satellites are stored before the link and the marts join them,
+    so Spark knows their sizes and broadcasts the small ones.
     """
-    raw = retail_rows(spark, data_dir)
-    if not shared:
-        rows = S.staged_in_arrival_order(S.with_reasons(raw), DEFAULT_LOAD_TS)
-        return V.build_vault(rows, DEFAULT_LOAD_TS, order="arrival")
-    rows = S.staged_in_arrival_order(S.with_reasons(spread_rows(raw)), DEFAULT_LOAD_TS)
-    path = work_dir(spark, "keyed-staging")
-    V.keyed_full(rows).write.parquet(path)
-    return V.vault_from_keyed(spark.read.parquet(path), DEFAULT_LOAD_TS, order="arrival")
+    layout = WarehouseLayout(root or work_dir(spark, "warehouse"))
+    load_vault(spark, layout, _arrivals(spark, data_dir, spread=True), DEFAULT_LOAD_TS, order="arrival")
+    return layout, stored_vault(spark, layout)
+
+
+def _appended(spark: SparkSession, table: str, schema: StructType, rows_to_add, root: str | None) -> DataFrame:
+    """Append ``rows_to_add(stored rows or None)`` to a stored table; return the whole table."""
+    path = WarehouseLayout(root or work_dir(spark, "warehouse")).path(table)
+    rows_to_add(stored_table(spark, path, schema)).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def hub_query(name: str):
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _vault(spark, data_dir).hubs[name]
+    entity = V.ENTITY[name]
+
+    def query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+        keyed = V.keyed_full(_arrivals(spark, data_dir))
+        add = partial(V.hub_rows, keyed, entity, DEFAULT_LOAD_TS, order="arrival")
+        return _appended(spark, f"hub_{name}", V.hub_schema(entity), lambda stored: add(stored=stored), root)
 
     query.__name__ = f"hub_{name}_query"
-    query.__doc__ = f"The {name} hub loaded from one export into an empty vault."
+    query.__doc__ = f"The stored {name} hub after appending the export's unseen business keys."
     return query
 
 
 def satellite_query(name: str):
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _vault(spark, data_dir).satellites[name]
+    entity = V.ENTITY[name]
+
+    def query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+        keyed = V.keyed_full(_arrivals(spark, data_dir))
+        add = partial(V.satellite_rows, keyed, entity, DEFAULT_LOAD_TS, order="arrival")
+        return _appended(spark, f"sat_{name}", V.satellite_schema(entity), lambda stored: add(stored=stored), root)
 
     query.__name__ = f"sat_{name}_query"
-    query.__doc__ = f"The {name} satellite loaded from one export into an empty vault."
+    query.__doc__ = f"The stored {name} satellite after appending the export's unseen hash keys."
     return query
 
 
@@ -124,24 +141,30 @@ sat_location_query = satellite_query("location")
 sat_transaction_query = satellite_query("transaction")
 
 
-def link_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales link, resolved through the five hubs."""
-    return _vault(spark, data_dir, shared=True).link
+def link_sales_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The stored sales link after a vault load, resolved through the five hubs."""
+    return loaded_vault(spark, data_dir, root)[1].link
+
 
+def _stored_mart(spark: SparkSession, layout: WarehouseLayout, name: str, mart: DataFrame) -> DataFrame:
+    """Overwrite the stored mart and read it back."""
+    mart.write.mode("overwrite").parquet(layout.path(name))
+    return spark.read.schema(mart.schema).parquet(layout.path(name))
 
-def region_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir, shared=True)
-    return M.region_category_mart(v.link, v.satellites)
 
+def region_category_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    layout, v = loaded_vault(spark, data_dir, root)
+    return _stored_mart(spark, layout, "mart_region_category", M.region_category_mart(v.link, v.satellites))
 
-def customer_segment_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir, shared=True)
-    return M.customer_segment_mart(v.link, v.satellites)
 
+def customer_segment_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    layout, v = loaded_vault(spark, data_dir, root)
+    return _stored_mart(spark, layout, "mart_customer_segment", M.customer_segment_mart(v.link, v.satellites))
 
-def city_category_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir, shared=True)
-    return M.city_category_mart(v.link, v.satellites)
+
+def city_category_query(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    layout, v = loaded_vault(spark, data_dir, root)
+    return _stored_mart(spark, layout, "mart_city_category", M.city_category_mart(v.link, v.satellites))
 
 
 def top_profit_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,21 +189,21 @@ def top_subcategories_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_transactions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir, shared=True)
+    v = loaded_vault(spark, data_dir)[1]
     return M.approx_transactions_by_region(v.link, v.satellites["location"])
 
 
 def link_integrity_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = _vault(spark, data_dir, shared=True)
+    v = loaded_vault(spark, data_dir)[1]
     return link_integrity(v.link, v.hubs, v.satellites)
 
 
 def transaction_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transaction_key_conflicts(V.keyed_full(stage_query(spark, data_dir)))
+    return transaction_key_conflicts(V.keyed_full(staged(retail_rows(spark, data_dir))))
 
 
 def location_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = S.staged_in_arrival_order(S.with_reasons(retail_rows(spark, data_dir)), DEFAULT_LOAD_TS)
+    rows = _arrivals(spark, data_dir)
     return location_attribute_conflicts(V.keyed_full(rows), order="arrival")
 
 
@@ -217,41 +240,53 @@ def _concurrent_writes(layout: WarehouseLayout, tables: dict[str, DataFrame], mo
 
     Hubs and satellites depend only on keyed staging, and the two marts only
     on the stored vault, so their writes share the cluster instead of
-    queueing one after another. Every job runs to its end; the first failure
-    (in table order) is then raised, before anything that depends on these
-    tables is written.
+    queueing one after another. The first failure cancels the jobs still
+    running and is raised, before anything that depends on these tables is
+    written. Tables finished by then keep their rows; a rerun adds the rest.
     """
+    context = next(iter(tables.values())).sparkSession.sparkContext
+    tag = f"warehouse-{uuid.uuid4().hex}"
+
+    def write(table: str, rows: DataFrame) -> int:
+        context.addJobTag(tag)
+        return _observed_write(rows, layout.path(table), mode, _count(), table)
+
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {
-            table: pool.submit(_observed_write, rows, layout.path(table), mode, _count(), table)
-            for table, rows in tables.items()
-        }
-        wait(futures.values())
+        futures = {table: pool.submit(write, table, rows) for table, rows in tables.items()}
+        done, running = wait(futures.values(), return_when=FIRST_EXCEPTION)
+        failed = next((future for future in done if future.exception()), None)
+        if failed:
+            while running:  # a table may start another job after one was cancelled
+                context.cancelJobsWithTag(tag)
+                _, running = wait(running, timeout=1)
+            raise failed.exception()
     return {table: future.result() for table, future in futures.items()}
 
 
-def load_vault(spark: SparkSession, layout: WarehouseLayout, staged_rows: DataFrame, load_ts: datetime) -> dict[str, int]:
+def load_vault(
+    spark: SparkSession, layout: WarehouseLayout, staged_rows: DataFrame, load_ts: datetime, order: str = "id"
+) -> dict[str, int]:
     """Append one batch of staged rows to the vault; returns rows added per table.
 
     Keys are computed once and stored as keyed staging, then hubs and
     satellites append only unseen keys, and the link is written last, after
-    all hubs hold this batch's keys.
+    all hubs hold this batch's keys. ``order`` ranks the staged rows.
     """
     keyed_path = layout.path("keyed_staging")
     V.keyed_full(staged_rows).write.mode("overwrite").parquet(keyed_path)
     full = spark.read.parquet(keyed_path)
-    keyed = full.select("id", *[c for e in V.ENTITIES for c in (e.bkey, e.hkey)])
+    keyed = full.select(order, *[c for e in V.ENTITIES for c in (e.bkey, e.hkey)])
     appends: dict[str, DataFrame] = {}
     for e in V.ENTITIES:
         table = f"hub_{e.name}"
-        appends[table] = V.hub_rows(keyed, e, load_ts, stored_table(spark, layout.path(table), V.hub_schema(e)))
+        appends[table] = V.hub_rows(keyed, e, load_ts, stored_table(spark, layout.path(table), V.hub_schema(e)), order)
     for e in V.ENTITIES:
         table = f"sat_{e.name}"
-        appends[table] = V.satellite_rows(full, e, load_ts, stored_table(spark, layout.path(table), V.satellite_schema(e)))
+        appends[table] = V.satellite_rows(full, e, load_ts, stored_table(spark, layout.path(table), V.satellite_schema(e)), order)
     added = _concurrent_writes(layout, appends, "append")
     hubs = {e.name: spark.read.schema(V.hub_schema(e)).parquet(layout.path(f"hub_{e.name}")) for e in V.ENTITIES}
     stored_link = stored_table(spark, layout.path("link_sales"), V.link_schema())
-    link = V.link_rows(keyed, hubs, load_ts, stored_link)
+    link = V.link_rows(keyed, hubs, load_ts, stored_link, order)
     added["link_sales"] = _observed_write(link, layout.path("link_sales"), "append", _count(), "link_sales")
     return added
 
@@ -281,7 +316,7 @@ def stage_and_quarantine(
 
 
 def warehouse_load(spark: SparkSession, rows: DataFrame, root: str, load_ts: datetime | None = None) -> DataFrame:
-    """The whole warehouse run; returns the load audit (table_name, rows_added).
+    """The whole warehouse run; stores and returns its load audit (table_name, rows_added).
 
     Steps run in order and the first failure stops the run. Staging,
     quarantine and marts are overwritten; hubs, satellites and the link only
@@ -298,7 +333,8 @@ def warehouse_load(spark: SparkSession, rows: DataFrame, root: str, load_ts: dat
         "mart_customer_segment": M.customer_segment_mart(vault.link, vault.satellites),
     }
     audit.update(_concurrent_writes(layout, marts, "overwrite"))
-    return spark.createDataFrame(list(audit.items()), AUDIT_SCHEMA)
+    spark.createDataFrame(list(audit.items()), AUDIT_SCHEMA).write.mode("overwrite").parquet(layout.path("load_audit"))
+    return spark.read.schema(AUDIT_SCHEMA).parquet(layout.path("load_audit"))
 
 
 LOG_SCHEMA = StructType(
@@ -314,6 +350,8 @@ def incremental_load(spark: SparkSession, rows: DataFrame, root: str) -> DataFra
     gained. A file already in the log is skipped, so a restart continues
     with the first file not loaded and never repeats a finished one. Each
     run stages only its file and appends only keys no earlier run stored.
+    The files still to load are first written to a work table with a folder
+    each, so every run reads its own rows and not the whole export.
     Returns the log: one row per (src_file, table_name).
     """
     layout = WarehouseLayout(root)
@@ -322,11 +360,14 @@ def incremental_load(spark: SparkSession, rows: DataFrame, root: str) -> DataFra
     done = {r.src_file for r in log.select("src_file").distinct().collect()}
     # File list: one small row per export file, in arrival order.
     files = rows.groupBy("src_file").agg(F.min("exported_at").alias("exported_at")).orderBy("exported_at", "src_file")
-    for f in files.toLocalIterator():
-        if f.src_file in done:
-            continue
+    waiting = [f for f in files.toLocalIterator() if f.src_file not in done]
+    if waiting:
+        landed = work_dir(spark, "export-files")
+        rows.join(log.select("src_file"), "src_file", "left_anti").write.partitionBy("src_file").parquet(landed)
+        by_file = spark.read.schema(rows.schema).parquet(landed).select(*rows.columns)
+    for f in waiting:
         load_ts = datetime.now(timezone.utc)
-        run_rows = rows.where(F.col("src_file") == F.lit(f.src_file))
+        run_rows = by_file.where(F.col("src_file") == F.lit(f.src_file))
         staged_rows, staged_n, quarantine_n = stage_and_quarantine(spark, layout, run_rows, load_ts)
         counts = {"staging": staged_n, "quarantine": quarantine_n}
         counts.update(load_vault(spark, layout, staged_rows, load_ts))

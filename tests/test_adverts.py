@@ -31,3 +31,11 @@ def test_ranking(spark):
         ("senior", "SQL"): (1, 1), ("senior", "PostgreSQL"): (1, 1), ("senior", "streaming"): (1, 1),
         ("middle", "SQL"): (1, 1),
     }
+
+
+def test_long_term_list(spark):
+    # Terms and adverts made up for the test.
+    adverts = spark.createDataFrame([(k, "Senior", f"we use tool{k} and C++ (tool{k})") for k in range(2500)], "advert_id long, level string, body string")
+    terms = spark.createDataFrame([(f"T{k}", [f"tool{k}"]) for k in range(2500)] + [("C++", ["c++"]), ("plus", ["++"])], "term string, aliases array<string>")
+    got = {r["term"]: (r["adverts"], r["mention_rank"]) for r in mention_ranking(adverts, terms).collect()}
+    assert got == {f"T{k}": (1, 2) for k in range(2500)} | {"C++": (2500, 1)}

@@ -94,3 +94,11 @@ def test_inferred_types(spark):
     df = spark.createDataFrame([("1", "1.5", "x"), ("2", None, "3")], "a string, b string, c string")
     out = S.infer_types(df, ["a", "b", "c"])
     assert [f.dataType.simpleString() for f in out.schema.fields] == ["int", "decimal(38,1)", "string"]
+
+
+def test_inferred_decimals_keep_every_digit(spark):
+    fraction = "0." + "1" * 25
+    df = spark.createDataFrame([(fraction, "1" * 30), ("12.5", fraction)], "a string, b string")
+    got = S.infer_types(df, ["a", "b"])
+    assert [f.dataType.simpleString() for f in got.schema] == ["decimal(38,25)", "string"]
+    assert got.first()["a"] == Decimal(fraction)

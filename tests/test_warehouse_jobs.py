@@ -2,6 +2,7 @@
 
 from datetime import datetime, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.plans import retail as R
@@ -49,3 +50,17 @@ def test_incremental_equals_one_load_and_resumes(spark, small_dir, tmp_path):
         assert added == spark.read.parquet(f"{inc_root}/{table}").count(), table
     again = R.incremental_load(spark, files, inc_root).collect()
     assert rows(again) == rows(log)
+
+
+def test_vault_queries_store_and_rerun_adds_nothing(spark, small_dir, tmp_path):
+    root = str(tmp_path / "wh")
+    for query in (R.hub_location_query, R.sat_product_query, R.link_sales_query, R.region_category_query):
+        first = rows(query(spark, small_dir, root).collect())
+        assert first and rows(query(spark, small_dir, root).collect()) == first, query.__name__
+
+
+def test_first_failure_stops_the_other_writes(spark, tmp_path):
+    slow = spark.range(10**13).groupBy((F.col("id") % 7).alias("k")).count()
+    broken = spark.range(1).selectExpr("raise_error('broken on purpose') as x")
+    with pytest.raises(Exception, match="broken on purpose"):
+        R._concurrent_writes(R.WarehouseLayout(str(tmp_path)), {"slow": slow, "broken": broken}, "append")
