@@ -22,6 +22,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark import cloudpickle
@@ -44,9 +45,13 @@ PLACES = np.array([pow(HASH_BASE, k, 1 << 64) for k in range(LONGEST_PIECE)], dt
 
 
 class Pieces(NamedTuple):
-    """Pieces by sorted hash, with log-probabilities at the start of a word and inside it; and of its end."""
+    """Log-probabilities of pieces at the start of a word and inside it, and of a word's end.
 
-    name: np.ndarray
+    ``stem`` has the hashes of all beginnings of pieces, ``whole`` the piece that each of them is, or -1.
+    """
+
+    stem: np.ndarray
+    whole: np.ndarray
     size: int
     first: np.ndarray
     inner: np.ndarray
@@ -65,54 +70,97 @@ def load_pieces(path: str) -> Pieces:
         text = piece.removeprefix(mark).encode()
         if 0 < len(text) <= LONGEST_PIECE and mark.encode() not in text:
             texts.setdefault(text, [1e-6, 1e-6])[0 if piece[0] == mark else 1] += 1 / (rank + 100)
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    ends = np.cumsum([len(t) for t in texts])
-    name = span_hashes(data, np.concatenate([[0], ends[:-1]]), ends)
-    order = np.argsort(name)
-    first, inner = np.array(list(texts.values()))[order].T
-    return Pieces(name[order], len(name), np.log(first / first.sum()), np.log(inner / inner.sum() / 2), float(np.log(0.5)))
+    number = {text: k for k, text in enumerate(texts)}
+    stems = sorted({text[:k] for text in texts for k in range(1, len(text) + 1)})
+    ends = np.cumsum([len(t) for t in stems])
+    stem = span_hashes(np.frombuffer(b"".join(stems), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
+    first, inner = np.array(list(texts.values())).T
+    return Pieces(stem, np.array([number.get(t, -1) for t in stems]), len(texts), np.log(first / first.sum()), np.log(inner / inner.sum() / 2), float(np.log(0.5)))
+
 
+class Lattice(NamedTuple):
+    """All pieces found in a list of words, as arcs between the gaps of their bytes.
 
-def word_scores(data: np.ndarray, start: np.ndarray, end: np.ndarray, pieces: Pieces, counts: np.ndarray | None = None) -> np.ndarray:
-    """Log-probability of each word ``data[start:end]``, all segmentations summed.
+    Gaps are numbered by depth (bytes before them), then by word, longest word
+    first, so those of one depth lie side by side; ``first[d]`` is the first of
+    depth d. Arcs are sorted by the gap they start from.
+    """
+
+    order: np.ndarray
+    first: np.ndarray
+    last: np.ndarray  # the gap behind each word, in ``order``
+    source: np.ndarray
+    target: np.ndarray
+    piece: np.ndarray
+
+
+def find_pieces(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> Lattice:
+    """Lattice of the words ``data[offsets[i]:offsets[i + 1]]``; none of them is empty."""
+    size = np.diff(offsets)
+    order = np.argsort(-size, kind="stable")
+    size = size[order]
+    longest = int(size[0]) if len(size) else 0
+    alive = len(size) - np.searchsorted(size[::-1], np.arange(longest + 1))
+    first = np.concatenate([[0], np.cumsum(alive)])
+    depth = np.repeat(np.arange(longest + 1), alive)
+    word = np.arange(len(depth)) - first[depth]
+    room = size[word] - depth
+    byte = np.zeros(len(depth), dtype=np.uint64)
+    inside = room > 0
+    byte[inside] = data[(offsets[order[word]] + depth)[inside]].astype(np.uint64) + np.uint64(1)
+
+    index = pd.Index(pieces.stem)
+    source, value = np.arange(len(depth)), np.zeros(len(depth), dtype=np.uint64)
+    end = source
+    arcs = []
+    for k in range(LONGEST_PIECE):
+        more = np.flatnonzero(room[source] > k)
+        source, end = source[more], end[more]
+        value = value[more] + byte[end] * PLACES[k]
+        end = first[depth[end] + 1] + word[end]
+        stem = index.get_indexer(mix(value))  # the same as span_hashes gives
+        begun = np.flatnonzero(stem >= 0)
+        source, end, value, piece = source[begun], end[begun], value[begun], pieces.whole[stem[begun]]
+        has = np.flatnonzero(piece >= 0)
+        arcs.append((source[has], end[has], piece[has]))
+    source, target, piece = (np.concatenate(x) for x in zip(*arcs, strict=True))
+    by_source = np.argsort(source, kind="stable")
+    return Lattice(order, first, first[size] + np.arange(len(size)), source[by_source], target[by_source], piece[by_source])
+
+
+def word_scores(data: np.ndarray, offsets: np.ndarray, pieces: Pieces, counts: np.ndarray | None = None) -> np.ndarray:
+    """Log-probability of each word ``data[offsets[i]:offsets[i + 1]]``, all segmentations summed.
 
     With ``counts`` (two rows, start and inside, a column for each piece) the
     expected number of uses of each piece is added to it.
     """
-    scores = np.zeros(len(start))
-    sizes = end - start
-    order = np.argsort(sizes, kind="stable")
-    edges = np.flatnonzero(np.diff(sizes[order], prepend=-1))
-    for words in np.split(order, edges[1:]):
-        if not len(words):
-            continue
-        size = int(sizes[words[0]])
-        at = start[words]
-        forward = np.full((size + 1, len(words)), -np.inf)
-        forward[0] = 0
-        arcs = []
-        for i in range(size):
-            value = np.zeros(len(words), dtype=np.uint64)
-            for j in range(i + 1, min(size, i + LONGEST_PIECE) + 1):
-                value += (data[at + j - 1].astype(np.uint64) + np.uint64(1)) * PLACES[j - i - 1]
-                name = mix(value)  # the same as span_hashes gives
-                found = np.minimum(np.searchsorted(pieces.name, name), pieces.size - 1)
-                has = np.flatnonzero(pieces.name[found] == name)
-                if not len(has):
-                    continue
-                piece = found[has]
-                weight = (pieces.inner if i else pieces.first)[piece]
-                forward[j, has] = np.logaddexp(forward[j, has], forward[i, has] + weight)
-                if counts is not None:
-                    arcs.append((i, j, has, piece, weight))
-        scores[words] = forward[size] + pieces.stop
-        if counts is not None:
-            backward = np.full((size + 1, len(words)), -np.inf)
-            backward[size] = 0
-            for i, j, has, piece, weight in reversed(arcs):
-                through = backward[j, has] + weight
-                backward[i, has] = np.logaddexp(backward[i, has], through)
-                counts[int(i > 0)] += np.bincount(piece, np.exp(forward[i, has] + through - forward[size, has]), pieces.size)
+    order, first, last, source, target, piece = find_pieces(data, offsets, pieces)
+    gaps, words = int(first[-1]), len(order)
+    inner = source >= words
+    weight = np.where(inner, pieces.inner[piece], pieces.first[piece])
+
+    by_target = np.argsort(target, kind="stable")
+    begin, into = source[by_target], weight[by_target]
+    edges = np.searchsorted(target[by_target], np.arange(gaps + 1))
+    forward = np.zeros(gaps)
+    for a, b in zip(first[1:-1], first[2:], strict=True):
+        arcs = slice(edges[a], edges[b])  # single bytes are pieces, so every gap is reached
+        forward[a:b] = np.logaddexp.reduceat(forward[begin[arcs]] + into[arcs], edges[a:b] - edges[a])
+    scores = np.empty(words)
+    scores[order] = forward[last] + pieces.stop
+
+    if counts is not None:
+        edges = np.searchsorted(source, np.arange(gaps + 1))
+        backward = np.zeros(gaps)
+        for d in range(len(first) - 3, -1, -1):
+            a = first[d]
+            b = a + first[d + 2] - first[d + 1]  # words that end at this depth come behind
+            arcs = slice(edges[a], edges[b])
+            backward[a:b] = np.logaddexp.reduceat(backward[target[arcs]] + weight[arcs], edges[a:b] - edges[a])
+        whole = backward[:words][source - first[np.searchsorted(first, source, side="right") - 1]]
+        used = np.exp(forward[source] + weight + backward[target] - whole)
+        counts[0] += np.bincount(piece[~inner], used[~inner], pieces.size)
+        counts[1] += np.bincount(piece[inner], used[inner], pieces.size)
     return scores
 
 
@@ -155,8 +203,8 @@ def fit_pieces(counts: DataFrame, pieces: Pieces) -> Pieces:
         def expect(batches: Iterator[pa.RecordBatch], pieces: Pieces = pieces) -> Iterator[pa.RecordBatch]:
             used, words = np.zeros((2, pieces.size)), 0
             for batch in batches:
-                for _, data, offsets in text_runs(batch.column("word"), RUN_BYTES):
-                    word_scores(data, offsets[:-1], offsets[1:], pieces, used)
+                for _, data, offsets in text_runs(batch.column("word")):
+                    word_scores(data, offsets, pieces, used)
                     words += len(offsets) - 1
             piece = np.arange(pieces.size + 1)
             yield pa.record_batch([pa.array(piece), pa.array(np.append(used[0], 0.0)), pa.array(np.append(used[1], float(words)))], ["piece", "first", "inner"])
@@ -203,7 +251,7 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trained = batch.column("trained").to_numpy()
-            lattice = np.concatenate([word_scores(data, offsets[:-1], offsets[1:], pieces) for _, data, offsets in text_runs(batch.column("word"), RUN_BYTES)] or [np.zeros(0)])
+            lattice = np.concatenate([word_scores(data, offsets, pieces) for _, data, offsets in text_runs(batch.column("word"))] or [np.zeros(0)])
             with np.errstate(divide="ignore"):
                 scores = [np.logaddexp(np.log(np.maximum(trained - discount, 0) / (tokens + 0.5)), spread + lattice)]
                 for name, (size, distinct) in zip(own, sizes, strict=True):

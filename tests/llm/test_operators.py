@@ -137,7 +137,7 @@ def test_packing_plan_uses_few_sequences():
 
 def test_lattice_sums_all_segmentations():
     pieces = lattice_model.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], lattice_model.VOCABULARY))
-    known = dict(zip(pieces.name.tolist(), range(pieces.size)))
+    known = dict(zip(pieces.stem.tolist(), pieces.whole.tolist()))
 
     def total(word, first=True):
         if not word:
@@ -146,13 +146,15 @@ def test_lattice_sums_all_segmentations():
         for size in range(1, min(len(word), lattice_model.LONGEST_PIECE) + 1):
             data = np.frombuffer(word[:size], np.uint8)
             at = known.get(int(lattice_model.span_hashes(data, np.array([0]), np.array([size]))[0]))
-            if at is not None:
+            if at is not None and at >= 0:
                 value += np.exp((pieces.first if first else pieces.inner)[at]) * total(word[size:], False)
         return value
 
-    for word in (b"a", b"there", "größer".encode()):
-        data = np.frombuffer(word, np.uint8)
-        assert np.isclose(lattice_model.word_scores(data, np.array([0]), np.array([len(data)]), pieces)[0], np.log(total(word)))
+    words = [b"a", b"there", "größer".encode(), b"the", b"there"]
+    data, offsets = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
+    used = np.zeros((2, pieces.size))
+    assert np.allclose(lattice_model.word_scores(data, offsets, pieces, used), [np.log(total(word)) for word in words])
+    assert np.isclose(used[0].sum(), len(words))  # every segmentation has one piece at the start
 
 
 def test_lattice_scores(docs, rows):
