@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import sys
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -262,7 +263,11 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
 
     doubles = ", ".join(f"{m} double" for m in ["base", *models])
     scored = saved(counts.mapInArrow(score_words, f"word string, trained long, {doubles}"), "scored-words")
-    common = scored.where(seen).orderBy(F.desc("trained"), "word").limit(COMMON_WORDS).toPandas()
+    # Words from some count upwards: sorting for an exact number would send that many from each task to the driver.
+    level = F.floor(8 * F.log2("trained"))
+    levels = scored.where(seen).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # a few hundred rows at most
+    fitting = [row["level"] for row, words in zip(levels, accumulate(row["count"] for row in levels), strict=True) if words <= COMMON_WORDS]
+    common = scored.where(seen & (level >= fitting[-1]) if fitting else F.lit(False)).toPandas()
     text = pa.array(common["word"], pa.string())
     runs = [span_hashes(data, offsets[:-1], offsets[1:]) for _, data, offsets in text_runs(text, RUN_BYTES)]
     name = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
