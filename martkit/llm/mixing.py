@@ -6,6 +6,10 @@ matches its target. A cell's weight over its tokens is its sampling rate;
 rates are scaled so that the largest is 1, and each document is then kept
 with the probability of its cell. The choice depends only on the document's
 id and a seed, so reruns and retried tasks agree.
+
+A few documents must not decide how much of the corpus stays. Rare values of a
+margin therefore share one target, and cells that hold next to no tokens are
+kept whole instead of setting the scale.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from martkit.llm.saved import saved
 
 MARGINS = ("source", "lang", "topic")
 FLATTENING = 0.9  # target share of a value ~ (its share of tokens) ** FLATTENING
+RARE = 0.01  # values with a smaller share of tokens are one value to the targets
+NEGLIGIBLE = 1e-4  # share of tokens whose rates may lie above the scale
 TOLERANCE = 1e-4  # largest difference allowed between a marginal share and its target
 PASSES_PER_CHECK = 2
 MOST_CHECKS = 30
@@ -44,12 +50,24 @@ def token_count(text: Column) -> Column:
 
 
 def flattened_targets(cells: DataFrame, margin: str, flattening: float = FLATTENING) -> DataFrame:
-    """Target share of each value of ``margin``: shares of tokens moved towards equal ones."""
-    by_value = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(flattening)).alias("raw"))
+    """Target share of each value of ``margin``: shares of tokens moved towards equal ones.
+
+    A value below :data:`RARE` gains no more than one of that share.
+    """
+    least = RARE * (cells.agg(F.sum("tokens")).first()[0] or 1)
+    tokens = F.sum("tokens")
+    by_value = cells.groupBy(margin).agg((tokens * F.pow(F.greatest(tokens, F.lit(least)), F.lit(flattening - 1))).alias("raw"))
     total = by_value.agg(F.sum("raw")).first()[0] or 1.0
     return by_value.select(margin, (F.col("raw") / total).alias("target"))
 
 
+def pool_rare(cells: DataFrame) -> DataFrame:
+    """Add ``source_group`` and so on to ``cells``: the value, or one group for all rare values of the margin."""
+    least = RARE * (cells.agg(F.sum("tokens")).first()[0] or 1)
+    rare = {m: F.sum("tokens").over(Window.partitionBy(m)) < least for m in MARGINS}
+    return cells.select("*", *[F.struct(rare[m].alias("rare"), F.when(~rare[m], F.col(m)).alias("value")).alias(f"{m}_group") for m in MARGINS])
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Fit the cells' weights to the target shares of every margin.
 
@@ -94,16 +112,17 @@ def sampling_plan(docs: DataFrame, seed: int = 0, flattening: float = FLATTENING
     topic, tokens = text_topic(F.col("text")).alias("topic"), token_count(F.col("text")).alias("n_tokens")
     counted = saved(docs.select("doc_id", "source", "lang", topic, tokens), "counted")
     cells = saved(counted.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
-    weights = rake(cells, {m: flattened_targets(cells, m, flattening) for m in MARGINS})
+    pooled = saved(pool_rare(cells), "pooled-cells")
+    weights = rake(pooled, {g: flattened_targets(pooled, g, flattening) for g in (f"{m}_group" for m in MARGINS)})
     total = cells.agg(F.sum("tokens")).first()[0] or 1
-    rates = weights.select(*MARGINS, (F.col("weight") * total / F.col("tokens")).alias("rate"))
-    most = rates.agg(F.max("rate")).first()[0] or 1.0
+    rates = weights.select(*MARGINS, "tokens", (F.col("weight") * total / F.col("tokens")).alias("rate"))
+    most = rates.agg(F.percentile(F.round("rate", 6), F.lit(1 - NEGLIGIBLE), F.col("tokens"))).first()[0] or 1.0
 
     keys = [counted[m].eqNullSafe(rates[m]) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 31)) / float(1 << 31)
     return (
         counted.join(rates, keys[0] & keys[1] & keys[2])
-        .select(*[counted[c] for c in counted.columns], "rate", (F.col("rate") / most).alias("probability"))
+        .select(*[counted[c] for c in counted.columns], "rate", F.least(F.lit(1.0), F.col("rate") / most).alias("probability"))
         .withColumn("sampled", draw < F.col("probability"))
     )
 

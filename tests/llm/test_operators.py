@@ -198,6 +198,15 @@ def test_mixing_meets_targets(docs):
     assert mixing.sampling_plan(docs).count() == docs.count()
 
 
+def test_mixing_keeps_the_corpus_when_a_tiny_source_joins(spark):
+    """Made-up texts."""
+    common = [(i, "word " * 500, "en", f"s{i % 2}") for i in range(400)]
+    tiny = [(1000 + i, "new", f"l{i}", f"t{i}") for i in range(3)]
+    schema = "doc_id long, text string, lang string, source string"
+    kept = [mixing.sample_documents(spark.createDataFrame(rows, schema)).where("doc_id < 1000").count() for rows in (common, common + tiny)]
+    assert kept[0] >= 399 and kept[1] >= 0.99 * kept[0]
+
+
 def test_main_text():
     """Made-up pages."""
     weights: dict[str, float] = {}
