@@ -14,6 +14,7 @@ the pieces in parallel:
 from __future__ import annotations
 
 import base64
+import json
 import os
 import sys
 import zlib
@@ -34,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ADDED = "byte_bpe_50k.json"  # lists the tokens that are whole ids wherever their text occurs
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CACHED_WORDS = 300_000  # per task
 NUMBERING_BUCKETS = 256  # pieces of one length are numbered in so many tasks
@@ -43,19 +45,22 @@ class _Whole(Exception):
     """The text has neighbouring white space, so it can't be encoded word by word."""
 
 
-def encoder(path: str) -> Callable[[str], bytes]:
+def encoder(tokenizer_dir: str) -> Callable[[str], bytes]:
     """Encoder of whole texts to ids, as little-endian unsigned 32-bit numbers.
 
     No token reaches over a single space between two other characters except
     as its first character. Texts are therefore encoded word by word, and the
     ids of words are kept for later texts.
     """
-    with open(path, "rb") as file:
+    with open(os.path.join(tokenizer_dir, ADDED), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as file:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
     def encode(text: str) -> bytes:
-        return np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        ids = encoding.encode(text, allowed_special="all") if any(content in text for content in added) else encoding.encode_ordinary(text)
+        return np.array(ids, dtype="<u4").tobytes()
 
     class Spaced(dict):
         def __missing__(self, word: str) -> bytes:
@@ -93,12 +98,11 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, most: int = SEQUENCE_TOKEN
     ``with_ids`` adds the piece's token ids. The folder with the vocabulary
     must exist on every executor.
     """
-    path = os.path.join(tokenizer_dir, VOCABULARY)
     kind = docs.schema["doc_id"].dataType.simpleString()
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(path)
+        encode = encoder(tokenizer_dir)
         for batch in batches:
             row: list[int] = []
             found: list[tuple] = []

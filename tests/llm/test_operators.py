@@ -126,6 +126,16 @@ def test_packing(docs, rows):
         assert at <= 1024
 
 
+def test_added_tokens_are_whole_ids():
+    """Made-up texts."""
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    exact, encode = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")), packing.encoder(folder)
+    for text in ("one <|endoftext|>", "<|endoftext|> two", "a<|endoftext|>b  c", "x <|endoftext|><|endoftext|> y\n", "no <|endoftext"):
+        assert np.frombuffer(encode(text), "<u4").tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_uses_few_sequences():
     counts = {n: 1 + (n * 7919) % 50 for n in range(1, 1025)}
     plan = packing.plan_sequences(counts)
