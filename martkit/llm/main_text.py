@@ -22,9 +22,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.llm.saved import saved
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEARNED_KEYS = 5000  # most elements whose counts are kept, those with most words first
+COMMON_KEYS = 5000  # most elements whose scores go to every task, those on most pages; all others are joined
 SLIGHT = 0.01  # what any tag costs at least
 STRONGEST = 6.0
 MOST_ASIDE = 1.5  # most that one text outside articles costs; it is never returned, so an article may go on after it
@@ -124,21 +126,28 @@ def count_page(page: str) -> Counter:
     return counts
 
 
-def learn_weights(pages: DataFrame) -> dict[str, float]:
-    """Score of each tag and element from all labelled pages of ``pages`` (html): log-odds of being inside."""
+def learn_counts(pages: DataFrame) -> DataFrame:
+    """Uses of each tag and words of each element in the labelled pages of ``pages`` (html): key, inside, outside, pages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
+        seen: Counter = Counter()
         for batch in batches:
             for page in batch.column("html"):
-                total.update(count_page(page.as_py() or ""))
-        rows = [(key, n * inside, n * (not inside)) for (key, inside), n in total.items()]
-        yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.int64(), pa.int64()))], ["key", "inside", "outside"])
+                found = count_page(page.as_py() or "")
+                total.update(found)
+                seen.update({key for key, _ in found})
+        rows = [(key, total[key, True], total[key, False], n) for key, n in seen.items()]
+        types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.record_batch([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)], ["key", "inside", "outside", "pages"])
+
+    counts = pages.select("html").mapInArrow(count, "key string, inside long, outside long, pages long").groupBy("key")
+    return saved(counts.agg(*[F.sum(c).alias(c) for c in ("inside", "outside", "pages")]), "element-counts")
+
 
-    counts = pages.select("html").mapInArrow(count, "key string, inside long, outside long").groupBy("key")
-    sums = counts.agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    top = sums.orderBy(F.desc(F.col("inside") + F.col("outside")), "key").limit(LEARNED_KEYS).collect()
-    return {r["key"]: math.log((r["inside"] + 0.5 + prior_inside(r["key"])) / (r["outside"] + 0.5 + prior_outside(r["key"]))) for r in top}
+def learned_weight(key: str, inside: int, outside: int) -> float:
+    """Log-odds of being inside an article."""
+    return math.log((inside + 0.5 + prior_inside(key)) / (outside + 0.5 + prior_outside(key)))
 
 
 def prior_outside(key: str) -> float:
@@ -154,9 +163,7 @@ def prior_inside(key: str) -> float:
 
 def element_weight(weights: dict[str, float], key: str) -> float:
     """Learned score of an element's words, or the one that its meaning suggests."""
-    if key in weights:
-        return weights[key]
-    return math.log((0.5 + prior_inside(key)) / (0.5 + prior_outside(key)))
+    return weights[key] if key in weights else learned_weight(key, 0, 0)
 
 
 def extract(page: str, weights: dict[str, float]) -> str:
@@ -189,20 +196,49 @@ def extract(page: str, weights: dict[str, float]) -> str:
     return "\n".join(filter(None, blocks))
 
 
-def extract_pages(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
+def page_counts(pages: DataFrame, counts: DataFrame, common: dict[str, float]) -> DataFrame:
+    """Counts of the elements of each page that are not in ``common``: name (SHA-256 of the page), learned."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, keys = [], []
+            for name, page in zip(batch.column("name").to_pylist(), batch.column("html"), strict=True):
+                items = read_items(page.as_py() or "")
+                rare = {key for item in items for key in ([f"<{item.tag}>"] if item.tag else item.around)} - common.keys()
+                names += [name] * len(rare)
+                keys += rare
+            yield pa.record_batch([pa.array(names, pa.string()), pa.array(keys, pa.string())], ["name", "key"])
+
+    found = pages.select("name", "html").mapInArrow(find, "name string, key string").distinct()
+    return found.join(counts, "key").groupBy("name").agg(F.collect_list(F.struct("key", "inside", "outside")).alias("learned"))
+
+
+def extract_pages(pages: DataFrame, counts: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every row of ``pages`` (page_id, url, html).
 
-    Null and empty pages, and pages without words, give an empty text.
-    Repeated rows give equal rows; other columns are ignored.
+    ``counts`` comes from :func:`learn_counts`. Null and empty pages, and
+    pages without words, give an empty text. Repeated rows give equal rows;
+    other columns are ignored.
     """
+    top = counts.orderBy(F.desc("pages"), "key").limit(COMMON_KEYS + 1).collect()
+    common = {r["key"]: learned_weight(r["key"], r["inside"], r["outside"]) for r in top[:COMMON_KEYS]}
+    kind = pages.schema["page_id"].dataType.simpleString()
+    pages = pages.select("page_id", "url", "html")
+    if len(top) > COMMON_KEYS:
+        pages = pages.withColumn("name", F.sha2("html", 256))
+        pages = pages.join(page_counts(pages, counts, common), "name", "left").drop("name")
+    else:
+        pages = pages.withColumn("learned", F.lit(None).cast("array<struct<key:string,inside:bigint,outside:bigint>>"))
 
     def extract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [extract(page.as_py() or "", weights) for page in batch.column("html")]
+            texts = []
+            for page, learned in zip(batch.column("html"), batch.column("learned"), strict=True):
+                own = {r["key"]: learned_weight(**r) for r in learned.as_py() or []}
+                texts.append(extract(page.as_py() or "", common | own if own else common))
             yield pa.record_batch(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"],
             )
 
-    kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.select("page_id", "url", "html").mapInArrow(extract_batches, f"page_id {kind}, url string, text string, n_chars long")
+    return pages.mapInArrow(extract_batches, f"page_id {kind}, url string, text string, n_chars long")

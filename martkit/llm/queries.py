@@ -58,7 +58,7 @@ def packing_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, data_dir, "pages")
-    return main_text.extract_pages(pages, main_text.learn_weights(pages))
+    return main_text.extract_pages(pages, main_text.learn_counts(pages))
 
 
 def fingerprint_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,6 +228,19 @@ def test_main_text():
     assert main_text.extract("", weights) == main_text.extract("<p></p>", weights) == ""
 
 
+def test_main_text_uses_what_was_learned_of_every_element(spark):
+    """Made-up pages: one with more kinds of element than go to every task, and a small site with a marked sidebar."""
+    kinds = ["".join(chr(97 + k // 26**d % 26) for d in range(4)) for k in range(main_text.COMMON_KEYS + 500)]
+    large = "<main>" + "".join(f'<div class="k{kind}">many words in this one</div>' for kind in kinds) + "</main>"
+    sidebar = '<div class="zzside">left out</div>'
+    small = f"<body><main><p>first text</p></main>{sidebar * 3}</body>"
+    asked = f"<body><p>An article of several words</p>{sidebar}<p>goes on here with more words</p></body>"
+    pages = spark.createDataFrame([(1, "a", large), (2, "a", large + " "), (3, "b", small), (4, "b", asked), (5, "b", None)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_pages(pages, main_text.learn_counts(pages)).collect()}
+    assert found[4] == "An article of several words\ngoes on here with more words"
+    assert len(found) == 5 and found[5] == ""
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (
