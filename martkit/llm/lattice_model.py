@@ -9,7 +9,7 @@ expectation maximisation over the same lattice.
 
 Words seen in training also count as whole pieces: absolute discounting gives
 them their observed share, less a constant, and the lattice spreads what is
-left over all words. The same is done once more within each common language,
+left over all words. The same is done once more within each language,
 on top of the common model. Which language a text is in is not told when it is
 scored: its probability is the mean over all of them.
 """
@@ -40,7 +40,7 @@ LONGEST_PIECE = 12  # bytes; longer pieces of the vocabulary are left out
 FITTING_ROUNDS = 2
 SMOOTHING = 0.01  # added to every piece's expected count
 COMMON_WORDS = 100_000  # most words whose scores go to every task; all others are joined
-LANGUAGES = 8  # most languages with word counts of their own, those with most training texts
+SCORES_AT_ONCE = 1 << 21  # of texts under languages
 RUN_BYTES = 1 << 21
 PLACES = np.array([pow(HASH_BASE, k, 1 << 64) for k in range(LONGEST_PIECE)], dtype=np.uint64)
 
@@ -174,11 +174,24 @@ def word_texts(words: Words, which: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(which), pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(words.data[at])))
 
 
-def count_words(docs: DataFrame, languages: int) -> DataFrame:
+def language_lists(language: np.ndarray, value: np.ndarray, offsets: np.ndarray, name: str) -> pa.Array:
+    """Lists of (language, value), cut at ``offsets``."""
+    pairs = pa.StructArray.from_arrays([pa.array(language.astype(np.int32)), pa.array(value)], ["language", name])
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pairs)
+
+
+def list_items(lists: pa.Array, name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(list, language, value) of every pair in a column of lists; null lists are empty."""
+    size = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    pairs = lists.flatten()
+    return np.repeat(np.arange(len(lists)), size), pairs.field("language").to_numpy(zero_copy_only=False), pairs.field(name).to_numpy(zero_copy_only=False)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
     """For every word of ``docs`` (text, training, language): its uses in training texts.
 
-    ``language`` is a number from 1 to ``languages``, or 0 for all others.
-    Returns word, trained, and trained_1, trained_2 ... for the languages.
+    ``language`` is a number from 1, or 0 if unknown. Returns word, trained,
+    and own, a list of (language, trained) for the languages that use it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,9 +205,10 @@ def count_words(docs: DataFrame, languages: int) -> DataFrame:
                 trained = np.bincount(back, training[first + words.doc], len(which)).astype(np.int64)
                 yield pa.record_batch([word_texts(words, which), pa.array(spoken[which]), pa.array(trained)], ["word", "language", "trained"])
 
-    found = docs.select("text", "training", "language").mapInArrow(count, "word string, language int, trained long").groupBy("word")
-    own = [F.sum(F.when(F.col("language") == k, F.col("trained")).otherwise(0)).alias(f"trained_{k}") for k in range(1, languages + 1)]
-    return found.agg(F.sum("trained").alias("trained"), *own)
+    found = docs.select("text", "training", "language").mapInArrow(count, "word string, language int, trained long")
+    found = found.groupBy("word", "language").agg(F.sum("trained").alias("trained")).groupBy("word")
+    used = F.when((F.col("language") > 0) & (F.col("trained") > 0), F.struct("language", "trained"))
+    return found.agg(F.sum("trained").alias("trained"), F.collect_list(used).alias("own"))
 
 
 def fit_pieces(counts: DataFrame, pieces: Pieces) -> Pieces:
@@ -229,17 +243,13 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
     Repeated rows get equal scores. An empty table gives an empty result.
     Without training texts the scores of the vocabulary are used as they are.
     """
-    top = docs.where(training & language.isNotNull()).groupBy(language.alias("l")).count().orderBy(F.desc("count"), "l").limit(LANGUAGES)
-    known = [row["l"] for row in top.collect()]
-    number = F.lit(0)
-    for k, value in enumerate(known, 1):
-        number = F.when(training & (language == value), k).otherwise(number)
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"), number.alias("language"))
-    counts = saved(count_words(docs, len(known)), "words")
-    own = [f"trained_{k}" for k in range(1, len(known) + 1)]
-    sizes = [counts.agg(F.sum(c), F.count(F.when(F.col(c) > 0, 1))).first() for c in own]  # tokens and distinct words of each language
-    sizes = [(row[0] or 0, row[1]) for row in sizes]
-    models = [f"score_{k}" for k in range(len(known) + 1)]
+    known = [row["l"] for row in docs.where(training & language.isNotNull()).select(language.alias("l")).distinct().orderBy("l").collect()]
+    number = F.when(training, F.coalesce(F.array_position(F.lit(known), language), F.lit(0))).otherwise(0) if known else F.lit(0)
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"), number.cast("int").alias("language"))
+    counts = saved(count_words(docs), "words")
+    size, distinct = np.zeros((2, len(known) + 1))  # tokens and distinct words of each language
+    for row in counts.select(F.inline("own")).groupBy("language").agg(F.sum("trained"), F.count("*")).collect():
+        size[row[0]], distinct[row[0]] = row[1:]
     ends = docs.where("training").count()
     seen = F.col("trained") > 0
     facts = counts.agg(F.sum("trained"), F.count(F.when(seen, 1)), F.count(F.when(F.col("trained") == 1, 1)), F.count(F.when(F.col("trained") == 2, 1))).first()
@@ -248,66 +258,89 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
     spread = np.log((discount * facts[1] + 0.5) / (tokens + 0.5))  # probability left for the lattice
     pieces = fit_pieces(counts, load_pieces(os.path.join(tokenizer_dir, VOCABULARY)))
     total = tokens + 0.1 * (types + 1)
+    rest = np.log((discount * distinct + 0.5) / (size + 0.5))  # probability that each language leaves for the common model
+    rest[0] = 0.0  # the common model itself
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trained = batch.column("trained").to_numpy()
             lattice = np.concatenate([word_scores(data, offsets, pieces) for _, data, offsets in text_runs(batch.column("word"))] or [np.zeros(0)])
             with np.errstate(divide="ignore"):
-                scores = [np.logaddexp(np.log(np.maximum(trained - discount, 0) / (tokens + 0.5)), spread + lattice)]
-                for name, (size, distinct) in zip(own, sizes, strict=True):
-                    whole = np.log(np.maximum(batch.column(name).to_numpy() - discount, 0) / (size + 0.5))
-                    scores.append(np.logaddexp(whole, np.log((discount * distinct + 0.5) / (size + 0.5)) + scores[0]))
-            columns = [batch.column("word"), batch.column("trained"), pa.array(np.log10((trained + 0.1) / total)), *[pa.array(x / np.log(10)) for x in scores]]
-            yield pa.record_batch(columns, ["word", "trained", "base", *models])
-
-    doubles = ", ".join(f"{m} double" for m in ["base", *models])
-    scored = saved(counts.mapInArrow(score_words, f"word string, trained long, {doubles}"), "scored-words")
+                score = np.logaddexp(np.log(np.maximum(trained - discount, 0) / (tokens + 0.5)), spread + lattice)
+                word, spoken, uses = list_items(batch.column("own"), "trained")
+                whole = np.log(np.maximum(uses - discount, 0) / (size[spoken] + 0.5))
+            gain = np.logaddexp(whole - rest[spoken] - score[word], 0.0) / np.log(10)  # over a word that the language doesn't use
+            own = language_lists(spoken, gain, np.searchsorted(word, np.arange(len(trained) + 1)), "gain")
+            columns = [batch.column("word"), batch.column("trained"), pa.array(np.log10((trained + 0.1) / total)), pa.array(score / np.log(10)), own]
+            yield pa.record_batch(columns, ["word", "trained", "base", "score", "own"])
+
+    scores = "base double, score double, own array<struct<language:int,gain:double>>"
+    scored = saved(counts.mapInArrow(score_words, f"word string, trained long, {scores}"), "scored-words")
     # Words from some count upwards: sorting for an exact number would send that many from each task to the driver.
     level = F.floor(8 * F.log2("trained"))
     levels = scored.where(seen).groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # a few hundred rows at most
     fitting = [row["level"] for row, words in zip(levels, accumulate(row["count"] for row in levels), strict=True) if words <= COMMON_WORDS]
-    common = scored.where(seen & (level >= fitting[-1]) if fitting else F.lit(False)).toPandas()
-    text = pa.array(common["word"], pa.string())
+    common = scored.where(seen & (level >= fitting[-1]) if fitting else F.lit(False)).toArrow()
+    text = common["word"].combine_chunks()
     runs = [span_hashes(data, offsets[:-1], offsets[1:]) for _, data, offsets in text_runs(text, RUN_BYTES)]
     name = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
     order = np.argsort(name)
-    name, table = np.append(name[order], np.uint64(0)), np.vstack([common[["base", *models]].to_numpy(float)[order], np.zeros((1, len(models) + 1))])
+    name, table = np.append(name[order], np.uint64(0)), np.column_stack([common["base"].to_numpy(), common["score"].to_numpy()])[order]
+    word, spoken, gain = list_items(common["own"].combine_chunks().take(pa.array(order)), "gain")
+    edges = np.searchsorted(word, np.arange(len(order) + 1))
     end_base, end_score = float(np.log10((ends + 0.1) / total)), float(np.log10((ends + 0.5) / (tokens + 0.5) if ends else 0.5))
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text with the sums of its common words, and one for each other word in it."""
-        names = ["row", "doc_id", "word", "tokens", "known", "base", *models]
+        names = ["row", "doc_id", "word", "tokens", "known", "base", "score", "own"]
         for batch in batches:
             for first, data, offsets in text_runs(batch.column("text")):
                 size = len(offsets) - 1
                 words = find_words(data, offsets)
                 found = np.searchsorted(name[:-1], words.hash)
                 has = (name[found] == words.hash) & (found < len(name) - 1)
-                doc = words.doc[has]
-                sums = [np.bincount(doc, table[found[has], k], size) for k in range(table.shape[1])]
+                doc, found = words.doc[has], found[has]
+                sums = [np.bincount(doc, table[found, k], size) for k in range(2)]
+                uses = edges[found + 1] - edges[found]
+                at = np.arange(uses.sum()) + np.repeat(edges[found] - np.cumsum(uses) + uses, uses)
+                pair, back = np.unique(np.repeat(doc, uses) * len(rest) + spoken[at], return_inverse=True)
+                gains = language_lists(pair % len(rest), np.bincount(back, gain[at], len(pair)), np.searchsorted(pair, np.arange(size + 1) * len(rest)), "gain")
                 own = batch.select(["row", "doc_id"]).slice(first, size)
                 counts = [np.bincount(words.doc, minlength=size), np.bincount(doc, minlength=size)]
-                yield pa.record_batch([*own.columns, pa.nulls(size, pa.string()), *map(pa.array, [*counts, *sums])], names)
+                yield pa.record_batch([*own.columns, pa.nulls(size, pa.string()), *map(pa.array, [*counts, *sums]), gains], names)
                 rare = np.flatnonzero(~has)
-                nothing = [pa.nulls(len(rare), t) for t in [pa.int64()] * 2 + [pa.float64()] * table.shape[1]]
+                nothing = [pa.nulls(len(rare), t) for t in [pa.int64()] * 2 + [pa.float64()] * 2 + [gains.type]]
                 yield pa.record_batch([*own.take(pa.array(words.doc[rare])).columns, word_texts(words, rare), *nothing], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    parts = numbered.mapInArrow(score_common, f"row long, doc_id {kind}, word string, tokens long, known long, {doubles}")
+    parts = numbered.mapInArrow(score_common, f"row long, doc_id {kind}, word string, tokens long, known long, {scores}")
     parts = saved(parts, "text-parts")
     rare = parts.where("word is not null").select("row", "word").join(scored, "word").groupBy("row")
-    rare = rare.agg(F.count(F.when(seen, 1)).alias("rare_known"), *[F.sum(m).alias(f"rare_{m}") for m in ["base", *models]])
-    whole = parts.where("word is null").join(rare, "row", "left").fillna(0, [c for c in rare.columns if c != "row"])
-    logs = [F.col(m) + F.col(f"rare_{m}") for m in models]
-    best = F.greatest(*logs, F.lit(float("-inf")))
-    score = best + F.log10(sum((F.pow(F.lit(10.0), x - best) for x in logs), F.lit(0.0)) / len(models))
+    sums = [F.sum(c).alias(f"rare_{c}") for c in ("base", "score")]
+    rare = rare.agg(F.count(F.when(seen, 1)).alias("rare_known"), *sums, F.flatten(F.collect_list("own")).alias("rare_own"))
+    whole = parts.where("word is null").join(rare, "row", "left").fillna(0, ["rare_known", "rare_base", "rare_score"])
+
+    def mean_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put the mean probability over all languages and the common model in place of the common score."""
+        step = max(1, SCORES_AT_ONCE // len(rest))
+        for batch in batches:
+            for part in (batch.slice(k, step) for k in range(0, batch.num_rows, step)):
+                logs = part.column("score").to_numpy()[:, None] + part.column("tokens").to_numpy()[:, None] * rest / np.log(10)
+                for column in ("own", "rare_own"):
+                    text, spoken, gain = list_items(part.column(column), "gain")
+                    logs += np.bincount(text * len(rest) + spoken, gain, logs.size).reshape(logs.shape)
+                best = logs.max(axis=1)
+                score = best + np.log10(np.mean(10 ** (logs - best[:, None]), axis=1))
+                yield pa.record_batch([*part.select(["doc_id", "tokens", "known", "base"]).columns, pa.array(score)], ["doc_id", "tokens", "known", "base", "score"])
+
+    both = [(F.col(c) + F.col(f"rare_{c}")).alias(c) for c in ("known", "base", "score")]
+    whole = whole.select("doc_id", "tokens", *both, "own", "rare_own").mapInArrow(mean_scores, f"doc_id {kind}, tokens long, known long, base double, score double")
     return whole.select(
         "doc_id",
         (F.col("tokens") + 1).alias("n_tokens"),
-        (F.col("known") + F.col("rare_known") + int(ends > 0)).alias("n_known"),
+        (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("rare_base") + end_base).alias("base_score"),
-        (score + end_score).alias("score"),
+        (F.col("base") + end_base).alias("base_score"),
+        (F.col("score") + end_score).alias("score"),
     )

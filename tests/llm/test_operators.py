@@ -182,6 +182,19 @@ def test_lattice_scores(docs, rows):
         assert np.isclose(found[i]["base_score"], base) and found[i]["score"] < 0
 
 
+def test_lattice_scores_know_every_language(spark):
+    """Twelve made-up languages with words of their own; each has one text that isn't learned from."""
+    from pyspark.sql import functions as F
+
+    rows = []
+    for k in range(12):
+        words = [f"{'abcdefghijkl'[k]}{a}{b}" for a in "aeiou" for b in "nrst"]
+        rows += [(100 * k + i, " ".join(words), f"l{k}") for i in range(10)]
+    scores = lattice_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") % 100 > 0, F.col("lang"), os.environ["TOKENIZER_DIR"])
+    found = [r["score"] for r in scores.where("doc_id % 100 = 0").collect()]
+    assert len(found) == 12 and max(found) - min(found) < 2
+
+
 def test_quality_and_toxicity_on_held_out_documents(spark):
     """Made-up texts: shouting stands for poor quality, one invented insult for toxic text."""
     rng = random.Random(7)
