@@ -36,13 +36,11 @@ from martkit.llm.words import HASH_BASE, Words, find_words, mix, span_hashes, te
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOCABULARY = "piece_bpe_32k.model"
-LONGEST_PIECE = 12  # bytes; longer pieces of the vocabulary are left out
 FITTING_ROUNDS = 2
 SMOOTHING = 0.01  # added to every piece's expected count
 COMMON_WORDS = 100_000  # most words whose scores go to every task; all others are joined
 SCORES_AT_ONCE = 1 << 21  # of texts under languages
 RUN_BYTES = 1 << 21
-PLACES = np.array([pow(HASH_BASE, k, 1 << 64) for k in range(LONGEST_PIECE)], dtype=np.uint64)
 
 
 class Pieces(NamedTuple):
@@ -69,7 +67,7 @@ def load_pieces(path: str) -> Pieces:
         if model.is_control(rank) or model.is_unknown(rank) or model.is_byte(rank):
             continue
         text = piece.removeprefix(mark).encode()
-        if 0 < len(text) <= LONGEST_PIECE and mark.encode() not in text:
+        if text and mark.encode() not in text:
             texts.setdefault(text, [1e-6, 1e-6])[0 if piece[0] == mark else 1] += 1 / (rank + 100)
     number = {text: k for k, text in enumerate(texts)}
     stems = sorted({text[:k] for text in texts for k in range(1, len(text) + 1)})
@@ -114,10 +112,12 @@ def find_pieces(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> Lattic
     source, value = np.arange(len(depth)), np.zeros(len(depth), dtype=np.uint64)
     end = source
     arcs = []
-    for k in range(LONGEST_PIECE):
+    for k in range(longest + 1):  # the first step is needed even without words
         more = np.flatnonzero(room[source] > k)
+        if k and not len(more):
+            break
         source, end = source[more], end[more]
-        value = value[more] + byte[end] * PLACES[k]
+        value = value[more] + byte[end] * np.uint64(pow(HASH_BASE, k, 1 << 64))
         end = first[depth[end] + 1] + word[end]
         stem = index.get_indexer(mix(value))  # the same as span_hashes gives
         begun = np.flatnonzero(stem >= 0)

@@ -153,13 +153,15 @@ def test_lattice_sums_all_segmentations():
         if not word:
             return np.exp(pieces.stop)
         value = 0.0
-        for size in range(1, min(len(word), lattice_model.LONGEST_PIECE) + 1):
+        for size in range(1, len(word) + 1):
             data = np.frombuffer(word[:size], np.uint8)
             at = known.get(int(lattice_model.span_hashes(data, np.array([0]), np.array([size]))[0]))
             if at is not None and at >= 0:
                 value += np.exp((pieces.first if first else pieces.inner)[at]) * total(word[size:], False)
         return value
 
+    long = np.frombuffer(b"international", np.uint8)
+    assert known[int(lattice_model.span_hashes(long, np.array([0]), np.array([len(long)]))[0])] >= 0
     words = [b"a", b"there", "größer".encode(), b"the", b"there"]
     data, offsets = np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)])
     used = np.zeros((2, pieces.size))
