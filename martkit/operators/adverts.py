@@ -3,8 +3,8 @@
 A term is mentioned when an advert body contains one of its aliases,
 ignoring case, with no letter, digit or underscore right before or after
 it. The first word of an alias is then a whole word of the body, so adverts
-and aliases are joined on words, and only aliases of more than one word are
-looked up in the body. The term list may have any length.
+and aliases are joined on words alone. Aliases of more than one word are then
+looked up in the bodies that hold their first word. The term list may have any length.
 """
 
 from __future__ import annotations
@@ -21,18 +21,40 @@ def level_group(level: Column) -> Column:
     return F.coalesce(F.lower(F.trim(level)), F.lit("unknown"))
 
 
-def mention_ranking(adverts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Adverts (by advert_id) per (level, term) mentioning the term, ranked within each level."""
+def mentions(adverts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each (advert_id, level, term) once for every term that an advert mentions."""
     alias = F.lower(F.col("alias"))
     quoted = F.concat(F.lit(rf"(?<!{WORD_CHAR})\Q"), alias, F.lit(rf"\E(?!{WORD_CHAR})"))
     aliases = terms.select("term", F.explode("aliases").alias("alias")).where("alias <> ''").select(
         "term", F.regexp_extract(alias, f"{WORD_CHAR}+", 0).alias("word"), alias.alias("alias"), quoted.alias("pattern")
     )
-    body = F.lower(F.col("body"))
+    adverts = adverts.select("advert_id", level_group(F.col("level")).alias("level"), F.lower("body").alias("body"))
     # An alias without a letter or digit has the empty word.
-    words = F.array_distinct(F.concat(F.split(body, NOT_WORD), F.array(F.lit(""))))
-    found = adverts.select("advert_id", level_group(F.col("level")).alias("level"), body.alias("body"), F.explode(words).alias("word"))
-    mentions = found.join(aliases, "word").where((F.col("alias") == F.col("word")) | F.expr("body rlike pattern"))
-    counts = mentions.select("level", "term", "advert_id").distinct().groupBy("level", "term").agg(F.count(F.lit(1)).alias("adverts"))
+    words = F.array_distinct(F.concat(F.split("body", NOT_WORD), F.array(F.lit(""))))
+    found = adverts.select("advert_id", "level", F.explode(words).alias("word")).join(aliases, "word")
+    whole = found.where("alias = word").select("advert_id", "level", "term")
+    begun = found.where("alias <> word").select("advert_id", "level", "term", "pattern")
+    longer = begun.join(adverts.select("advert_id", "body"), "advert_id").where(F.expr("body rlike pattern"))
+    return whole.union(longer.select("advert_id", "level", "term")).distinct()
+
+
+def mention_ranking(adverts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Adverts (by advert_id) per (level, term) mentioning the term, ranked within each level."""
+    counts = mentions(adverts, terms).groupBy("level", "term").agg(F.count(F.lit(1)).alias("adverts"))
     w = Window.partitionBy("level").orderBy(F.desc("adverts"))
     return counts.withColumn("mention_rank", F.rank().over(w).cast("int"))
+
+
+def mention_pairs(adverts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Adverts per level and pair of terms that mention both; ``term_a`` comes before ``term_b``.
+
+    The pairs of each advert are made from its sorted terms and added up before they are shuffled.
+    """
+    found = mentions(adverts, terms).groupBy("advert_id", "level").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+
+    def with_later(term: Column, position: Column) -> Column:
+        later = F.slice("terms", position + 2, F.size("terms"))
+        return F.transform(later, lambda other: F.struct(term.alias("term_a"), other.alias("term_b")))
+
+    pairs = F.flatten(F.transform("terms", with_later))
+    return found.select("level", F.inline(pairs)).groupBy("level", "term_a", "term_b").agg(F.count(F.lit(1)).alias("adverts"))

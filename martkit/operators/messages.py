@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 
 from collections.abc import Sequence
+from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
 import pandas as pd
@@ -61,6 +62,20 @@ def route_totals(routed: DataFrame) -> DataFrame:
     )
 
 
+def digest(messages: DataFrame) -> DataFrame:
+    """Messages that differ only in numbers and ids, as one pattern with its senders and arrivals.
+
+    Each longest run of ASCII letters and digits that holds a digit becomes '#'.
+    """
+    pattern = F.regexp_replace("body", r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+", "#")
+    return messages.groupBy(pattern.alias("pattern")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("sender").alias("senders"),
+        F.min("arrived_at").alias("first_arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+    )
+
+
 def _content(entries: Column) -> Column:
     """Bodies of an array of (arrived_at, msg_id, body) structs, in order, joined by newlines."""
     return F.array_join(F.transform(F.sort_array(entries), lambda e: e["body"]), "\n")
@@ -243,6 +258,24 @@ def bins_from_first(
     )
 
 
+def bundles_of_day(routed: DataFrame, manifest: DataFrame, route: str, day: date) -> DataFrame:
+    """Bundles of one route whose slots start on ``day`` (UTC), rebuilt from the messages, with their ``manifest`` columns.
+
+    Raises ValueError if the route's entries in the manifest and its messages differ in number.
+    """
+    own, listed = routed.where(F.col("route") == route), manifest.where(F.col("route") == route)
+    messages, entries = own.count(), listed.agg(F.sum("entries")).first()[0] or 0
+    if messages != entries:
+        raise ValueError(f"the manifest has {entries} entries of route {route}, but it has {messages} messages")
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    end = start + timedelta(days=1)
+    slots = (F.col("slot_start") >= F.lit(start)) & (F.col("slot_start") < F.lit(end))
+    # The last slot of the day may reach into the next one.
+    arrived = own.where((F.col("arrived_at") >= F.lit(start)) & (F.col("arrived_at") < F.lit(end + timedelta(seconds=MAX_AGE_SECONDS))))
+    bundles = slot_bundles(arrived).select("route", "slot_start", "bundle_no", F.concat("content", F.lit("\n")).alias("content"))
+    return listed.where(slots).join(bundles, ["route", "slot_start", "bundle_no"])
+
+
 def bundle_partition(slot_start: Column, bundle_no: Column) -> Column:
     """Folder name of one bundle object: slot time in UTC, in any session time zone, and bundle number."""
     seconds = F.make_dt_interval(secs=F.unix_seconds(slot_start).cast("decimal(18,6)"))

@@ -67,3 +67,18 @@ def location_attribute_conflicts(keyed_full: DataFrame, order: str = "id") -> Da
             F.col("_kept.country").alias("kept_country"), F.col("_kept.region").alias("kept_region"),
         )
     )
+
+
+def staging_reconciliation(staged: DataFrame, link: DataFrame, satellites: dict[str, DataFrame]) -> DataFrame:
+    """Per region: rows, sales and profit as staged, and as the link and its satellites give them; a missing side is 0."""
+
+    def totals(rows: DataFrame, side: str, count: str) -> DataFrame:
+        sums = [F.sum(c).cast("decimal(20,4)").alias(f"{side}_{c}") for c in ("sales", "profit")]
+        return rows.groupBy("region").agg(F.count(F.lit(1)).alias(count), *sums)
+
+    sales = link.select("hkey_location", "hkey_transaction")
+    sales = sales.join(satellites["location"].select("hkey_location", "region"), "hkey_location")
+    sales = sales.join(satellites["transaction"].select("hkey_transaction", "sales", "profit"), "hkey_transaction")
+    both = totals(staged, "staged", "staged_rows").join(totals(sales, "vault", "vault_transactions"), "region", "full")
+    columns = ["staged_rows", "staged_sales", "staged_profit", "vault_transactions", "vault_sales", "vault_profit"]
+    return both.select("region", *[F.coalesce(c, F.lit(0).cast(both.schema[c].dataType)).alias(c) for c in columns])

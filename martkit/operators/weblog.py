@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from martkit.functions import weblog as W
 
@@ -156,3 +157,36 @@ def approx_heavy_clients(events: DataFrame, share: float = 0.01, candidates: int
     return items.where(
         F.col("t.item").isNotNull() & (F.col("t.count") >= F.col("total") * (0.75 * share))
     ).select(F.col("t.item").alias("http_client_ip"), F.col("t.count").cast("long").alias("requests_estimate"))
+
+
+def sessions(events: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """Visits of each client address: runs of lines with no gap of more than ``max_gap_seconds``.
+
+    Lines without an address or an event time belong to no visit. Lines of
+    one address and second are added up first, so an address has at most
+    86,400 rows a day, however busy it is. Each day then finds its own
+    visits, and those that continue over midnight are joined through their
+    ends: an address has at most a day's length over the gap of them a day.
+    """
+    seconds = events.groupBy("http_client_ip", F.to_date("event_time").alias("_day"), "event_time").agg(
+        F.count(F.when(F.col("http_client_ip").isNotNull() & F.col("event_time").isNotNull(), 1)).alias("requests"),
+        F.count_if(F.col("http_status_code") >= 400).alias("errors"),
+    )
+    totals = [F.sum("requests").alias("requests"), F.sum("errors").alias("errors")]
+    in_day = Window.partitionBy("http_client_ip", "_day").orderBy("event_time")
+    visits = _cut_at_gaps(_counted(seconds, "requests"), "event_time", "event_time", in_day, max_gap_seconds)
+    visits = visits.groupBy("http_client_ip", "_day", "_run").agg(
+        F.min("event_time").alias("session_start"), F.max("event_time").alias("session_end"), *totals
+    )
+    all_days = Window.partitionBy("http_client_ip").orderBy("session_start")
+    joined = _cut_at_gaps(visits.drop("_run"), "session_start", "session_end", all_days, max_gap_seconds)
+    return joined.groupBy("http_client_ip", "_run").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"), *totals
+    ).drop("_run")
+
+
+def _cut_at_gaps(rows: DataFrame, start: str, end: str, ordered: WindowSpec, max_gap_seconds: int) -> DataFrame:
+    """Add ``_run``: how many gaps of more than ``max_gap_seconds`` lie before each row of its window."""
+    limit = F.lag(end).over(ordered) + F.make_dt_interval(secs=F.lit(max_gap_seconds))
+    rows = rows.withColumn("_opens", F.when(F.col(start) > limit, 1).otherwise(0))
+    return rows.withColumn("_run", F.sum("_opens").over(ordered))

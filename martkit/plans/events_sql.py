@@ -24,6 +24,10 @@ SELECT route, slot_start, CAST(bundle_no AS INTEGER) AS bundle_no, CAST(count(*)
   string_agg(body, chr(10) ORDER BY arrived_at, msg_id) AS content
 FROM n GROUP BY route, slot_start, bundle_no"""
 
+ERROR_DIGEST_SQL = """SELECT regexp_replace(body, '[A-Za-z]*[0-9][A-Za-z0-9]*', '#', 'g') AS pattern, count(*) AS messages,
+  count(DISTINCT sender) AS senders, min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at
+FROM inbound_messages WHERE contains(body, 'ERROR') GROUP BY pattern"""
+
 _DEC = "-?[0-9]+(\\.[0-9]+)?"
 FEED_CHECKS_CTE = f"""r AS (SELECT DISTINCT * FROM feed_responses),
 p AS (
@@ -88,9 +92,16 @@ SELECT CAST(fetched_at AS DATE) AS day, count(*) AS fetches,
   count(*) FILTER (WHERE verdict = 'accepted') * 100.0 / count(*) AS accepted_percent
 FROM checked GROUP BY ALL"""
 
-STAFF_TABLE_SQL = """SELECT src_file, line_no, string_split(line, ',')[1] AS ssn, string_split(line, ',')[2] AS name,
-  string_split(line, ',')[3] AS location
-FROM staff_lines"""
+OUTAGES_SQL = f"""WITH {FEED_CHECKS_CTE},
+n AS (
+  SELECT *, count(*) FILTER (WHERE verdict = 'accepted') OVER (ORDER BY fetched_at, fetch_id ROWS UNBOUNDED PRECEDING) AS up_to,
+    min(fetched_at) FILTER (WHERE verdict = 'accepted')
+      OVER (ORDER BY fetched_at, fetch_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_accepted
+  FROM checked
+)
+SELECT arg_min(fetch_id, (fetched_at, fetch_id)) AS first_fetch_id, min(fetched_at) AS started_at,
+  arg_min(verdict, (fetched_at, fetch_id)) AS first_verdict, count(*) AS failures, min(next_accepted) AS recovered_at
+FROM n WHERE verdict <> 'accepted' GROUP BY up_to"""
 
 DECISIONS_CTE = """req AS (
   SELECT request_id, user_name, requested_at, table_name, lower(privilege) AS priv,
@@ -124,12 +135,18 @@ SELECT user_name, CAST(timezone('UTC', requested_at) AS DATE) AS day, count(*) A
   count(*) FILTER (WHERE decision = 'deny') AS denied
 FROM decisions GROUP BY ALL"""
 
-MENTION_RANKING_SQL = """WITH aliases AS (SELECT term, unnest(aliases) AS alias FROM skill_terms),
+MENTIONS_CTE = """aliases AS (SELECT term, unnest(aliases) AS alias FROM skill_terms),
 hits AS (
   SELECT DISTINCT a.advert_id, coalesce(lower(trim(a.level, ' ')), 'unknown') AS level, t.term
   FROM job_adverts a JOIN aliases t
     ON regexp_matches(lower(a.body), '(^|[^\\p{L}\\p{Nd}_])' || regexp_escape(t.alias) || '($|[^\\p{L}\\p{Nd}_])')
-),
+)"""
+
+MENTION_RANKING_SQL = f"""WITH {MENTIONS_CTE},
 counts AS (SELECT level, term, count(*) AS adverts FROM hits GROUP BY ALL)
 SELECT level, term, adverts, CAST(rank() OVER (PARTITION BY level ORDER BY adverts DESC) AS INTEGER) AS mention_rank
 FROM counts"""
+
+MENTION_PAIRS_SQL = f"""WITH {MENTIONS_CTE}
+SELECT a.level, a.term AS term_a, b.term AS term_b, count(*) AS adverts
+FROM hits a JOIN hits b ON a.advert_id = b.advert_id AND a.term < b.term GROUP BY ALL"""

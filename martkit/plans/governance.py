@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators import governance as G
 from martkit.sources.tables import read_table
+from martkit.sources.text_tables import define_text_table
 
 DEFAULT_USER = "u_analyst1"
 DEFAULT_COLUMNS = ("name",)
@@ -32,8 +33,9 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_requests")
 
 
-def staff_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return staff_table(spark, data_dir)
+def define_staff_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The employee table over a folder of text files: src_file, line_no, ssn, name, location."""
+    return define_text_table(spark, STAFF_TABLE, folder, list(G.STAFF_COLUMNS))
 
 
 def governed_select_query(

@@ -7,6 +7,7 @@ Named queries take ``(spark, data_dir)`` and read ``inbound_messages``
 from __future__ import annotations
 
 import time
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators import messages as MS
 from martkit.session import work_dir
+from martkit.sources.named_files import write_files
 from martkit.sources.tables import stream_path, read_table
 from martkit.streaming import messages as MST
 
@@ -81,6 +83,11 @@ def bundle_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return MS.slot_bundles(routed(spark, data_dir))
 
 
+def error_digest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patterns of the messages on the error route."""
+    return MS.digest(routed(spark, data_dir).where(F.col("route") == "errortext"))
+
+
 def bins_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return MS.bins_from_first(routed(spark, data_dir))
 
@@ -92,6 +99,22 @@ def archive_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_archive(bundles, root, MS.route_names())
 
 
+def archive_replay_query(
+    spark: SparkSession, data_dir: str, route: str = "errortext", day: date = date(2024, 2, 10)
+) -> DataFrame:
+    """Archive all messages, then write one route's objects of one day again, under their own keys, and return them."""
+    root = work_dir(spark, "message-archive")
+    messages = routed(spark, data_dir)
+    manifest = write_archive(MS.slot_bundles(messages), root, MS.route_names())
+    replay = work_dir(spark, "message-replay")
+    MS.bundles_of_day(messages, manifest, route, day).write.parquet(f"{replay}/_bundles")
+    rebuilt = spark.read.parquet(f"{replay}/_bundles")
+    # The text writer ends each object with the line feed that its content ends with.
+    bodies = rebuilt.select("object_key", F.expr("left(content, length(content) - 1)").alias("body"))
+    write_files(bodies, "object_key", "body", replay)
+    return rebuilt.select("route", "slot_start", "bundle_no", "entries", "object_key", "content")
+
+
 def archive_stream_query(spark: SparkSession, data_dir: str, deadline_seconds: float = 600.0) -> DataFrame:
     """Run the streaming archive over the message table until every message is bundled.
 

@@ -27,6 +27,8 @@ def reference_sql() -> dict[str, str]:
         "top_subcategories_per_region": R.TOP_SUBCATEGORIES_SQL,
         "vault_link_integrity": R.LINK_INTEGRITY_SQL,
         "transaction_key_conflicts": R.TRANSACTION_KEY_CONFLICTS_SQL,
+        "vault_staging_reconciliation": R.RECONCILIATION_SQL,
+        "report_top_profit": R.TOP_PROFIT_SQL,
         "location_attribute_conflicts": R.LOCATION_ATTRIBUTE_CONFLICTS_SQL,
     }
     sql.update({
@@ -40,7 +42,9 @@ def reference_sql() -> dict[str, str]:
         "positions_in_range": EV.POSITIONS_IN_RANGE_SQL,
         "position_conflicts": EV.POSITION_CONFLICTS_SQL,
         "feed_daily_availability": EV.DAILY_AVAILABILITY_SQL,
-        "staff_text_table": EV.STAFF_TABLE_SQL,
+        "feed_outages": EV.OUTAGES_SQL,
+        "error_digest": EV.ERROR_DIGEST_SQL,
+        "skill_pairs": EV.MENTION_PAIRS_SQL,
         "access_audit": EV.ACCESS_AUDIT_SQL,
         "access_denials_by_user": EV.DENIALS_BY_USER_SQL,
         "skill_mention_ranking": EV.MENTION_RANKING_SQL,

@@ -12,21 +12,22 @@ Two kinds of entry points live here:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from martkit.operators import marts as M
 from martkit.operators import staging as S
 from martkit.operators import vault as V
-from martkit.operators.vault_checks import link_integrity, location_attribute_conflicts, transaction_key_conflicts
+from martkit.operators.vault_checks import link_integrity, location_attribute_conflicts, staging_reconciliation, transaction_key_conflicts
 from martkit.session import work_dir
-from martkit.sources.tables import ensure_table, read_table, spread_rows, stored_table
+from martkit.sources.tables import read_table, spread_rows, stored_table
 
 # Load time stamped on rows by the named queries, so their output is
 # reproducible; jobs take the run's own load time.
@@ -207,6 +208,13 @@ def location_conflicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_attribute_conflicts(V.keyed_full(rows), order="arrival")
 
 
+def reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, what was staged against what the vault gives the marts."""
+    layout, v = loaded_vault(spark, data_dir)
+    # The load stored the staged rows with their keys.
+    return staging_reconciliation(spark.read.parquet(layout.path("keyed_staging")), v.link, v.satellites)
+
+
 # ---------------------------------------------------------------- jobs
 
 AUDIT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("rows_added", LongType())])
@@ -235,8 +243,8 @@ def _count():
     return F.count(F.lit(1))
 
 
-def _concurrent_writes(layout: WarehouseLayout, tables: dict[str, DataFrame], mode: str) -> dict[str, int]:
-    """Write independent tables as concurrent Spark jobs; returns rows written per table.
+def _run_together(spark: SparkSession, writes: dict[str, Callable[[], int]]) -> dict[str, int]:
+    """Run independent writes as concurrent Spark jobs; returns rows written per table.
 
     Hubs and satellites depend only on keyed staging, and the two marts only
     on the stored vault, so their writes share the cluster instead of
@@ -244,15 +252,15 @@ def _concurrent_writes(layout: WarehouseLayout, tables: dict[str, DataFrame], mo
     running and is raised, before anything that depends on these tables is
     written. Tables finished by then keep their rows; a rerun adds the rest.
     """
-    context = next(iter(tables.values())).sparkSession.sparkContext
+    context = spark.sparkContext
     tag = f"warehouse-{uuid.uuid4().hex}"
 
-    def write(table: str, rows: DataFrame) -> int:
+    def tagged(write: Callable[[], int]) -> int:
         context.addJobTag(tag)
-        return _observed_write(rows, layout.path(table), mode, _count(), table)
+        return write()
 
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        futures = {table: pool.submit(write, table, rows) for table, rows in tables.items()}
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {table: pool.submit(tagged, write) for table, write in writes.items()}
         done, running = wait(futures.values(), return_when=FIRST_EXCEPTION)
         failed = next((future for future in done if future.exception()), None)
         if failed:
@@ -263,6 +271,12 @@ def _concurrent_writes(layout: WarehouseLayout, tables: dict[str, DataFrame], mo
     return {table: future.result() for table, future in futures.items()}
 
 
+def _concurrent_writes(layout: WarehouseLayout, tables: dict[str, DataFrame], mode: str) -> dict[str, int]:
+    """Write independent tables at the same time (see :func:`_run_together`)."""
+    writes = {t: partial(_observed_write, rows, layout.path(t), mode, _count(), t) for t, rows in tables.items()}
+    return _run_together(next(iter(tables.values())).sparkSession, writes)
+
+
 def load_vault(
     spark: SparkSession, layout: WarehouseLayout, staged_rows: DataFrame, load_ts: datetime, order: str = "id"
 ) -> dict[str, int]:
@@ -338,42 +352,120 @@ def warehouse_load(spark: SparkSession, rows: DataFrame, root: str, load_ts: dat
 
 
 LOG_SCHEMA = StructType(
-    [StructField("src_file", StringType()), StructField("table_name", StringType()),
-     StructField("rows_added", LongType()), StructField("loaded_at", TimestampType())]
+    [StructField("src_file", StringType()), StructField("rows_added", LongType()), StructField("part", StringType()),
+     StructField("loaded_at", TimestampType()), StructField("table_name", StringType())]
 )
+# Written after all other tables of a file: once the log has it, the file is loaded.
+LAST_TABLE = "link_sales"
+
+
+def load_log(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
+    """One row per file and table that the file's rows were stored in."""
+    log = stored_table(spark, layout.path("load_log"), LOG_SCHEMA)
+    return spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
 
-def incremental_load(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+def loaded_table(
+    spark: SparkSession, layout: WarehouseLayout, table: str, schema: StructType, unfinished: bool = False
+) -> DataFrame | None:
+    """Rows of ``table`` from all loaded files, or None before the first.
+
+    Every file's rows lie in a part folder of their own, which counts once it
+    is in the load log; what an interrupted write left is never read.
+    ``unfinished`` adds the logged parts of files that are still being loaded.
+    """
+    stored = stored_table(spark, layout.path(table), StructType([*schema.fields, StructField("part", StringType())]))
+    if stored is None:
+        return None
+    log = load_log(spark, layout)
+    parts = log.where(F.col("table_name") == table)
+    if not unfinished:
+        parts = parts.join(log.where(F.col("table_name") == LAST_TABLE).select("src_file"), "src_file", "left_semi")
+    return stored.join(parts.select("part"), "part", "left_semi").select(*schema.names)
+
+
+class _FileLoad:
+    """The load of one export file: tables already in the log are kept, all others written and then logged."""
+
+    def __init__(self, spark: SparkSession, layout: WarehouseLayout, src_file: str, after_table: Callable[[str, str], None]):
+        self.spark, self.layout, self.src_file, self.after_table = spark, layout, src_file, after_table
+        self.load_ts = datetime.now(timezone.utc)
+        logged = load_log(spark, layout).where(F.col("src_file") == src_file)
+        self.parts = {r.table_name: r.part for r in logged.collect()}  # one row per table
+
+    def store(self, table: str, rows: DataFrame, metric: Column | None = None) -> int:
+        part = uuid.uuid4().hex
+        added = _observed_write(rows, f"{self.layout.path(table)}/part={part}", "append", _count() if metric is None else metric, table)
+        # A single small file, so the entry appears at once or not at all.
+        entry = self.spark.range(0, 1, 1, 1).select(
+            F.lit(self.src_file).alias("src_file"), F.lit(added).cast("long").alias("rows_added"),
+            F.lit(part).alias("part"), F.lit(self.load_ts).alias("loaded_at"),
+        )
+        entry.write.mode("append").parquet(f"{self.layout.path('load_log')}/table_name={table}")
+        self.parts[table] = part
+        self.after_table(self.src_file, table)
+        return added
+
+    def store_missing(self, tables: dict[str, Callable[[], DataFrame]]) -> None:
+        """Write the tables that the log lacks, as concurrent jobs."""
+        missing = {table: partial(self.store, table, rows()) for table, rows in tables.items() if table not in self.parts}
+        if missing:
+            _run_together(self.spark, missing)
+
+    def run(self, rows: DataFrame) -> None:
+        if not {"staging", "quarantine"} <= self.parts.keys():
+            S.with_reasons(rows).write.parquet(checked_path := work_dir(self.spark, "checked"))
+            checked = self.spark.read.parquet(checked_path)
+            if "staging" not in self.parts:
+                self.store("staging", S.stage(checked, self.load_ts))
+            if "quarantine" not in self.parts:
+                self.store("quarantine", S.rejects(checked), F.sum("copies"))
+        if set(VAULT_TABLES) <= self.parts.keys():
+            return
+        staged_rows = self.spark.read.parquet(f"{self.layout.path('staging')}/part={self.parts['staging']}")
+        V.keyed_full(staged_rows).write.parquet(keyed_path := work_dir(self.spark, "keyed-staging"))
+        full = self.spark.read.parquet(keyed_path)
+        keyed = full.select("id", *[c for e in V.ENTITIES for c in (e.bkey, e.hkey)])
+
+        def stored(table: str, schema: StructType) -> DataFrame | None:
+            return loaded_table(self.spark, self.layout, table, schema, unfinished=True)
+
+        def hub(e: V.Entity) -> DataFrame:
+            return V.hub_rows(keyed, e, self.load_ts, stored(f"hub_{e.name}", V.hub_schema(e)))
+
+        def satellite(e: V.Entity) -> DataFrame:
+            return V.satellite_rows(full, e, self.load_ts, stored(f"sat_{e.name}", V.satellite_schema(e)))
+
+        self.store_missing({f"{kind}_{e.name}": partial(rows, e) for kind, rows in (("hub", hub), ("sat", satellite)) for e in V.ENTITIES})
+        hubs = {e.name: stored(f"hub_{e.name}", V.hub_schema(e)) for e in V.ENTITIES}
+        self.store("link_sales", V.link_rows(keyed, hubs, self.load_ts, stored("link_sales", V.link_schema())))
+
+
+def incremental_load(
+    spark: SparkSession, rows: DataFrame, root: str, after_table: Callable[[str, str], None] = lambda src_file, table: None
+) -> DataFrame:
     """Load export files one run per file, in arrival order, resuming after a stop.
 
-    The load log records every finished file with the rows each table
-    gained. A file already in the log is skipped, so a restart continues
-    with the first file not loaded and never repeats a finished one. Each
-    run stages only its file and appends only keys no earlier run stored.
-    The files still to load are first written to a work table with a folder
-    each, so every run reads its own rows and not the whole export.
+    Each run stages its file and appends only keys that no earlier run stored.
+    Every table it writes is entered in the load log. A restart skips finished
+    files and goes on with the interrupted one: tables in the log stay as they
+    are, the others are written in full. The log and the tables then equal
+    those of an unbroken load. The files still to load are first written to a
+    work table with a folder each, so every run reads its own rows only.
+    ``after_table`` is called with the file and table after each entry; an
+    exception that it raises stops the load.
     Returns the log: one row per (src_file, table_name).
     """
     layout = WarehouseLayout(root)
-    log_path = layout.path("load_log")
-    log = ensure_table(spark, log_path, LOG_SCHEMA)
-    done = {r.src_file for r in log.select("src_file").distinct().collect()}
+    finished = load_log(spark, layout).where(F.col("table_name") == LAST_TABLE).select("src_file")
+    landed = work_dir(spark, "export-files")
+    rows.join(finished, "src_file", "left_anti").write.partitionBy("src_file").parquet(landed)
+    by_file = spark.read.schema(rows.schema).parquet(landed).select(*rows.columns)
     # File list: one small row per export file, in arrival order.
-    files = rows.groupBy("src_file").agg(F.min("exported_at").alias("exported_at")).orderBy("exported_at", "src_file")
-    waiting = [f for f in files.toLocalIterator() if f.src_file not in done]
-    if waiting:
-        landed = work_dir(spark, "export-files")
-        rows.join(log.select("src_file"), "src_file", "left_anti").write.partitionBy("src_file").parquet(landed)
-        by_file = spark.read.schema(rows.schema).parquet(landed).select(*rows.columns)
-    for f in waiting:
-        load_ts = datetime.now(timezone.utc)
-        run_rows = by_file.where(F.col("src_file") == F.lit(f.src_file))
-        staged_rows, staged_n, quarantine_n = stage_and_quarantine(spark, layout, run_rows, load_ts)
-        counts = {"staging": staged_n, "quarantine": quarantine_n}
-        counts.update(load_vault(spark, layout, staged_rows, load_ts))
-        entries = [(f.src_file, t, n, load_ts) for t, n in counts.items()]
-        spark.createDataFrame(entries, LOG_SCHEMA).write.mode("append").parquet(log_path)
-    return spark.read.schema(LOG_SCHEMA).parquet(log_path).select("src_file", "table_name", "rows_added")
+    files = by_file.groupBy("src_file").agg(F.min("exported_at").alias("exported_at")).orderBy("exported_at", "src_file")
+    for f in files.toLocalIterator():
+        _FileLoad(spark, layout, f.src_file, after_table).run(by_file.where(F.col("src_file") == F.lit(f.src_file)))
+    return load_log(spark, layout).select("src_file", "table_name", "rows_added")
 
 
 def vault_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,3 +479,27 @@ def incremental_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "warehouse-incremental")
     return incremental_load(spark, retail_rows(spark, data_dir), root)
 
+
+class LoadStopped(Exception):
+    """The load was told to stop."""
+
+
+def incremental_resume_query(spark: SparkSession, data_dir: str, stop_after: str = "hub_product") -> DataFrame:
+    """Stop the per-file load inside a file, once ``stop_after`` is stored, start it again and return its log.
+
+    The file is the second to arrive, or the only one.
+    """
+    rows, root = retail_rows(spark, data_dir), work_dir(spark, "warehouse-resumed")
+    stop_in = min(2, rows.select("src_file").distinct().count())
+    begun: set[str] = set()
+
+    def stop(src_file: str, table: str) -> None:
+        begun.add(src_file)
+        if len(begun) == stop_in and table == stop_after:
+            raise LoadStopped(f"{src_file}: {table}")
+
+    try:
+        incremental_load(spark, rows, root, stop)
+    except LoadStopped:
+        pass
+    return incremental_load(spark, rows, root)

@@ -261,6 +261,17 @@ FROM link_sales l"""
     for n in _LINK_ORDER
 )
 
+RECONCILIATION_SQL = f"""WITH {VAULT_CTES},
+s AS (SELECT region, count(*) AS n, sum(sales) AS sales, sum(profit) AS profit FROM staged GROUP BY region),
+v AS (
+  SELECT sl.region, count(*) AS n, sum(st.sales) AS sales, sum(st.profit) AS profit
+  FROM link_sales l JOIN sat_location sl USING (hkey_location) JOIN sat_transaction st USING (hkey_transaction) GROUP BY sl.region
+)
+SELECT region, coalesce(s.n, 0) AS staged_rows, CAST(coalesce(s.sales, 0) AS DECIMAL(20,4)) AS staged_sales,
+  CAST(coalesce(s.profit, 0) AS DECIMAL(20,4)) AS staged_profit, coalesce(v.n, 0) AS vault_transactions,
+  CAST(coalesce(v.sales, 0) AS DECIMAL(20,4)) AS vault_sales, CAST(coalesce(v.profit, 0) AS DECIMAL(20,4)) AS vault_profit
+FROM s FULL JOIN v USING (region)"""
+
 HUB_SQL = {n: vault_table_sql(f"hub_{n}") for n in _PARTS}
 SATELLITE_SQL = {n: vault_table_sql(f"sat_{n}") for n in _PARTS}
 LINK_SALES_SQL = vault_table_sql("link_sales")

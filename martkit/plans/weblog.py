@@ -6,7 +6,9 @@ table (one record per log line with its file and line number).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators import weblog as W
@@ -17,6 +19,13 @@ from martkit.streaming import weblog as WS
 RAW_TABLE = "weblog_lines"
 # Each event date is spread over this many shards of the document store.
 SHARDS = 3
+# The same for the store that is looked up by client address.
+CLIENT_SHARDS = 4
+CLIENTS_PER_FILE = 10_000  # sizes the Bloom filters
+STORED_COLUMNS = (
+    "src_file string, line_no bigint, message string, http_client_ip string, http_timestamp string, http_method string,"
+    " http_request_path string, http_status_code int, tags array<string>, event_time timestamp_ntz"
+)
 
 
 def weblog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +59,33 @@ def stored_partitions(spark: SparkSession, root: str, fmt: str = "json") -> Data
     return docs.groupBy("event_date").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def store_by_client(events: DataFrame, root: str, shards: int = CLIENT_SHARDS) -> None:
+    """Store every parsed event where the lines of one client are found without reading the rest.
+
+    Folders by event date and shard of the client, files sorted by client with
+    Bloom filters. ``rebalance`` gives files of an even size: a busy client's
+    day is written by several tasks.
+    """
+    docs = events.select("*", F.to_date("event_time").alias("event_date"), client_shard(F.col("http_client_ip"), shards).alias("shard"))
+    docs = docs.hint("rebalance", "event_date", "shard").sortWithinPartitions("event_date", "shard", "http_client_ip")
+    writer = docs.write.mode("append").partitionBy("event_date", "shard")
+    writer = writer.option("parquet.bloom.filter.enabled#http_client_ip", "true")
+    writer.option("parquet.bloom.filter.expected.ndv#http_client_ip", str(CLIENTS_PER_FILE)).parquet(root)
+
+
+def client_shard(client: Column, shards: int) -> Column:
+    return F.pmod(F.xxhash64(client), F.lit(shards)).cast("int")
+
+
+def client_events(spark: SparkSession, root: str, client: str, from_date: date, to_date: date, shards: int = CLIENT_SHARDS) -> DataFrame:
+    """Stored events of ``client`` with from_date <= event date < to_date."""
+    schema = f"{STORED_COLUMNS}, event_date date, shard int"
+    wanted = spark.range(1).select(client_shard(F.lit(client), shards)).first()[0]
+    stored = spark.read.schema(schema).parquet(root)
+    dates = (F.col("event_date") >= F.lit(from_date)) & (F.col("event_date") < F.lit(to_date))
+    return stored.where(dates & (F.col("shard") == wanted) & (F.col("http_client_ip") == client)).select(*W.PARSED_COLUMNS)
+
+
 # ---------------------------------------------------------------- queries
 
 
@@ -119,3 +155,17 @@ def approx_daily_clients_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_clients_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.approx_heavy_clients(parsed_events(spark, data_dir))
+
+
+def sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of every client: requests with no gap of more than half an hour."""
+    return W.sessions(parsed_events(spark, data_dir))
+
+
+def document_lookup_query(
+    spark: SparkSession, data_dir: str, client: str = "10.31.7.200", from_date: date = date(2024, 3, 1), to_date: date = date(2024, 4, 1)
+) -> DataFrame:
+    """Store all parsed lines, then read one client's events of a date range from the store."""
+    root = work_dir(spark, "weblog-by-client")
+    store_by_client(parsed_events(spark, data_dir), root)
+    return client_events(spark, root, client, from_date, to_date)

@@ -12,15 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.sources.logs import numbered, with_places
+
 
 def define_text_table(spark: SparkSession, name: str, location: str, columns: list[str], sep: str = ",") -> DataFrame:
-    """Create (or replace) view ``name`` with ``columns`` over the text files in ``location``."""
+    """Create (or replace) view ``name`` with src_file, line_no and ``columns`` over the text files in ``location``.
+
+    Missing fields are NULL, further ones are dropped; quotes have no meaning.
+    """
     raw = f"{name}__lines"
     spark.sql(f"DROP TABLE IF EXISTS {raw}")
     spark.sql(f"CREATE TABLE {raw} (value STRING) USING text OPTIONS (lineSep '\\n') LOCATION '{location}'")
-    parts = F.split(F.col("value"), sep.replace("\\", "\\\\").replace("|", "\\|").replace(".", "\\."), -1)
-    view = spark.table(raw).select(*[F.get(parts, i).alias(c) for i, c in enumerate(columns)])
-    view.createOrReplaceTempView(name)
+    parts = F.split(F.col("line"), sep.replace("\\", "\\\\").replace("|", "\\|").replace(".", "\\."), -1)
+    lines = numbered(with_places(spark.table(raw)))
+    lines.select("src_file", "line_no", *[F.get(parts, i).alias(c) for i, c in enumerate(columns)]).createOrReplaceTempView(name)
     return spark.table(name)
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from martkit.sources.lease import lease
+
 RESPONSE_SCHEMA = StructType(
     [
         StructField("fetch_id", LongType()), StructField("fetched_at", TimestampNTZType()),
@@ -39,3 +41,13 @@ def start_incremental_load(responses: DataFrame, root: str, checkpoint: str) ->
         responses.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(load).trigger(availableNow=True).start()
     )
+
+
+def run_incremental_load(responses: DataFrame, root: str, longest_seconds: float = 3600) -> None:
+    """One run of the incremental load, to its end; raises AlreadyRunning while another one loads into ``root``.
+
+    ``longest_seconds`` is how long a run that died keeps others out.
+    """
+    base = root.rstrip("/")
+    with lease(responses.sparkSession, f"{base}/_lease", longest_seconds):
+        start_incremental_load(responses, root, f"{base}/_checkpoint").awaitTermination()

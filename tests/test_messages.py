@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import messages as MS
+from martkit.plans import messages as M
 from martkit.plans.messages import write_archive
+from martkit.sources.named_files import write_files
 from martkit.streaming import messages as MST
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -148,3 +150,30 @@ def test_stream_archive_restart_with_open_bins(spark, msgs):
         q.stop()
     routed_rows = MS.route(msgs.where(F.col("msg_id") <= 400)).collect()
     check_stream_laws(MST.read_bundles(spark, sink).collect(), routed_rows, 50)
+
+
+def test_replay_writes_the_archived_objects_again(spark, small_dir, tmp_path):
+    routed = M.routed(spark, small_dir)
+    manifest = M.write_archive(MS.slot_bundles(routed), str(tmp_path / "archive"), MS.route_names())
+    day = routed.where("route = 'errortext'").agg(F.min(F.to_date("arrived_at"))).first()[0]
+    rebuilt = MS.bundles_of_day(routed, manifest, "errortext", day)
+    expected = manifest.where((F.col("route") == "errortext") & (F.to_date("slot_start") == F.lit(day)))
+    keys = sorted(r["object_key"] for r in rebuilt.collect())
+    assert keys and keys == sorted(r["object_key"] for r in expected.collect())
+    bodies = rebuilt.select("object_key", F.expr("left(content, length(content) - 1)").alias("body"))
+    assert write_files(bodies, "object_key", "body", str(tmp_path / "replay")) == len(keys)
+    for key in keys:
+        assert (tmp_path / "replay" / key).read_bytes() == (tmp_path / "archive" / key).read_bytes()
+    assert [p.name for p in (tmp_path / "replay").iterdir()] == ["errortext"]
+    with pytest.raises(ValueError, match="messages"):
+        MS.bundles_of_day(routed, manifest.where(F.col("object_key") != keys[0]), "errortext", day)
+    with pytest.raises(OSError):
+        write_files(bodies, "object_key", "body", str(tmp_path / "replay"))
+
+
+def test_digest_keeps_words_without_digits(spark):
+    # Bodies made up for the test.
+    bodies = ["ERROR a1 b", "ERROR 22 b", "ERROR é1x,c\n9", "ERROR abc", "ERROR abc"]
+    sent = spark.createDataFrame([(b, f"s{i}", i) for i, b in enumerate(bodies)], "body string, sender string, arrived_at int")
+    got = {r["pattern"]: (r["messages"], r["senders"]) for r in MS.digest(sent).collect()}
+    assert got == {"ERROR # b": (2, 2), "ERROR é#,c\n#": (1, 1), "ERROR abc": (2, 2)}

@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.operators import vault as V
 from martkit.plans import retail as R
 
 from .helpers import rows
@@ -30,26 +31,59 @@ def test_rerun_adds_nothing(spark, small_dir, tmp_path):
     assert spark.read.parquet(f"{root}/hub_location").where(F.col("loaded_at") != F.lit(T1)).count() == 0
 
 
-def test_incremental_equals_one_load_and_resumes(spark, small_dir, tmp_path):
+@pytest.fixture(scope="module")
+def three_files(spark, small_dir):
+    """The export as three files by line number, landing in order (made up for the test)."""
     raw = R.retail_rows(spark, small_dir)
-    # Split the export into three files by line number, landing in order (made up for the test).
-    files = raw.withColumn("src_file", F.concat(F.lit("part"), (F.col("line_no") % 3).cast("string"))).withColumn(
+    return raw.withColumn("src_file", F.concat(F.lit("part"), (F.col("line_no") % 3).cast("string"))).withColumn(
         "exported_at", F.col("exported_at") + F.expr("make_interval(0, 0, 0, 0, 0, 0, line_no % 3)")
     )
-    full_root, inc_root = str(tmp_path / "full"), str(tmp_path / "inc")
-    R.warehouse_load(spark, files, full_root, T1)
-    # First run stops after one file: load only the first file, as a crash after it would leave things.
-    first_file = files.where(F.col("src_file") == "part0")
-    R.incremental_load(spark, first_file, inc_root)
-    log = R.incremental_load(spark, files, inc_root).collect()
-    assert sorted({r["src_file"] for r in log}) == ["part0", "part1", "part2"]
-    assert len(log) == 3 * (2 + len(R.VAULT_TABLES))
+
+
+@pytest.fixture(scope="module")
+def unbroken(spark, three_files, tmp_path_factory):
+    """Folder and log of an incremental load that ran without a stop."""
+    root = str(tmp_path_factory.mktemp("unbroken"))
+    return root, rows(R.incremental_load(spark, three_files, root).collect())
+
+
+SCHEMAS = {f"hub_{e.name}": V.hub_schema(e) for e in V.ENTITIES} | {f"sat_{e.name}": V.satellite_schema(e) for e in V.ENTITIES}
+SCHEMAS["link_sales"] = V.link_schema()
+
+
+def loaded_rows(spark, root, table):
+    return rows(R.loaded_table(spark, R.WarehouseLayout(root), table, SCHEMAS[table]).drop("loaded_at").collect())
+
+
+def test_incremental_equals_one_load(spark, three_files, unbroken, tmp_path):
+    full_root, (inc_root, log) = str(tmp_path / "full"), unbroken
+    R.warehouse_load(spark, three_files, full_root, T1)
+    assert len(log) == 3 * (2 + len(R.VAULT_TABLES)) and {r[0] for r in log} == {"part0", "part1", "part2"}
     for table in R.VAULT_TABLES:
-        assert vault_rows(spark, inc_root, table) == vault_rows(spark, full_root, table), table
-        added = sum(r["rows_added"] for r in log if r["table_name"] == table)
-        assert added == spark.read.parquet(f"{inc_root}/{table}").count(), table
-    again = R.incremental_load(spark, files, inc_root).collect()
-    assert rows(again) == rows(log)
+        stored = loaded_rows(spark, inc_root, table)
+        assert stored == vault_rows(spark, full_root, table), table
+        assert len(stored) == sum(r[2] for r in log if r[1] == table), table
+    assert rows(R.incremental_load(spark, three_files, inc_root).collect()) == log
+
+
+@pytest.mark.parametrize("src_file, table", [("part0", "staging"), ("part1", "hub_location"), ("part1", "quarantine"), ("part2", "link_sales")])
+def test_restart_after_a_stop_equals_an_unbroken_load(spark, three_files, unbroken, tmp_path, src_file, table):
+    root = str(tmp_path)
+
+    def stop(*written):
+        if written == (src_file, table):
+            raise RuntimeError("stopped by the test")
+
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        R.incremental_load(spark, three_files, root, stop)
+    # What a write leaves that ended before its log entry: rows that must not count.
+    spark.read.parquet(f"{unbroken[0]}/hub_segment").drop("part").write.parquet(f"{root}/hub_segment/part=unlogged")
+    finished = R.loaded_table(spark, R.WarehouseLayout(root), "link_sales", V.link_schema())
+    before = set() if finished is None else {r["loaded_at"] for r in finished.collect()}
+    assert rows(R.incremental_load(spark, three_files, root).collect()) == unbroken[1]
+    for name in R.VAULT_TABLES:
+        assert loaded_rows(spark, root, name) == loaded_rows(spark, unbroken[0], name), name
+    assert before <= {r["loaded_at"] for r in R.loaded_table(spark, R.WarehouseLayout(root), "link_sales", V.link_schema()).collect()}
 
 
 def test_vault_queries_store_and_rerun_adds_nothing(spark, small_dir, tmp_path):
@@ -60,7 +94,7 @@ def test_vault_queries_store_and_rerun_adds_nothing(spark, small_dir, tmp_path):
 
 
 def test_first_failure_stops_the_other_writes(spark, tmp_path):
-    slow = spark.range(10**13).groupBy((F.col("id") % 7).alias("k")).count()
+    slow = spark.range(0, 10**13, 1, 2).groupBy((F.col("id") % 7).alias("k")).count()
     broken = spark.range(1).selectExpr("raise_error('broken on purpose') as x")
     with pytest.raises(Exception, match="broken on purpose"):
         R._concurrent_writes(R.WarehouseLayout(str(tmp_path)), {"slow": slow, "broken": broken}, "append")
