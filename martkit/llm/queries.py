@@ -7,9 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import exact_dedup, fingerprints, lattice_model, main_text, mixing, near_dedup, packing, quality, repeated_passages, toxicity
+from martkit.llm import exact_dedup, fingerprints, lattice_model, lexical_search, main_text, mixing, near_dedup, packing, quality, repeated_passages, toxicity, url_templates
+from martkit.llm.url_templates import Rule
 from martkit.sources.tables import table_path
 
+# Hosts (with their subdomains) and paths that are allowed or blocked outright.
+URL_RULES = (
+    Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -81,3 +88,13 @@ def lattice_score_query(spark: SparkSession, data_dir: str) -> DataFrame:
     fold = quality.held_out(F.col("doc_id"), 10, 0)
     scores = lattice_model.score_texts(_table(spark, data_dir, "documents"), ~fold, F.col("lang"), os.environ["TOKENIZER_DIR"])
     return scores.select("doc_id", fold.alias("held_out"), *scores.columns[1:])
+
+
+def lexical_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def url_verdicts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict on every page's address."""
+    return url_templates.judge(_table(spark, data_dir, "pages"), URL_RULES)
