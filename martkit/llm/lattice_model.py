@@ -247,28 +247,35 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
     number = F.when(training, F.coalesce(F.array_position(F.lit(known), language), F.lit(0))).otherwise(0) if known else F.lit(0)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), training.alias("training"), number.cast("int").alias("language"))
     counts = saved(count_words(docs), "words")
-    size, distinct = np.zeros((2, len(known) + 1))  # tokens and distinct words of each language
+    words, distinct, stops = np.zeros((3, len(known) + 1))  # uses of words, distinct words and ends of each language
     for row in counts.select(F.inline("own")).groupBy("language").agg(F.sum("trained"), F.count("*")).collect():
-        size[row[0]], distinct[row[0]] = row[1:]
-    ends = docs.where("training").count()
+        words[row[0]], distinct[row[0]] = row[1:]
+    for row in docs.where("training").groupBy("language").count().collect():
+        stops[row[0]] = row[1]
+    ends = int(stops.sum())
     seen = F.col("trained") > 0
     facts = counts.agg(F.sum("trained"), F.count(F.when(seen, 1)), F.count(F.when(F.col("trained") == 1, 1)), F.count(F.when(F.col("trained") == 2, 1))).first()
     tokens, types = (facts[0] or 0) + ends, facts[1] + (ends > 0)
     discount = facts[2] / max(facts[2] + 2 * facts[3], 1) or 0.5
-    spread = np.log((discount * facts[1] + 0.5) / (tokens + 0.5))  # probability left for the lattice
+    # Half a use more for all unseen words and for the end: together the words and the end have probability 1.
+    spread = np.log((discount * facts[1] + 0.5) / (tokens + 1))  # probability left for the lattice
     pieces = fit_pieces(counts, load_pieces(os.path.join(tokenizer_dir, VOCABULARY)))
     total = tokens + 0.1 * (types + 1)
-    rest = np.log((discount * distinct + 0.5) / (size + 0.5))  # probability that each language leaves for the common model
-    rest[0] = 0.0  # the common model itself
+    words[0], stops[0] = tokens - ends, ends  # the common model itself
+    size = words + stops + 1
+    # Probability that each language leaves for other words, over what they have in the common model.
+    rest = np.log((discount * distinct + 0.5) / size) - np.log((words[0] + 0.5) / size[0])
+    rest[0] = 0.0
+    end_scores = np.log10((stops + 0.5) / size)
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trained = batch.column("trained").to_numpy()
             lattice = np.concatenate([word_scores(data, offsets, pieces) for _, data, offsets in text_runs(batch.column("word"))] or [np.zeros(0)])
             with np.errstate(divide="ignore"):
-                score = np.logaddexp(np.log(np.maximum(trained - discount, 0) / (tokens + 0.5)), spread + lattice)
+                score = np.logaddexp(np.log(np.maximum(trained - discount, 0) / (tokens + 1)), spread + lattice)
                 word, spoken, uses = list_items(batch.column("own"), "trained")
-                whole = np.log(np.maximum(uses - discount, 0) / (size[spoken] + 0.5))
+                whole = np.log(np.maximum(uses - discount, 0) / size[spoken])
             gain = np.logaddexp(whole - rest[spoken] - score[word], 0.0) / np.log(10)  # over a word that the language doesn't use
             own = language_lists(spoken, gain, np.searchsorted(word, np.arange(len(trained) + 1)), "gain")
             columns = [batch.column("word"), batch.column("trained"), pa.array(np.log10((trained + 0.1) / total)), pa.array(score / np.log(10)), own]
@@ -288,7 +295,7 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
     name, table = np.append(name[order], np.uint64(0)), np.column_stack([common["base"].to_numpy(), common["score"].to_numpy()])[order]
     word, spoken, gain = list_items(common["own"].combine_chunks().take(pa.array(order)), "gain")
     edges = np.searchsorted(word, np.arange(len(order) + 1))
-    end_base, end_score = float(np.log10((ends + 0.1) / total)), float(np.log10((ends + 0.5) / (tokens + 0.5) if ends else 0.5))
+    end_base = float(np.log10((ends + 0.1) / total))
 
     def score_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text with the sums of its common words, and one for each other word in it."""
@@ -300,11 +307,11 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
                 found = np.searchsorted(name[:-1], words.hash)
                 has = (name[found] == words.hash) & (found < len(name) - 1)
                 doc, found = words.doc[has], found[has]
-                sums = [np.bincount(doc, table[found, k], size) for k in range(2)]
+                sums = [np.bincount(doc, table[found, k], size).astype(np.float64) for k in range(2)]  # whole numbers if nothing is found
                 uses = edges[found + 1] - edges[found]
                 at = np.arange(uses.sum()) + np.repeat(edges[found] - np.cumsum(uses) + uses, uses)
                 pair, back = np.unique(np.repeat(doc, uses) * len(rest) + spoken[at], return_inverse=True)
-                gains = language_lists(pair % len(rest), np.bincount(back, gain[at], len(pair)), np.searchsorted(pair, np.arange(size + 1) * len(rest)), "gain")
+                gains = language_lists(pair % len(rest), np.bincount(back, gain[at], len(pair)).astype(np.float64), np.searchsorted(pair, np.arange(size + 1) * len(rest)), "gain")
                 own = batch.select(["row", "doc_id"]).slice(first, size)
                 counts = [np.bincount(words.doc, minlength=size), np.bincount(doc, minlength=size)]
                 yield pa.record_batch([*own.columns, pa.nulls(size, pa.string()), *map(pa.array, [*counts, *sums]), gains], names)
@@ -326,7 +333,7 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
         step = max(1, SCORES_AT_ONCE // len(rest))
         for batch in batches:
             for part in (batch.slice(k, step) for k in range(0, batch.num_rows, step)):
-                logs = part.column("score").to_numpy()[:, None] + part.column("tokens").to_numpy()[:, None] * rest / np.log(10)
+                logs = part.column("score").to_numpy()[:, None] + part.column("tokens").to_numpy()[:, None] * rest / np.log(10) + end_scores
                 for column in ("own", "rare_own"):
                     text, spoken, gain = list_items(part.column(column), "gain")
                     logs += np.bincount(text * len(rest) + spoken, gain, logs.size).reshape(logs.shape)
@@ -342,5 +349,5 @@ def score_texts(docs: DataFrame, training: Column, language: Column, tokenizer_d
         (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("base") + end_base).alias("base_score"),
-        (F.col("score") + end_score).alias("score"),
+        "score",
     )
