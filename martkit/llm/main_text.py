@@ -36,6 +36,7 @@ TAG = re.compile(
     re.DOTALL,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ABOUT_OTHERS = re.compile(r"(?<!\S)(?:has|with|no|without)-\S+")  # such a class says what lies inside or beside an element
 RAW = {"script", "style", "template", "noscript", "textarea", "iframe", "svg", "title", "select", "object", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -48,6 +49,7 @@ ASIDE_WORDS = set(
     " modal nav navbar navigation newsletter notice pagination popup promo related replies search share sharing sidebar signup social"
     " sponsor sponsored subscribe toolbar widget".split()
 )
+MOST_WORDS = 0.5  # an element with more of a page's words than this is not ruled out by its meaning alone
 PRIOR_WORDS = 20  # such an element counts as if so many words outside articles had been seen in it
 
 
@@ -60,9 +62,9 @@ class Item(NamedTuple):
 
 
 def element_key(name: str, attributes: str) -> str:
-    """An element's name with the words of its class, id and role; digits don't count."""
+    """An element's name with the words of its class, id and role; digits and names like ``has-sidebar`` don't count."""
     found = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)) if "=" in attributes else ""
-    words = sorted(set(re.findall(r"[a-z]+", found.lower())))
+    words = sorted(set(re.findall(r"[a-z]+", ABOUT_OTHERS.sub("", found.lower()))))
     return ".".join([name, *words])
 
 
@@ -105,7 +107,8 @@ def count_page(page: str) -> Counter:
     """(key, inside) -> words and ("<name>", inside) -> tags of a labelled page; empty for others.
 
     Outside the article, text counts for the outermost element that doesn't
-    also hold the article.
+    also hold the article. Tags in menus and the like don't count: links and
+    lists would otherwise stand for text outside articles.
     """
     items = read_items(page)
     marks = [k for k, i in enumerate(items) if i.tag in ARTICLE and i.around and i.around[-1].split(".")[0] == i.tag and (k == 0 or len(items[k - 1].around) < len(i.around))]
@@ -114,10 +117,13 @@ def count_page(page: str) -> Counter:
         return counts
     holders = items[marks[0]].around
     depth = len(holders)
+    before: tuple[str, ...] = ()
     for item in items:
         inside = item.around[:depth] == holders
+        within, before = max(item.around, before, key=len), item.around  # an end tag belongs to the element that it closes
         if item.tag:
-            counts[f"<{item.tag}>", inside] += 1
+            if inside or not any(map(prior_outside, within)):
+                counts[f"<{item.tag}>", inside] += 1
             continue
         words = len(item.text.split())
         apart = next((k for k, (a, b) in enumerate(zip(item.around, holders)) if a != b), len(holders))
@@ -161,22 +167,31 @@ def prior_inside(key: str) -> float:
     return 0.0 if prior_outside(key) else 1.0
 
 
-def element_weight(weights: dict[str, float], key: str) -> float:
-    """Learned score of an element's words, or the one that its meaning suggests."""
-    return weights[key] if key in weights else learned_weight(key, 0, 0)
+def element_weights(items: list[Item], weights: dict[str, float]) -> dict[str, float]:
+    """Learned score of the words of each element around ``items``, or the one that its meaning suggests."""
+    held: Counter = Counter()
+    for item in items:
+        if item.text:
+            words = len(item.text.split())
+            held.update(dict.fromkeys({*item.around, ""}, words))
+    found = {key: weights[key] if key in weights else learned_weight(key, 0, 0) for key in held}
+    return {key: 0.0 if key not in weights and held[key] > MOST_WORDS * held[""] else found[key] for key in held}
 
 
 def extract(page: str, weights: dict[str, float]) -> str:
     """Main text of one page: blocks joined by line feeds, white space runs as one space."""
     items = read_items(page)
     known: dict[tuple[str, ...], float] = {}
+    elements = element_weights(items, weights)
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
     for k, item in enumerate(items):
+        if item.tag in INLINE:
+            continue  # part of the text around it
         if item.tag:
             total -= max(SLIGHT, min(STRONGEST, -weights.get(f"<{item.tag}>", 0.0)))
         else:
             if item.around not in known:
-                known[item.around] = min([0.0, *(element_weight(weights, key) for key in item.around if key.split(".")[0] not in ("html", "body"))])
+                known[item.around] = min([0.0, *(elements[key] for key in item.around if key.split(".")[0] not in ("html", "body"))])
             words = len(item.text.split())
             total += words if known[item.around] >= 0 else max(-MOST_ASIDE, words * known[item.around])
         if total <= 0:
