@@ -1,9 +1,9 @@
-"""Remove passages that occurred before, by a difference-cover sample of positions.
+"""Remove passages that occurred before, by positions sampled by content.
 
 A byte goes if a string of 100 bytes that covers it also starts earlier in the
 corpus. Sorting every suffix to find such strings moves many times the corpus.
-This sample keeps the property that a difference cover has in suffix sorting:
-any two equal strings of 100 bytes are sampled at the same offset.
+Here only sampled positions are compared. The smallest hash in a string chooses
+its sample, so any two equal strings of 100 bytes are sampled at the same offset.
 
 1. Sample: of the 32-byte strings inside each 100-byte window, the one with the
    smallest hash. Neighbouring windows mostly share it, so about one position
@@ -122,14 +122,19 @@ def removed_spans(docs: DataFrame) -> DataFrame:
             columns = [pa.array(samples, pa.int64()), batch.column("doc_id").take(pa.array(ids, pa.int64())), pa.array(starts, pa.int64()), pa.array(parts, pa.binary())]
             yield pa.record_batch(columns, ["sample", "doc_id", "first", "bytes"])
 
-    mixed = marks.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("first", "more", "sample")).alias("marked"))
+    mixed = marks.where("not whole").groupBy("doc_id").agg(F.collect_set(F.struct("first", "more", "sample")).alias("marked"))
     pieces = docs.select("doc_id", "text").join(mixed, "doc_id").select("doc_id", "text", "marked").mapInArrow(cut, f"sample long, doc_id {kind}, first long, bytes binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, seen = None, np.zeros(0, np.uint64)  # windows of the last sample that came earlier
+        last = None
         for batch in batches:
+            # Rows of one document bring the same pieces, which then follow one another.
+            places = list(zip(*(batch.column(c).to_pylist() for c in ("sample", "doc_id", "first"))))
+            batch = batch.filter(pa.array([a != b for a, b in zip(places, [last, *places])], pa.bool_()))
             if not batch.num_rows:
                 continue
+            last = places[-1]
             sample, start = batch.column("sample").to_numpy(), batch.column("first").to_numpy()
             row, window = [], []
             name = []
