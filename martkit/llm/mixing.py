@@ -7,13 +7,15 @@ rates are scaled so that the largest is 1, and each document is then kept
 with the probability of its cell. The choice depends only on the document's
 id and a seed, so reruns and retried tasks agree.
 
-A few documents must not decide how much of the corpus stays. Rare values of a
-margin therefore share one target, and cells that hold next to no tokens are
-kept whole instead of setting the scale.
+A few documents must not decide how much of the corpus stays. The cells that are
+most in demand, up to one percent of all tokens, are therefore kept whole instead
+of setting the scale, and may end up short of their targets.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,7 @@ from martkit.llm.saved import saved
 
 MARGINS = ("source", "lang", "topic")
 FLATTENING = 0.9  # target share of a value ~ (its share of tokens) ** FLATTENING
-RARE = 0.01  # values with a smaller share of tokens are one value to the targets
-NEGLIGIBLE = 1e-4  # share of tokens whose rates may lie above the scale
+SCARCE = 0.01  # share of tokens whose rates may lie above the scale
 TOLERANCE = 1e-4  # largest difference allowed between a marginal share and its target
 PASSES_PER_CHECK = 2
 MOST_CHECKS = 30
@@ -50,22 +51,34 @@ def token_count(text: Column) -> Column:
 
 
 def flattened_targets(cells: DataFrame, margin: str, flattening: float = FLATTENING) -> DataFrame:
-    """Target share of each value of ``margin``: shares of tokens moved towards equal ones.
-
-    A value below :data:`RARE` gains no more than one of that share.
-    """
-    least = RARE * (cells.agg(F.sum("tokens")).first()[0] or 1)
-    tokens = F.sum("tokens")
-    by_value = cells.groupBy(margin).agg((tokens * F.pow(F.greatest(tokens, F.lit(least)), F.lit(flattening - 1))).alias("raw"))
+    """Target share of each value of ``margin``: shares of tokens moved towards equal ones."""
+    by_value = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(flattening)).alias("raw"))
     total = by_value.agg(F.sum("raw")).first()[0] or 1.0
     return by_value.select(margin, (F.col("raw") / total).alias("target"))
 
 
-def pool_rare(cells: DataFrame) -> DataFrame:
-    """Add ``source_group`` and so on to ``cells``: the value, or one group for all rare values of the margin."""
-    least = RARE * (cells.agg(F.sum("tokens")).first()[0] or 1)
-    rare = {m: F.sum("tokens").over(Window.partitionBy(m)) < least for m in MARGINS}
-    return cells.select("*", *[F.struct(rare[m].alias("rare"), F.when(~rare[m], F.col(m)).alias("value")).alias(f"{m}_group") for m in MARGINS])
+def wanted_targets(cells: DataFrame, margin: str, shares: dict[str | None, float]) -> DataFrame:
+    """Target shares of the groups of ``margin``: those of ``shares``, and what they leave for all other values together."""
+    held = {r[0] for r in cells.where(F.col(margin)["named"]).select(margin).distinct().select(f"{margin}.value").collect()}
+    absent = [str(value) for value in shares if value not in held]
+    if absent or sum(shares.values()) > 1 + TOLERANCE:
+        raise ValueError(f"target shares of {margin} must name values of the corpus and sum to at most 1; not found: {', '.join(absent) or 'none'}")
+    others = max(0.0, 1.0 - sum(shares.values()))
+    share = F.lit(others)
+    for value, wanted in shares.items():
+        share = F.when(F.col(margin)["named"] & F.col(margin)["value"].eqNullSafe(F.lit(value)), wanted).otherwise(share)
+    return cells.select(margin).distinct().select(margin, share.alias("target"))
+
+
+def target_groups(cells: DataFrame, targets: dict[str, dict[str | None, float]]) -> DataFrame:
+    """Add ``source_group`` and so on to ``cells``: the value, or one group for all values without a target if others have one."""
+    groups = []
+    for m in MARGINS:
+        named = F.lit(True)
+        if targets.get(m):
+            named = F.coalesce(F.col(m).isin([v for v in targets[m] if v is not None]), F.lit(None in targets[m]))
+        groups.append(F.struct(named.alias("named"), F.when(named, F.col(m)).alias("value")).alias(f"{m}_group"))
+    return cells.select("*", *groups)
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
@@ -76,7 +89,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     other. Values without a target get weight 0. Returns ``cells`` with
     ``weight``, a share of the mixed corpus. If the margins cannot all be met
     (no cell joins the values that would be needed), the weights after the
-    last pass are returned.
+    last pass are returned, with a warning that names the largest gap.
     """
     fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
     for margin, wanted in targets.items():
@@ -95,28 +108,46 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
                 )
         fitted = saved(fitted, "weights")
         gaps = fitted.select(F.greatest(F.lit(0.0), *[F.abs(share(m) - F.col(f"_target_{m}")) for m in targets]).alias("gap"))
-        if (gaps.agg(F.max("gap")).first()[0] or 0.0) <= TOLERANCE:
+        gap = gaps.agg(F.max("gap")).first()[0] or 0.0
+        if gap <= TOLERANCE:
             break
+    else:
+        warnings.warn(f"the targets cannot all be met: a share is {gap:.4f} off", stacklevel=2)
     return fitted.select(*cells.columns, "weight")
 
 
-def sampling_plan(docs: DataFrame, seed: int = 0, flattening: float = FLATTENING) -> DataFrame:
+def sampling_plan(
+    docs: DataFrame,
+    targets: dict[str, dict[str | None, float]] | None = None,
+    seed: int = 0,
+    flattening: float = FLATTENING,
+    topic: Column | None = None,
+) -> DataFrame:
     """Sampling decision for every row of ``docs`` (doc_id, text, source, lang).
 
+    ``targets`` maps source, lang or topic to shares of tokens by value; values
+    without one share the rest. A margin without targets gets flattened ones:
+    every value's share of tokens, raised to ``flattening``. ``topic`` is a
+    column of ``docs``, by default :func:`text_topic`.
     Returns doc_id, source, lang, topic, n_tokens, rate (weight of the
     document's cell over its tokens, 1 on average), probability and sampled.
     Null sources and languages are values of their own; empty and null texts
     have one token. Repeated rows get equal decisions. An empty table gives
     an empty result. Other columns are ignored.
     """
-    topic, tokens = text_topic(F.col("text")).alias("topic"), token_count(F.col("text")).alias("n_tokens")
-    counted = saved(docs.select("doc_id", "source", "lang", topic, tokens), "counted")
+    topic = text_topic(F.col("text")) if topic is None else topic
+    counted = saved(docs.select("doc_id", "source", "lang", topic.alias("topic"), token_count(F.col("text")).alias("n_tokens")), "counted")
     cells = saved(counted.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("tokens")), "cells")
-    pooled = saved(pool_rare(cells), "pooled-cells")
-    weights = rake(pooled, {g: flattened_targets(pooled, g, flattening) for g in (f"{m}_group" for m in MARGINS)})
+    targets = targets or {}
+    grouped = saved(target_groups(cells, targets), "grouped-cells")
+    shares = {
+        f"{m}_group": wanted_targets(grouped, f"{m}_group", targets[m]) if targets.get(m) else flattened_targets(grouped, f"{m}_group", flattening)
+        for m in MARGINS
+    }
+    weights = rake(grouped, shares)
     total = cells.agg(F.sum("tokens")).first()[0] or 1
     rates = weights.select(*MARGINS, "tokens", (F.col("weight") * total / F.col("tokens")).alias("rate"))
-    most = rates.agg(F.percentile(F.round("rate", 6), F.lit(1 - NEGLIGIBLE), F.col("tokens"))).first()[0] or 1.0
+    most = rates.agg(F.percentile(F.round("rate", 6), F.lit(1 - SCARCE), F.col("tokens"))).first()[0] or 1.0
 
     keys = [counted[m].eqNullSafe(rates[m]) for m in MARGINS]
     draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 31)) / float(1 << 31)
@@ -127,7 +158,7 @@ def sampling_plan(docs: DataFrame, seed: int = 0, flattening: float = FLATTENING
     )
 
 
-def sample_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+def sample_documents(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = None, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that :func:`sampling_plan` samples, with all their columns."""
-    chosen = sampling_plan(docs, seed).where("sampled").select(F.col("doc_id").alias("_id")).distinct()
+    chosen = sampling_plan(docs, targets, seed).where("sampled").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_id"]), "left_semi")
