@@ -58,8 +58,8 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`mark_duplicates` keeps, with all their columns."""
-    kept = mark_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    marked = docs.withColumn("_digest_of", text_digest(docs["text"]))
-    joined = marked.join(kept, marked["doc_id"].eqNullSafe(kept["_id"]) & (marked["_digest_of"] == kept["_digest"]))
-    repeats = Window.partitionBy("_id", "_digest").orderBy(F.lit(0))
-    return joined.withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1").select(*docs.columns)
+    kept = mark_duplicates(docs).where("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest"))
+    rows = docs.select(F.struct("*").alias("doc"), text_digest(docs["text"]).alias("text_digest"))
+    joined = rows.join(kept, rows["doc.doc_id"].eqNullSafe(kept["id"]) & (rows["text_digest"] == kept["digest"]))
+    repeats = Window.partitionBy("id", "digest").orderBy(F.lit(0))
+    return joined.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("doc.*")

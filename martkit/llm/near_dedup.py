@@ -248,8 +248,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each component of ``docs``, with all its columns; rows without an id all stay."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]))
-    alone = F.when(F.col("_id").isNull(), F.monotonically_increasing_id())
-    repeats = Window.partitionBy("_id", "_alone").orderBy(F.lit(0))
-    return rows.withColumn("_alone", alone).withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1").select(*docs.columns)
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"))
+    rows = rows.join(kept, rows["doc.doc_id"].eqNullSafe(kept["id"]))
+    alone = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
+    repeats = Window.partitionBy("id", "alone").orderBy(F.lit(0))
+    return rows.withColumn("alone", alone).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1").select("doc.*")

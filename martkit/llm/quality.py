@@ -134,6 +134,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_D
         yield pa.record_batch([[scores.tobytes()], [bias]], ["scores", "bias"])
 
     model = chosen.repartition(1).mapInArrow(fit_rows, "scores binary, bias double").first()
+    if model is None:  # Spark knows that there are no rows and runs no task
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int32))
     return np.frombuffer(bytes(model["scores"]), np.float32), model["bias"]
 
 

@@ -128,6 +128,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str, most: int = TRAINING_D
 
     chosen = labeled_sample(docs, labels, label, most)
     model = chosen.repartition(1).mapInArrow(fit_rows, "weights binary, bias double").first()
+    if model is None:  # Spark knows that there are no rows and runs no task
+        return fit(pa.array([], pa.string()), np.zeros(0, np.int32))
     return np.frombuffer(bytes(model["weights"]), np.float32), model["bias"]
 
 

@@ -81,6 +81,7 @@ def with_purity(pages: DataFrame) -> DataFrame:
     """Add template and purity (share of blocked pages) to rows of host, path, and label: blocked (1), allowed (0) or null."""
     total = pages.agg(F.avg("label")).first()[0] or 0.0
     host = pages.where("label IS NOT NULL").groupBy("host").agg(F.count(F.lit(1)).alias("_pages"), F.sum("label").alias("_blocked"))
+    host = saved(host, "hosts")  # of known size, so a busy host's pages are only moved if there are too many hosts to send out
     rows = pages.join(host, "host", "left").select(
         *pages.columns, split_path(F.col("path")).alias("_segments"), F.lit("").alias("template"),
         F.coalesce(smoothed(F.col("_blocked"), F.col("_pages"), F.lit(total)), F.lit(total)).alias("purity"),

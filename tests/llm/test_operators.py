@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -9,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from martkit.llm import exact_dedup, fingerprints, lattice_model, main_text, mixing, near_dedup, packing, quality, repeated_passages, toxicity
 
@@ -170,8 +172,6 @@ def test_lattice_sums_all_segmentations():
 
 
 def test_lattice_scores(docs, rows):
-    from pyspark.sql import functions as F
-
     found = by_id(lattice_model.score_texts(docs, F.col("doc_id") % 2 == 0, F.col("lang"), os.environ["TOKENIZER_DIR"]))
     counts = collections.Counter()
     tokens = {i: [*re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), "\n"] for i, t, *_ in rows}
@@ -186,8 +186,6 @@ def test_lattice_scores(docs, rows):
 
 def test_lattice_scores_know_every_language(spark):
     """Twelve made-up languages with words of their own; each has one text that isn't learned from."""
-    from pyspark.sql import functions as F
-
     rows = []
     for k in range(12):
         words = [f"{'abcdefghijkl'[k]}{a}{b}" for a in "aeiou" for b in "nrst"]
@@ -256,6 +254,70 @@ def test_main_text_uses_what_was_learned_of_every_element(spark):
     assert len(found) == 5 and found[5] == ""
 
 
+def test_main_text_keeps_links_lists_and_tables(spark):
+    """Made-up pages: links and lists occur only in the menus of the labelled ones."""
+    menu = "<nav><ul>" + "".join(f'<li><a href="/{k}">menu {k}</a></li>' for k in range(9)) + "</ul></nav>"
+    labelled = [f"<body>{menu}<article><h1>Title {k}</h1><p>Words of an article</p><p>and more of them</p></article></body>" for k in range(30)]
+    linked = "".join(f'<p>Some words with <a href="/{k}">a link</a> and more.</p>' for k in range(5))
+    items = "".join(f'<li><a href="/{k}">item {k}</a></li>' for k in range(20))
+    asked = {
+        100: (linked, "\n".join(["Some words with a link and more."] * 5)),
+        101: (f"<p>Short start</p><ul>{items}</ul>", "\n".join(["Short start", *(f"item {k}" for k in range(20))])),
+        102: ("<p>Figures</p><table><tr><td>1</td><td>two</td></tr><tr><td>3</td><td>four</td></tr></table>", "Figures\n1\ntwo\n3\nfour"),
+        103: (f'<div class="layout has-sidebar"><p>One two three four five.</p>{linked}<div class="sidebar">Aside</div></div>', "One two three four five.\n" + "\n".join(["Some words with a link and more."] * 5)),
+        104: (f'<form id="search-page"><div>{linked}</div></form>', "\n".join(["Some words with a link and more."] * 5)),
+    }
+    pages = list(enumerate(labelled)) + [(k, f"<body>{menu}{page}<footer>About us</footer></body>") for k, (page, _) in asked.items()]
+    frame = spark.createDataFrame([(k, "", page) for k, page in pages], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_pages(frame, main_text.learn_counts(frame)).collect()}
+    assert {k: found[k] for k in asked} == {k: text for k, (_, text) in asked.items()}
+    assert found[3] == "Title 3\nWords of an article\nand more of them"
+
+
+def test_lattice_scores_are_probabilities(spark):
+    """All texts of up to six of the words a and b, made up for the test, after training on "a a a" and "b" in two languages."""
+    texts = [" ".join(w) for n in range(7) for w in itertools.product("ab", repeat=n)]
+    rows = [(k, "a a a", "x") for k in range(200)] + [(200 + k, "b", "y") for k in range(50)] + [(1000 + k, t, None) for k, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scores = lattice_model.score_texts(frame, F.col("doc_id") < 1000, F.col("lang"), os.environ["TOKENIZER_DIR"])
+    total = sum(10 ** r["score"] for r in scores.where("doc_id >= 1000").collect())
+    assert 0.5 < total <= 1
+
+
+def test_lattice_scores_of_a_file_without_words(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([(900 + k, None, "en", "s", "x") for k in range(5)], SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/docs")
+    frame = spark.read.parquet(f"{tmp_path}/docs")
+    found = by_id(lattice_model.score_texts(frame, F.lit(True), F.col("lang"), os.environ["TOKENIZER_DIR"]))
+    assert len(found) == frame.count() and len({found[k]["score"] for k in range(900, 905)}) == 1
+
+
+def test_repeated_passages_of_repeated_rows(docs):
+    once, twice = (by_id(repeated_passages.remove_repeated(d)) for d in (docs, docs.union(docs)))
+    assert once == twice and any(r["n_removed"] for r in once.values())
+
+
+def test_mixing_to_given_shares_and_many_small_sources(spark):
+    """Made-up corpus of 400 sources of 5 to 50 documents."""
+    rows = [(1000 * s + k, "word " * 9, "en" if k % 2 else "de", f"s{s}") for s in range(400) for k in range(5 + s % 10 * 5)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    plan = mixing.sampling_plan(frame).groupBy("source").agg(F.count("*").alias("n"), F.first("rate").alias("rate"))
+    rate = {r["n"]: r["rate"] for r in plan.collect()}
+    assert len(rate) == 10 and abs(rate[5] / rate[50] - 10 ** (1 - mixing.FLATTENING)) < 0.01
+    wanted = {"source": {f"s{s}": 0.5 / 40 for s in range(9, 400, 10)}, "lang": {"de": 0.3}}
+    kept = mixing.sample_documents(frame, wanted).collect()
+    assert abs(sum(r["lang"] == "de" for r in kept) / len(kept) - 0.3) < 0.05
+    assert abs(sum(r["source"] in wanted["source"] for r in kept) / len(kept) - 0.5) < 0.06
+    with pytest.raises(ValueError, match="nowhere"):
+        mixing.sampling_plan(frame, {"source": {"nowhere": 0.1}})
+
+
+def test_extra_columns_stay(docs):
+    marked = docs.withColumns({c: F.lit(1) for c in ("_id", "id", "digest", "repeat", "alone", "doc", "n_shingles", "component_id")})
+    for drop in (exact_dedup.drop_duplicates, near_dedup.drop_near_duplicates, mixing.sample_documents):
+        assert drop(marked).columns == marked.columns and drop(marked).count() == drop(docs).count()
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (
@@ -263,3 +325,8 @@ def test_empty_tables(docs):
         fingerprints.fingerprint_edits(none), packing.pack(packing.token_pieces(none, os.environ["TOKENIZER_DIR"])), mixing.sampling_plan(none),
     ):
         assert result.count() == 0
+    labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
+    for model in (quality, toxicity):
+        assert model.score_documents(none, model.train(none, labels, "quality")).count() == 0
+        assert model.score_documents(docs, model.train(docs, labels, "quality")).count() == docs.count()
+    assert lattice_model.score_texts(none, F.lit(True), F.col("lang"), os.environ["TOKENIZER_DIR"]).count() == 0
