@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import exact_dedup, fingerprints, lattice_model, lexical_search, main_text, mixing, near_dedup, packing, quality, repeated_passages, toxicity, url_templates
+from martkit.llm import exact_dedup, lattice_model, lexical_search, main_text, mixing, near_dedup, packing, quality, repeated_passages, toxicity, url_templates
 from martkit.llm.url_templates import Rule
 from martkit.sources.tables import table_path
 
@@ -68,11 +68,6 @@ def main_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.extract_pages(pages, main_text.learn_counts(pages))
 
 
-def fingerprint_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, with their likeness."""
-    return fingerprints.fingerprint_edits(_table(spark, data_dir, "documents"))
-
-
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near copies that every document belongs to."""
     return near_dedup.near_duplicates(_table(spark, data_dir, "documents"))

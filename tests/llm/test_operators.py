@@ -94,16 +94,20 @@ def test_repeated_passages(docs, rows):
     assert found[36]["n_removed"] > 100
 
 
+def jaccard(one, other):
+    sets = [{tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} for w in (one.lower().split(), other.lower().split())]
+    return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
+
+
 def test_fingerprints(docs, rows):
-    found = by_id(fingerprints.fingerprint_edits(docs))
-    for (i, text, *_), (_, following, *_) in zip(rows, rows[1:] + rows[:1]):
-        text, following = text or "", following or ""
-        half = len(text) // 2
-        assert found[i]["n_chars"] == len(text)
-        assert found[i]["edited_sha256"] == hashlib.sha256((text[: len(text) - half] + following[:half]).encode()).hexdigest()
-    a, b = fingerprints.fingerprints(pa.array([rows[5][1], rows[9][1]]))
-    assert fingerprints.likeness(a, a) == 1
-    assert abs(fingerprints.likeness(a, b) - 191 / 201) < 0.1
+    found = by_id(fingerprints.fingerprint_documents(docs))
+    prints = {i: bytes.fromhex(r["fingerprint"]) for i, r in found.items()}
+    texts = [(i, text) for i, text, *_ in rows if (text or "").split()]
+    for i, one in texts:
+        for k, other in texts:
+            assert abs(fingerprints.likeness(prints[i], prints[k]) - jaccard(one, other)) < 0.13
+            assert (prints[i] == prints[k]) or one.lower().split() != other.lower().split()
+    assert {prints[i] for i, text, *_ in rows if not (text or "").split()} == {b""}
 
 
 def test_packing(docs, rows):
@@ -322,7 +326,7 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for result in (
         exact_dedup.mark_duplicates(none), near_dedup.near_duplicates(none), repeated_passages.remove_repeated(none),
-        fingerprints.fingerprint_edits(none), packing.pack(packing.token_pieces(none, os.environ["TOKENIZER_DIR"])), mixing.sampling_plan(none),
+        fingerprints.fingerprint_documents(none), packing.pack(packing.token_pieces(none, os.environ["TOKENIZER_DIR"])), mixing.sampling_plan(none),
     ):
         assert result.count() == 0
     labels = docs.sparkSession.createDataFrame([], "doc_id long, quality int")
