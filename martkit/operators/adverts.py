@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.timeutil import utc_date
+
 WORD_CHAR = r"[\p{L}\p{Nd}_]"
 NOT_WORD = r"[^\p{L}\p{Nd}_]+"
 
@@ -58,3 +60,19 @@ def mention_pairs(adverts: DataFrame, terms: DataFrame) -> DataFrame:
 
     pairs = F.flatten(F.transform("terms", with_later))
     return found.select("level", F.inline(pairs)).groupBy("level", "term_a", "term_b").agg(F.count(F.lit(1)).alias("adverts"))
+
+
+def demand_trend(adverts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per month and term, the share of jobs that mention the term, and the share in the month before with jobs.
+
+    Adverts with the same title, body and level are one job of the month in which it was first posted.
+    """
+    job = F.sha2(F.to_json(F.struct("title", "body", "level")), 256)
+    jobs = adverts.groupBy(job.alias("job")).agg(F.min("advert_id").alias("advert_id"), F.trunc(utc_date(F.min("posted_at")), "month").alias("month"))
+    jobs = jobs.select("advert_id", "month")
+    found = mentions(adverts, terms).select("advert_id", "term").join(jobs, "advert_id").groupBy("month", "term").agg(F.count(F.lit(1)).alias("mentioning"))
+    names = [r[0] for r in terms.select("term").distinct().collect()]  # the configured list
+    months = jobs.groupBy("month").agg(F.count(F.lit(1)).alias("jobs")).select("*", F.explode(F.lit(names)).alias("term"))
+    counted = months.join(found, ["month", "term"], "left").select("month", "term", "jobs", F.coalesce("mentioning", F.lit(0)).alias("mentioning"))
+    shares = counted.withColumn("share_percent", F.col("mentioning") * 100.0 / F.col("jobs"))
+    return shares.withColumn("previous_percent", F.lag("share_percent").over(Window.partitionBy("term").orderBy("month")))

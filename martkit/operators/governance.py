@@ -20,6 +20,7 @@ from martkit.functions.timeutil import utc_date
 # Policies are configuration; above this many rows they are not broadcast.
 BROADCAST_POLICY_ROWS = 100_000
 
+POLICY_KEY = ("policy_id", "user_name", "table_name", "privilege")
 STAFF_COLUMNS = ("ssn", "name", "location")
 
 REQUEST_SCHEMA = StructType(
@@ -55,6 +56,7 @@ def _policies_by_privilege(policies: DataFrame) -> DataFrame:
         F.lower("privilege").alias("_privilege"),
         F.struct(
             F.col("policy_id"),
+            F.struct(*POLICY_KEY).alias("row"),
             F.col("user_name").alias("user"),
             F.lower("table_name").alias("table"),
             F.transform("excluded_columns", lambda c: F.lower(c)).alias("excluded"),
@@ -63,19 +65,8 @@ def _policies_by_privilege(policies: DataFrame) -> DataFrame:
     return enabled.groupBy("_privilege").agg(F.collect_list("p").alias("_policies"))
 
 
-def decide(requests: DataFrame, policies: DataFrame, broadcast_policies: bool | None = None) -> DataFrame:
-    """Decision per request: allow with the smallest allowing policy_id, else deny.
-
-    Matching: user exactly or '*', table ignoring case or '*', privilege
-    ignoring case. Requested columns: NULL elements ignored, case ignored,
-    '*' anywhere means every column (allowed only with no exclusions). A
-    NULL or empty column list is denied.
-
-    Policies are folded into one row per privilege and joined on it, so
-    each request meets at most one small array and is decided in place:
-    with the policy table broadcast (its row count checked) the whole audit
-    is a map-only pass over the requests, with no shuffle.
-    """
+def _with_policies(requests: DataFrame, policies: DataFrame, broadcast_policies: bool | None) -> DataFrame:
+    """Requests with the policies of their privilege that match them (_matching), and those of them that allow them (_allowing)."""
     cols = F.transform(F.filter("columns", lambda c: c.isNotNull()), lambda c: F.lower(c))
     req = requests.select(
         "request_id", "user_name", "requested_at", "table_name",
@@ -90,19 +81,35 @@ def decide(requests: DataFrame, policies: DataFrame, broadcast_policies: bool |
     star = F.exists("_cols", lambda c: c == F.lit("*"))
     usable = F.col("_cols").isNotNull() & (F.size("_cols") > 0)
 
-    def allows(p):
-        covered = F.when(star, F.size(p["excluded"]) == 0).otherwise(
-            ~F.exists("_cols", lambda c: F.array_contains(p["excluded"], c))
+    def matches(p):
+        return ((p["user"] == F.col("user_name")) | (p["user"] == F.lit("*"))) & (
+            (p["table"] == F.lower("table_name")) | (p["table"] == F.lit("*"))
         )
-        return (
-            ((p["user"] == F.col("user_name")) | (p["user"] == F.lit("*")))
-            & ((p["table"] == F.lower("table_name")) | (p["table"] == F.lit("*")))
-            & covered
+
+    def covers(p):
+        return usable & F.when(star, F.size(p["excluded"]) == 0).otherwise(
+            ~F.exists("_cols", lambda c: F.array_contains(p["excluded"], c))
         )
 
-    allowing = F.filter(F.coalesce("_policies", F.array()), allows)
-    policy_id = F.when(usable, F.array_min(F.transform(allowing, lambda p: p["policy_id"])))
-    decided = joined.select("request_id", "user_name", "requested_at", policy_id.alias("policy_id"))
+    matched = joined.withColumn("_matching", F.filter(F.coalesce("_policies", F.array()), matches))
+    return matched.withColumn("_allowing", F.filter("_matching", covers))
+
+
+def decide(requests: DataFrame, policies: DataFrame, broadcast_policies: bool | None = None) -> DataFrame:
+    """Decision per request: allow with the smallest allowing policy_id, else deny.
+
+    Matching: user exactly or '*', table ignoring case or '*', privilege
+    ignoring case. Requested columns: NULL elements ignored, case ignored,
+    '*' anywhere means every column (allowed only with no exclusions). A
+    NULL or empty column list is denied.
+
+    Policies are folded into one row per privilege and joined on it, so
+    each request meets at most one small array and is decided in place:
+    with the policy table broadcast (its row count checked) the whole audit
+    is a map-only pass over the requests, with no shuffle.
+    """
+    policy_id = F.array_min(F.transform("_allowing", lambda p: p["policy_id"]))
+    decided = _with_policies(requests, policies, broadcast_policies).select("request_id", "user_name", "requested_at", policy_id.alias("policy_id"))
     return decided.select(
         "request_id", "user_name", "requested_at",
         F.when(F.col("policy_id").isNotNull(), F.lit("allow")).otherwise(F.lit("deny")).alias("decision"),
@@ -110,6 +117,21 @@ def decide(requests: DataFrame, policies: DataFrame, broadcast_policies: bool |
     )
 
 
+def grant_usage(requests: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per policy row: requests that it matches, allows, and alone allows, and when it last allowed one.
+
+    Counts are added up in the tasks that read the requests.
+    """
+    checked = _with_policies(requests, policies, None).select("requested_at", "_allowing", F.explode("_matching").alias("p"))
+    allowed = F.array_contains("_allowing", F.col("p"))
+    used = checked.groupBy("p.row").agg(
+        F.count(F.lit(1)).alias("matched"), F.count_if(allowed).alias("allowed"), F.count_if(allowed & (F.size("_allowing") == 1)).alias("needed"),
+        F.max(F.when(allowed, F.col("requested_at"))).alias("last_allowed_at"),
+    )
+    rows = policies.select(*POLICY_KEY, F.struct(*POLICY_KEY).alias("row")).join(used, "row", "left")
+    return rows.select(*POLICY_KEY, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("matched", "allowed", "needed")], "last_allowed_at")
+
+
 def denials_by_user(decisions: DataFrame) -> DataFrame:
     """Requests and denials per (user name as logged, UTC day)."""
     return decisions.groupBy("user_name", utc_date(F.col("requested_at")).alias("day")).agg(

@@ -50,3 +50,14 @@ def sequence_numbers(
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the total order of :func:`running_total`."""
     return running_total(df, name, F.lit(1), bucket, order, partition_by)
+
+
+def previous_value(df: DataFrame, name: str, value: Column, bucket: list[Column], order: list[Column]) -> DataFrame:
+    """Add ``name``: ``value`` of the row before each one in the total order of :func:`running_total`, null for the first."""
+    buckets = [f"_bucket{i}" for i in range(len(bucket))]
+    rows = df.select("*", *[b.alias(n) for b, n in zip(bucket, buckets)], value.alias("_value"))
+    last = rows.groupBy(*buckets).agg(F.max_by("_value", F.struct(*order)).alias("_last"))
+    before = last.select(*buckets, F.lag("_last").over(Window.orderBy(*buckets)).alias("_before"))
+    inside = Window.partitionBy(*buckets).orderBy(*order)
+    rows = rows.withColumn("_within", F.lag("_value").over(inside)).withColumn("_first", F.row_number().over(inside) == 1)
+    return rows.join(before, buckets).select(*df.columns, F.when(F.col("_first"), F.col("_before")).otherwise(F.col("_within")).alias(name))

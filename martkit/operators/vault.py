@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -178,3 +178,19 @@ def keyed_full(staged: DataFrame) -> DataFrame:
         parts = e.part_columns()
         cols += [business_key(*parts).alias(e.bkey), hash_key(*parts).alias(e.hkey)]
     return staged.select(*cols)
+
+
+def transaction_versions(keyed_full: DataFrame) -> DataFrame:
+    """Every profit that a transaction has had, file by file in arrival order.
+
+    ``keyed_full`` has the rows' ``arrival``. A file counts with its first row
+    of a transaction; a later file with another profit starts a new version.
+    """
+    file = [F.col("arrival.exported_at").alias("valid_from"), F.col("arrival.src_file").alias("src_file")]
+    profits = keyed_full.groupBy("hkey_transaction", *file).agg(F.min_by("profit", "arrival").alias("profit"))
+    in_order = Window.partitionBy("hkey_transaction").orderBy("valid_from", "src_file")
+    started = profits.withColumn("_before", F.lag("profit").over(in_order)).where("_before is null or _before <> profit")
+    return started.select(
+        "hkey_transaction", F.row_number().over(in_order).alias("version_no"), "profit", "src_file", "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+    )

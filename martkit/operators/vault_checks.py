@@ -82,3 +82,20 @@ def staging_reconciliation(staged: DataFrame, link: DataFrame, satellites: dict[
     both = totals(staged, "staged", "staged_rows").join(totals(sales, "vault", "vault_transactions"), "region", "full")
     columns = ["staged_rows", "staged_sales", "staged_profit", "vault_transactions", "vault_sales", "vault_profit"]
     return both.select("region", *[F.coalesce(c, F.lit(0).cast(both.schema[c].dataType)).alias(c) for c in columns])
+
+
+def repeated_keys(table: DataFrame, key: str) -> DataFrame:
+    """One row: rows of a stored table, values of ``key`` held by several rows, and those of them whose rows differ otherwise.
+
+    ``loaded_at`` may differ without a conflict.
+    """
+    others = F.xxhash64(*[c for c in table.columns if c not in (key, "loaded_at")], F.lit(0))
+    held = table.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(others).alias("a"), F.max(others).alias("b"))
+    return held.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_found"), F.count_if(F.col("n") > 1).alias("repeated_keys"), F.count_if(F.col("a") != F.col("b")).alias("conflicting_keys")
+    )
+
+
+def first_loaded(table: DataFrame, key: str) -> DataFrame:
+    """One row of ``table`` for each value of ``key``: the one loaded first."""
+    return table.groupBy(key).agg(F.min_by(F.struct("*"), "loaded_at").alias("_row")).select("_row.*")

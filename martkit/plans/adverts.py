@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators.adverts import mention_pairs, mention_ranking
+from martkit.operators.adverts import demand_trend, mention_pairs, mention_ranking
 from martkit.sources.tables import read_table
 
 
@@ -19,3 +19,8 @@ def mention_ranking_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def mention_pairs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms that adverts of one level ask for together."""
     return mention_pairs(read_table(spark, data_dir, "job_adverts"), read_table(spark, data_dir, "skill_terms", spread=False))
+
+
+def demand_trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of jobs that ask for each term."""
+    return demand_trend(read_table(spark, data_dir, "job_adverts"), read_table(spark, data_dir, "skill_terms", spread=False))

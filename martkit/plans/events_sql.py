@@ -150,3 +150,46 @@ FROM counts"""
 MENTION_PAIRS_SQL = f"""WITH {MENTIONS_CTE}
 SELECT a.level, a.term AS term_a, b.term AS term_b, count(*) AS adverts
 FROM hits a JOIN hits b ON a.advert_id = b.advert_id AND a.term < b.term GROUP BY ALL"""
+
+GRANT_USAGE_SQL = """WITH req AS (
+  SELECT request_id, requested_at, user_name, lower(table_name) AS tab, lower(privilege) AS priv,
+    list_transform(list_filter(columns, lambda c: c IS NOT NULL), lambda c: lower(c)) AS cols
+  FROM access_requests
+),
+matches AS (
+  SELECT p.policy_id, p.user_name, p.table_name, p.privilege, r.request_id, r.requested_at,
+    coalesce(len(r.cols) > 0 AND CASE WHEN list_contains(r.cols, '*') THEN len(p.excluded_columns) = 0
+      ELSE NOT list_has_any(r.cols, list_transform(p.excluded_columns, lambda c: lower(c))) END, false) AS allows
+  FROM access_policies p JOIN req r ON p.is_enabled AND lower(p.privilege) = r.priv
+    AND (p.user_name = r.user_name OR p.user_name = '*') AND (lower(p.table_name) = r.tab OR p.table_name = '*')
+),
+n AS (SELECT *, count(*) FILTER (WHERE allows) OVER (PARTITION BY request_id) AS allowing FROM matches)
+SELECT p.policy_id, p.user_name, p.table_name, p.privilege, count(n.request_id) AS matched, count(*) FILTER (WHERE n.allows) AS allowed,
+  count(*) FILTER (WHERE n.allows AND n.allowing = 1) AS needed, max(n.requested_at) FILTER (WHERE n.allows) AS last_allowed_at
+FROM access_policies p LEFT JOIN n USING (policy_id, user_name, table_name, privilege) GROUP BY ALL"""
+
+DEMAND_TREND_SQL = f"""WITH {MENTIONS_CTE},
+jobs AS (
+  SELECT min(advert_id) AS advert_id, CAST(date_trunc('month', timezone('UTC', min(posted_at))) AS DATE) AS month
+  FROM job_adverts GROUP BY title, body, level
+),
+months AS (SELECT month, count(*) AS jobs FROM jobs GROUP BY month),
+found AS (SELECT month, term, count(DISTINCT advert_id) AS n FROM jobs JOIN hits USING (advert_id) GROUP BY ALL),
+shares AS (
+  SELECT m.month, t.term, m.jobs, coalesce(f.n, 0) AS mentioning, coalesce(f.n, 0) * 100.0 / m.jobs AS share_percent
+  FROM months m CROSS JOIN (SELECT DISTINCT term FROM skill_terms) t LEFT JOIN found f ON f.month = m.month AND f.term = t.term
+)
+SELECT *, lag(share_percent) OVER (PARTITION BY term ORDER BY month) AS previous_percent FROM shares"""
+
+TRACK_SQL = f"""WITH {POSITIONS_CTE},
+b AS (
+  SELECT timestamp, latitude, longitude, timestamp - lag(timestamp) OVER w AS seconds, radians(latitude) AS la, radians(longitude) AS lo,
+    lag(radians(latitude)) OVER w AS la0, lag(radians(longitude)) OVER w AS lo0
+  FROM positions WINDOW w AS (ORDER BY timestamp)
+),
+d AS (
+  SELECT *, CASE WHEN la0 IS NOT NULL
+    THEN 12742 * asin(sqrt(least(1, pow(sin((la - la0) / 2), 2) + cos(la) * cos(la0) * pow(sin((lo - lo0) / 2), 2)))) END AS km
+  FROM b
+)
+SELECT timestamp, latitude, longitude, seconds, round(km, 6) AS distance_km, round(km * 3600 / seconds, 4) AS speed_kmh FROM d"""

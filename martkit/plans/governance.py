@@ -52,3 +52,8 @@ def access_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def denials_by_user_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.denials_by_user(G.decide(requests(spark, data_dir), policies(spark, data_dir)))
+
+
+def grant_usage_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each access grant is used and needed."""
+    return G.grant_usage(requests(spark, data_dir), policies(spark, data_dir))

@@ -28,6 +28,7 @@ def reference_sql() -> dict[str, str]:
         "vault_link_integrity": R.LINK_INTEGRITY_SQL,
         "transaction_key_conflicts": R.TRANSACTION_KEY_CONFLICTS_SQL,
         "vault_staging_reconciliation": R.RECONCILIATION_SQL,
+        "sat_transaction_history": R.TRANSACTION_VERSIONS_SQL,
         "report_top_profit": R.TOP_PROFIT_SQL,
         "location_attribute_conflicts": R.LOCATION_ATTRIBUTE_CONFLICTS_SQL,
     }
@@ -45,6 +46,8 @@ def reference_sql() -> dict[str, str]:
         "feed_outages": EV.OUTAGES_SQL,
         "error_digest": EV.ERROR_DIGEST_SQL,
         "skill_pairs": EV.MENTION_PAIRS_SQL,
+        "skill_demand_trend": EV.DEMAND_TREND_SQL,
+        "access_grant_usage": EV.GRANT_USAGE_SQL,
         "access_audit": EV.ACCESS_AUDIT_SQL,
         "access_denials_by_user": EV.DENIALS_BY_USER_SQL,
         "skill_mention_ranking": EV.MENTION_RANKING_SQL,

@@ -25,9 +25,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from martkit.operators import marts as M
 from martkit.operators import staging as S
 from martkit.operators import vault as V
-from martkit.operators.vault_checks import link_integrity, location_attribute_conflicts, staging_reconciliation, transaction_key_conflicts
+from martkit.operators.vault_checks import (
+    first_loaded, link_integrity, location_attribute_conflicts, repeated_keys, staging_reconciliation, transaction_key_conflicts,
+)
 from martkit.session import work_dir
-from martkit.sources.tables import read_table, spread_rows, stored_table
+from martkit.sources.tables import read_table, replace_table, spread_rows, stored_table
 
 # Load time stamped on rows by the named queries, so their output is
 # reproducible; jobs take the run's own load time.
@@ -215,6 +217,11 @@ def reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_reconciliation(spark.read.parquet(layout.path("keyed_staging")), v.link, v.satellites)
 
 
+def transaction_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every transaction's profit across the export files."""
+    return V.transaction_versions(V.keyed_full(_arrivals(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- jobs
 
 AUDIT_SCHEMA = StructType([StructField("table_name", StringType()), StructField("rows_added", LongType())])
@@ -480,6 +487,29 @@ def incremental_load_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental_load(spark, retail_rows(spark, data_dir), root)
 
 
+REPAIR_SCHEMA = "table_name string, key_column string, rows_found long, repeated_keys long, conflicting_keys long, rows_left long"
+
+
+def repair_vault(spark: SparkSession, root: str) -> DataFrame:
+    """Check every primary and unique key of the stored vault and remove surplus rows; the row loaded first stays.
+
+    Returns one row per table and key. Only tables with repeated keys are
+    written anew; their old versions stay beside them. Running it again changes nothing.
+    """
+    layout = WarehouseLayout(root)
+    keys = {f"hub_{e.name}": [e.bkey, e.hkey] for e in V.ENTITIES} | {f"sat_{e.name}": [e.hkey] for e in V.ENTITIES} | {LAST_TABLE: [V.LINK_KEY]}
+    report = []
+    for table, columns in keys.items():
+        stored = spark.read.parquet(layout.path(table))
+        found = [repeated_keys(stored, key).first() for key in columns]
+        rows_left = found[0].rows_found
+        if found[0].repeated_keys:
+            replace_table(first_loaded(stored, columns[0]), layout.path(table))
+            rows_left = spark.read.parquet(layout.path(table)).count()
+        report += [(table, key, *counts, rows_left) for key, counts in zip(columns, found)]
+    return spark.createDataFrame(report, REPAIR_SCHEMA)
+
+
 class LoadStopped(Exception):
     """The load was told to stop."""
 

@@ -261,6 +261,20 @@ FROM link_sales l"""
     for n in _LINK_ORDER
 )
 
+TRANSACTION_VERSIONS_SQL = f"""WITH {CHECKED_CTE},
+{STAGED_CTE},
+{KEYED_CTE},
+places AS (
+  SELECT row_number() OVER (ORDER BY exported_at, src_file, line_no) AS id, exported_at, src_file FROM checked WHERE len(reasons) = 0
+),
+f AS (
+  SELECT hkey_transaction, exported_at, src_file, arg_min(profit, id) AS profit FROM keyed JOIN places USING (id) GROUP BY ALL
+),
+v AS (SELECT *, lag(profit) OVER (PARTITION BY hkey_transaction ORDER BY exported_at, src_file) AS before FROM f)
+SELECT hkey_transaction, CAST(row_number() OVER w AS INTEGER) AS version_no, profit, src_file, exported_at AS valid_from,
+  lead(exported_at) OVER w AS valid_to
+FROM v WHERE before IS DISTINCT FROM profit WINDOW w AS (PARTITION BY hkey_transaction ORDER BY exported_at, src_file)"""
+
 RECONCILIATION_SQL = f"""WITH {VAULT_CTES},
 s AS (SELECT region, count(*) AS n, sum(sales) AS sales, sum(profit) AS profit FROM staged GROUP BY region),
 v AS (

@@ -7,6 +7,8 @@ that write them, not by the storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -84,3 +86,20 @@ def counted_write(df: DataFrame, path: str, mode: str, name: str, partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get["rows"])
+
+
+def replace_table(df: DataFrame, path: str) -> str | None:
+    """Put ``df``, which may read the table at ``path``, in that table's place; returns where the old table now lies.
+
+    The new table is complete before the folders are switched by two renames.
+    A stop between them leaves both versions beside ``path``.
+    """
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    target, new, old = folder(path.rstrip("/")), folder(f"{path.rstrip('/')}.new-{version}"), folder(f"{path.rstrip('/')}.old-{version}")
+    df.write.parquet(new.toString())
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaced = files.exists(target)
+    if (replaced and not files.rename(target, old)) or not files.rename(new, target):
+        raise OSError(f"could not replace {path}")
+    return old.toString() if replaced else None

@@ -86,6 +86,25 @@ def test_restart_after_a_stop_equals_an_unbroken_load(spark, three_files, unbrok
     assert before <= {r["loaded_at"] for r in R.loaded_table(spark, R.WarehouseLayout(root), "link_sales", V.link_schema()).collect()}
 
 
+def test_repair_removes_keys_stored_twice(spark, three_files, tmp_path):
+    root, again = str(tmp_path / "wh"), str(tmp_path / "again")
+    R.warehouse_load(spark, three_files, root, T1)
+    expected = {t: vault_rows(spark, root, t) for t in R.VAULT_TABLES}
+    layout = R.WarehouseLayout(again)
+    later = R.staged(three_files.where("src_file = 'part2'").withColumn("profit", F.lit("7")), T2)
+    added = R.load_vault(spark, layout, later, T2)
+    for table in ("hub_product", "sat_transaction", "link_sales"):
+        spark.read.parquet(f"{again}/{table}").write.mode("append").parquet(f"{root}/{table}")
+    report = {(r["table_name"], r["key_column"]): r for r in R.repair_vault(spark, root).collect()}
+    assert len(report) == 5 * 2 + 5 + 1
+    for (table, _), r in report.items():
+        repeated = added[table] if table in ("hub_product", "sat_transaction", "link_sales") else 0
+        assert (r["rows_found"], r["repeated_keys"], r["rows_left"]) == (len(expected[table]) + repeated, repeated, len(expected[table])), table
+        assert (r["conflicting_keys"] > 0) == (table == "sat_transaction")
+        assert vault_rows(spark, root, table) == expected[table], table
+    assert {r["repeated_keys"] for r in R.repair_vault(spark, root).collect()} == {0}
+
+
 def test_vault_queries_store_and_rerun_adds_nothing(spark, small_dir, tmp_path):
     root = str(tmp_path / "wh")
     for query in (R.hub_location_query, R.sat_product_query, R.link_sales_query, R.region_category_query):
