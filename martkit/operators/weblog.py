@@ -8,7 +8,7 @@ map-side before their one shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
@@ -190,3 +190,87 @@ def _cut_at_gaps(rows: DataFrame, start: str, end: str, ordered: WindowSpec, max
     limit = F.lag(end).over(ordered) + F.make_dt_interval(secs=F.lit(max_gap_seconds))
     rows = rows.withColumn("_opens", F.when(F.col(start) > limit, 1).otherwise(0))
     return rows.withColumn("_run", F.sum("_opens").over(ordered))
+
+
+def page_flow(events: DataFrame, max_gap_seconds: int = 1800) -> DataFrame:
+    """How often visitors go from one page to the next; NULL stands before a visit's first page and after its last.
+
+    Visits are those of :func:`sessions`. A page is the request path without
+    its query; lines without a path keep a visit going but are no page.
+    ``visits`` counts the visits with at least one such step.
+
+    Lines are ordered within one client's hour, so a busy client is spread
+    over its hours. An hour can't tell when the visit began in which it
+    starts: that, and the steps between hours, come from a table with one row
+    for each client and hour. The events are read several times, so pass
+    stored ones.
+    """
+    page = F.substring_index("http_request_path", "?", 1)
+    lines = events.select(
+        F.col("http_client_ip").alias("client"), F.struct(F.to_date("event_time"), F.hour("event_time")).alias("hour"),
+        "event_time", "src_file", "line_no", page.alias("page"),
+    )
+    lines = lines.where("client is not null and event_time is not null")
+    in_hour = Window.partitionBy("client", "hour").orderBy("event_time", "src_file", "line_no")
+    # visit: when the line's visit began, NULL for the one in which the hour starts.
+    lines = lines.withColumn("_opened", _after_gap("event_time", F.lag("event_time").over(in_hour), max_gap_seconds))
+    lines = lines.withColumn("visit", F.max("_opened").over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    viewed = F.struct("visit", "page")
+
+    hours = _hours_with_visits(lines.withColumn("_viewed", F.when(F.col("page").isNotNull(), viewed)), max_gap_seconds)
+    within = lines.where(F.col("page").isNotNull()).withColumn("_before", F.lag(viewed).over(in_hour)).where(F.col("_before").isNotNull())
+    within = within.select("client", "hour", F.inline(_steps(F.col("_before"), viewed)))
+    within = within.groupBy("client", "hour", "visit", "from_page", "to_page").agg(F.count(F.lit(1)).alias("steps"))
+    within = within.join(hours.select("client", "hour", "first_visit"), ["client", "hour"])
+    within = within.withColumn("visit", F.coalesce("visit", "first_visit")).drop("hour", "first_visit")
+
+    of_client = Window.partitionBy("client").orderBy("hour")
+    paged = hours.where(F.col("first_page").isNotNull())
+    into = _steps(F.lag("last_page").over(of_client), F.col("first_page"))
+    following = F.lead("first_page").over(of_client)
+    last_exit = F.when(following.isNull(), _steps(F.col("last_page"), following)).otherwise(F.array())
+    between = paged.select("client", into.alias("_into"), last_exit.alias("_last_exit"))
+    between = between.select("client", F.inline(F.concat("_into", "_last_exit"))).withColumn("steps", F.lit(1).cast("long"))
+
+    by_visit = within.unionByName(between).groupBy("client", "visit", "from_page", "to_page").agg(F.sum("steps").alias("steps"))
+    return by_visit.groupBy("from_page", "to_page").agg(F.sum("steps").alias("steps"), F.count(F.lit(1)).alias("visits"))
+
+
+def _after_gap(time: str, before: Column, max_gap_seconds: int) -> Column:
+    """``time`` if it lies more than the gap after ``before``, else NULL."""
+    return F.when(F.col(time) > before + F.make_dt_interval(secs=F.lit(max_gap_seconds)), F.col(time))
+
+
+def _hours_with_visits(lines: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """Per client and hour: start of the visit in which it begins, and its first and last page with their visits."""
+    order = F.struct("event_time", "src_file", "line_no")
+    viewed_at = F.when(F.col("_viewed").isNotNull(), order)
+    hours = lines.groupBy("client", "hour").agg(
+        F.min("event_time").alias("begin"), F.max("event_time").alias("end"), F.max("visit").alias("_last_opened"),
+        F.min_by("_viewed", viewed_at).alias("_first"), F.max_by("_viewed", viewed_at).alias("_last"),
+    )
+    of_client = Window.partitionBy("client").orderBy("hour")
+    before = F.lag("end").over(of_client)
+    hours = hours.withColumn("_opened", F.when(before.isNull(), F.col("begin")).otherwise(_after_gap("begin", before, max_gap_seconds)))
+    # Visits open in order of time, so the latest start is that of the current visit.
+    earlier = F.max(F.greatest("_opened", "_last_opened")).over(of_client.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.withColumn("first_visit", F.coalesce("_opened", earlier))
+
+    def dated(viewed: str) -> Column:
+        page = F.struct(F.coalesce(f"{viewed}.visit", "first_visit").alias("visit"), F.col(f"{viewed}.page").alias("page"))
+        return F.when(F.col(viewed).isNotNull(), page)
+
+    return hours.select("client", "hour", "first_visit", dated("_first").alias("first_page"), dated("_last").alias("last_page"))
+
+
+def _steps(before: Column, after: Column) -> Column:
+    """Steps that two pages viewed in a row make: one within a visit, else the exit of one visit and the entry of the next."""
+
+    def step(visit: Column, from_page: Column, to_page: Column) -> Column:
+        return F.struct(visit.alias("visit"), from_page.cast("string").alias("from_page"), to_page.cast("string").alias("to_page"))
+
+    nothing = F.lit(None)
+    leaves = F.when(before.isNotNull(), step(before["visit"], before["page"], nothing))
+    enters = F.when(after.isNotNull(), step(after["visit"], nothing, after["page"]))
+    same = before.isNotNull() & after.isNotNull() & before["visit"].eqNullSafe(after["visit"])
+    return F.when(same, F.array(step(after["visit"], before["page"], after["page"]))).otherwise(F.array_compact(F.array(leaves, enters)))

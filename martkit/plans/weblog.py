@@ -162,6 +162,16 @@ def sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.sessions(parsed_events(spark, data_dir))
 
 
+def page_flow_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps from page to page within visits, with their entry and exit pages.
+
+    Parses the lines once, into a work table of the columns that are needed.
+    """
+    parsed = parsed_events(spark, data_dir).select("src_file", "line_no", "http_client_ip", "event_time", "http_request_path")
+    parsed.write.parquet(path := work_dir(spark, "weblog-requests"))
+    return W.page_flow(spark.read.schema(parsed.schema).parquet(path))
+
+
 def document_lookup_query(
     spark: SparkSession, data_dir: str, client: str = "10.31.7.200", from_date: date = date(2024, 3, 1), to_date: date = date(2024, 4, 1)
 ) -> DataFrame:
