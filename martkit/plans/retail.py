@@ -25,11 +25,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from martkit.operators import marts as M
 from martkit.operators import staging as S
 from martkit.operators import vault as V
+from martkit.operators import withdrawal as X
 from martkit.operators.vault_checks import (
     first_loaded, link_integrity, location_attribute_conflicts, repeated_keys, staging_reconciliation, transaction_key_conflicts,
 )
 from martkit.session import work_dir
-from martkit.sources.tables import read_table, replace_table, spread_rows, stored_table
+from martkit.sources.tables import finish_replacement, read_table, replace_table, spread_rows, stored_table
 
 # Load time stamped on rows by the named queries, so their output is
 # reproducible; jobs take the run's own load time.
@@ -250,8 +251,8 @@ def _count():
     return F.count(F.lit(1))
 
 
-def _run_together(spark: SparkSession, writes: dict[str, Callable[[], int]]) -> dict[str, int]:
-    """Run independent writes as concurrent Spark jobs; returns rows written per table.
+def _run_together[T](spark: SparkSession, writes: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent writes as concurrent Spark jobs; returns what each gives, such as its number of rows.
 
     Hubs and satellites depend only on keyed staging, and the two marts only
     on the stored vault, so their writes share the cluster instead of
@@ -262,7 +263,7 @@ def _run_together(spark: SparkSession, writes: dict[str, Callable[[], int]]) ->
     context = spark.sparkContext
     tag = f"warehouse-{uuid.uuid4().hex}"
 
-    def tagged(write: Callable[[], int]) -> int:
+    def tagged(write: Callable[[], T]) -> T:
         context.addJobTag(tag)
         return write()
 
@@ -510,6 +511,73 @@ def repair_vault(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, REPAIR_SCHEMA)
 
 
+WITHDRAWAL_SCHEMA = "table_name string, rows_before long, rows_removed long, rows_changed long, rows_after long"
+MART_KEYS = {"mart_region_category": ["region", "category", "sub_category"], "mart_customer_segment": ["segment", "region", "ship_mode"]}
+
+
+def withdraw_file(spark: SparkSession, rows: DataFrame, root: str, src_file: str, load_ts: datetime | None = None) -> DataFrame:
+    """Take one export file back out of the warehouse that :func:`warehouse_load` stored from ``rows``.
+
+    Vault and marts then hold what a load of all other files gives: keys that
+    only this file has go, others take the values of their earliest remaining
+    row. ``rows`` has the lines of all files. Only the file's own keys are
+    compared, and only tables that change are written anew; their old versions
+    stay beside them. Every table's new rows follow from ``rows`` alone, so a
+    withdrawal that was stopped can be started again, and repeating a finished
+    one changes nothing. Staging and quarantine keep what the last load left.
+    Returns one row per table with its rows before and after.
+    """
+    layout, order = WarehouseLayout(root), "arrival"
+    load_ts = load_ts or datetime.now(timezone.utc)
+    loaded_at = F.lit(load_ts).cast(TimestampType())
+    staged_rows = S.staged_in_arrival_order(S.with_reasons(spread_rows(rows)), load_ts)
+    keyed = V.keyed_full(staged_rows).withColumn("withdrawn", F.col("arrival.src_file") == F.lit(src_file))
+    keyed.write.parquet(keyed_path := work_dir(spark, "keyed-staging"))
+    keyed = spark.read.parquet(keyed_path)
+    for table in VAULT_TABLES + MART_TABLES:
+        finish_replacement(spark, layout.path(table))
+
+    def change(table: str, key: str, successors: DataFrame) -> tuple[int, int, int, int]:
+        stored = spark.read.parquet(layout.path(table))
+        X.effects(stored, successors, key).write.parquet(changes_path := work_dir(spark, f"changes-{table}"))
+        changes = spark.read.parquet(changes_path)
+        changed, removed = changes.agg(F.count("new"), F.count_if(F.col("new").isNull())).first()
+        before = stored.count()
+        if changed or removed:
+            replace_table(X.applied(stored, changes, key, loaded_at), layout.path(table))
+        return before, removed, changed, before - removed
+
+    hubs = {f"hub_{e.name}": partial(change, f"hub_{e.name}", e.bkey, X.hub_successors(keyed, e, order)) for e in V.ENTITIES}
+    satellites = {f"sat_{e.name}": partial(change, f"sat_{e.name}", e.hkey, X.satellite_successors(keyed, e, order)) for e in V.ENTITIES}
+    report = _run_together(spark, hubs | satellites)
+    new_hubs = {e.name: spark.read.schema(V.hub_schema(e)).parquet(layout.path(f"hub_{e.name}")) for e in V.ENTITIES}
+    report[LAST_TABLE] = change(LAST_TABLE, V.LINK_KEY, X.link_successors(keyed, new_hubs, order))
+    vault = stored_vault(spark, layout)
+
+    def renew(table: str, mart: DataFrame) -> tuple[int, int, int, int]:
+        before = spark.read.parquet(layout.path(table))
+        mart.write.parquet(mart_path := work_dir(spark, table))
+        after = spark.read.parquet(mart_path)
+        counts = tuple(X.mart_differences(before, after, MART_KEYS[table]).first())
+        replace_table(after, layout.path(table))
+        return counts
+
+    report |= _run_together(spark, {
+        "mart_region_category": partial(renew, "mart_region_category", M.region_category_mart(vault.link, vault.satellites)),
+        "mart_customer_segment": partial(renew, "mart_customer_segment", M.customer_segment_mart(vault.link, vault.satellites)),
+    })
+    return spark.createDataFrame([(table, *counts) for table, counts in report.items()], WITHDRAWAL_SCHEMA)
+
+
+def file_withdraw_query(spark: SparkSession, data_dir: str, src_file: str | None = None) -> DataFrame:
+    """Load the warehouse, then withdraw ``src_file``, by default the file that arrived first."""
+    rows, root = retail_rows(spark, data_dir), work_dir(spark, "warehouse")
+    warehouse_load(spark, rows, root, DEFAULT_LOAD_TS)
+    if src_file is None:
+        src_file = rows.agg(F.min(F.struct(*S.ARRIVAL_ORDER))).first()[0]["src_file"]
+    return withdraw_file(spark, rows, root, src_file)
+
+
 class LoadStopped(Exception):
     """The load was told to stop."""
 

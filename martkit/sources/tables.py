@@ -92,7 +92,8 @@ def replace_table(df: DataFrame, path: str) -> str | None:
     """Put ``df``, which may read the table at ``path``, in that table's place; returns where the old table now lies.
 
     The new table is complete before the folders are switched by two renames.
-    A stop between them leaves both versions beside ``path``.
+    A stop between them leaves both versions beside ``path``, until
+    :func:`finish_replacement` is called.
     """
     spark, version = df.sparkSession, uuid.uuid4().hex
     folder = spark._jvm.org.apache.hadoop.fs.Path
@@ -103,3 +104,19 @@ def replace_table(df: DataFrame, path: str) -> str | None:
     if (replaced and not files.rename(target, old)) or not files.rename(new, target):
         raise OSError(f"could not replace {path}")
     return old.toString() if replaced else None
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Put the new version in place if :func:`replace_table` was stopped between its two renames."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    target = folder(path.rstrip("/"))
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    for old in files.globStatus(folder(f"{target}.old-*")):
+        new = folder(old.getPath().toString().replace(".old-", ".new-"))
+        # Versions that were put in place have no folder of this name any more.
+        if files.exists(new):
+            if not files.rename(new, target):
+                raise OSError(f"could not replace {path}")
+            return
