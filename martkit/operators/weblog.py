@@ -64,6 +64,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def derive_or_tag(events: DataFrame, name: str, value: Column, tag: str, applies: Column | None = None) -> DataFrame:
+    """Set field ``name`` to ``value``; events for which that gives NULL are kept and get ``tag``, once.
+
+    Write ``value`` with ``try_`` functions, which give NULL where others would
+    stop the job. With ``applies`` only those events are tried: all others
+    have a NULL field and no new tag.
+    """
+    tried = F.lit(True) if applies is None else F.coalesce(applies, F.lit(False))
+    derived = events.withColumn(name, F.when(tried, value))
+    failed = tried & F.col(name).isNull()
+    tags = F.coalesce("tags", F.array().cast("array<string>"))
+    return derived.withColumn("tags", F.when(failed, F.array_union(tags, F.array(F.lit(tag)))).otherwise(F.col("tags")))
+
+
 # Aggregates below keep rows without an event time (or address) in their
 # input and drop the resulting empty groups with a condition on an aggregate
 # value. A filter on a parsed column would be pushed below the parse and
@@ -133,6 +147,20 @@ def hourly_error_rate(events: DataFrame) -> DataFrame:
     return _counted(agg, "requests").withColumn("error_percent", F.col("errors") * 100.0 / F.col("requests"))
 
 
+def item_requests(events: DataFrame, page: str = "/item.php", parameter: str = "id") -> DataFrame:
+    """Requests and errors per item shown by ``page``; requests that name no valid item are counted under NULL."""
+    path = F.col("http_request_path")
+    is_item = F.coalesce(F.substring_index(path, "?", 1) == page, F.lit(False))
+    # The parameter's first occurrence after the '?' counts.
+    number = F.regexp_extract(path, rf"^[^?]*\?(?:[^&]*&)*?{parameter}=([^&]*)", 1)
+    digits = F.when(number.rlike(r"^[0-9]+\z"), number.try_cast("long"))
+    found = derive_or_tag(events, "item_id", digits, "_noitem", is_item)
+    agg = found.groupBy("item_id").agg(
+        F.count_if(is_item).alias("requests"), F.count_if(is_item & (F.col("http_status_code") >= 400)).alias("errors")
+    )
+    return _counted(agg, "requests")
+
+
 def approx_daily_clients(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct client addresses per day."""
     agg = _dated(events).groupBy("day").agg(

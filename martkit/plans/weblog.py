@@ -149,6 +149,11 @@ def hourly_error_rate_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.hourly_error_rate(parsed_events(spark, data_dir))
 
 
+def item_requests_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each item was asked for, and how many links to the item page name none."""
+    return W.item_requests(parsed_events(spark, data_dir))
+
+
 def approx_daily_clients_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.approx_daily_clients(parsed_events(spark, data_dir))
 

@@ -4,7 +4,9 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from martkit.operators.weblog import derive_or_tag
 from martkit.plans import retail, weblog
 
 from .helpers import rows
@@ -32,6 +34,27 @@ def test_hourly_error_rate(spark, small_dir, events):
     assert rows(weblog.hourly_error_rate_query(spark, small_dir).collect()) == rows(expected)
 
 
+def test_item_requests(spark, small_dir, events):
+    requests, errors = Counter(), Counter()
+    for e in events:
+        page, _, query = (e["http_request_path"] or "").partition("?")
+        if page == "/item.php":
+            ids = [p[3:] for p in query.split("&") if p.startswith("id=")]
+            item = int(ids[0]) if ids and ids[0].isdigit() else None
+            requests[item] += 1
+            errors[item] += (e["http_status_code"] or 0) >= 400
+    assert None in requests and len(requests) > 10
+    assert rows(weblog.item_requests_query(spark, small_dir).collect()) == rows([(k, n, errors[k]) for k, n in requests.items()])
+
+
+def test_underivable_fields_are_tagged(spark):
+    # Events made up for the test.
+    data = [(1, "7", ["old"]), (2, "x", ["old"]), (3, None, None), (4, "x", ["bad"]), (-1, "x", [])]
+    events = spark.createDataFrame(data, "n int, text string, tags array<string>")
+    got = derive_or_tag(events, "number", F.col("text").try_cast("int"), "bad", F.col("n") > 0).orderBy("n").collect()
+    assert [(r["number"], r["tags"]) for r in got] == [(None, []), (7, ["old"]), (None, ["old", "bad"]), (None, ["bad"]), (None, ["bad"])]
+
+
 def test_status_bands(spark, small_dir, events):
     counts = Counter()
     for e in events:
