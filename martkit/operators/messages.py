@@ -277,7 +277,7 @@ def bundles_of_day(routed: DataFrame, manifest: DataFrame, route: str, day: date
 
 
 def bundle_partition(slot_start: Column, bundle_no: Column) -> Column:
-    """Folder name of one bundle object: slot time in UTC, in any session time zone, and bundle number."""
+    """Name of one bundle object: slot time in UTC, in any session time zone, and bundle number."""
     seconds = F.make_dt_interval(secs=F.unix_seconds(slot_start).cast("decimal(18,6)"))
     text = (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds).cast("string")
     return F.concat(F.translate(text, " -:", "T"), F.lit("-"), bundle_no.cast("string"))

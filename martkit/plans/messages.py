@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import time
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,38 +32,20 @@ def routed(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_archive(bundles: DataFrame, root: str, routes: list[str]) -> DataFrame:
     """Write each bundle as one text object under its route's folder; return the manifest.
 
-    Objects land at ``root/<route>/bundle=<slot>-<n>/part-....txt`` holding
-    the bundle content and a final newline. The manifest lists every
-    written object with its key relative to ``root``, read from the file
-    listing (object contents are not read back).
+    Objects land at ``root/<route>/<day>/<slot>-<n>.txt`` holding the bundle
+    content and a final newline. The manifest lists every written object with
+    its key relative to ``root``; it is stored once all objects are in place.
     """
     spark = bundles.sparkSession
-    tagged = bundles.withColumn("bundle", MS.bundle_partition(F.col("slot_start"), F.col("bundle_no")))
-    tagged = tagged.persist()
-    listings = []
+    bundle = MS.bundle_partition(F.col("slot_start"), F.col("bundle_no"))
+    key = F.concat_ws("/", "route", F.substring(bundle, 1, 8), F.concat(bundle, F.lit(".txt")))
+    keyed = bundles.where(F.col("route").isin(routes)).withColumn("object_key", key).persist()
     try:
-        used = {row["route"] for row in tagged.select("route").distinct().collect()}
-        for r in [r for r in routes if r in used]:
-            part = tagged.where(F.col("route") == F.lit(r))
-            target = f"{root.rstrip('/')}/{r}"
-            part.select("content", "bundle").write.mode("append").partitionBy("bundle").text(target)
-            listing = (
-                spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(target)
-                .select(F.lit(r).alias("route"), "bundle", "path")
-            )
-            listings.append(
-                listing.withColumn("object_key", F.concat(F.lit(f"{r}/"), F.regexp_extract("path", rf"/{r}/(.*)$", 1)))
-            )
-        if not listings:
-            return tagged.select("route", "slot_start", "bundle_no", "entries", F.lit("").alias("object_key")).limit(0)
-        files = reduce(DataFrame.unionByName, listings)
-        manifest = tagged.select("route", "slot_start", "bundle_no", "entries", "bundle").join(
-            files.select("route", "bundle", "object_key"), ["route", "bundle"]
-        )
-        out = manifest.select("route", "slot_start", "bundle_no", "entries", "object_key")
-        out.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_manifest")
+        write_files(keyed, "object_key", "content", root)
+        manifest = keyed.select("route", "slot_start", "bundle_no", "entries", "object_key")
+        manifest.write.mode("overwrite").parquet(f"{root.rstrip('/')}/_manifest")
     finally:
-        tagged.unpersist()
+        keyed.unpersist()
     return spark.read.parquet(f"{root.rstrip('/')}/_manifest")
 
 

@@ -101,6 +101,15 @@ def test_archive_objects(spark, msgs, tmp_path):
             assert fh.read() == contents[(m["route"], m["slot_start"], m["bundle_no"])] + "\n"
 
 
+def test_archive_stores_one_file_per_bundle_in_day_folders(spark, msgs, tmp_path):
+    bundles = MS.slot_bundles(MS.route(msgs))
+    manifest = write_archive(bundles, str(tmp_path), MS.route_names()).collect()
+    stored = [p for r in MS.route_names() for p in (tmp_path / r).rglob("*")]
+    assert sorted(str(p.relative_to(tmp_path)) for p in stored if p.is_file()) == sorted(m["object_key"] for m in manifest)
+    days = {os.path.dirname(m["object_key"]) for m in manifest}
+    assert sorted(str(p.relative_to(tmp_path)) for p in stored if p.is_dir()) == sorted(days)
+
+
 def check_stream_laws(bundles, routed_rows, max_entries):
     seen = [i for b in bundles for i in b["msg_ids"]]
     assert sorted(seen) == sorted(r["msg_id"] for r in routed_rows)
