@@ -180,6 +180,13 @@ def test_replay_writes_the_archived_objects_again(spark, small_dir, tmp_path):
         write_files(bodies, "object_key", "body", str(tmp_path / "replay"))
 
 
+def test_named_files_hold_their_sorted_lines_and_leave_nothing_else(spark, tmp_path):
+    lines = [(f"day/{i % 3}.txt", i, None if i == 4 else f"line {i}") for i in range(12)]
+    assert write_files(spark.createDataFrame(lines, "name string, no int, line string").repartition(5), "name", "line", str(tmp_path), ["no"]) == 3
+    written = {str(p.relative_to(tmp_path)): p.read_text() for p in tmp_path.rglob("*") if p.is_file()}
+    assert written == {f"day/{k}.txt": "".join(f"{line or ''}\n" for name, _, line in lines if name == f"day/{k}.txt") for k in range(3)}
+
+
 def test_digest_keeps_words_without_digits(spark):
     # Bodies made up for the test.
     bodies = ["ERROR a1 b", "ERROR 22 b", "ERROR é1x,c\n9", "ERROR abc", "ERROR abc"]
