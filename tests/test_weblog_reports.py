@@ -123,3 +123,11 @@ def test_transactions_estimate(spark, small_dir):
     got = {r[0]: r[1] for r in retail.approx_transactions_query(spark, small_dir).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - n) <= max(2, 0.05 * n) for k, n in exact.items())
+
+
+def test_stored_files_do_not_multiply_with_the_parsing_tasks(spark, small_dir, events, tmp_path):
+    weblog.store_documents(weblog.parsed_events(spark, small_dir).repartition(16), str(tmp_path))
+    folders = [f for f in tmp_path.glob("event_date=*/shard=*")]
+    assert len(folders) == len(list(tmp_path.rglob("part-*")))
+    stored = weblog.stored_partitions(spark, str(tmp_path)).collect()
+    assert {r["event_date"]: r["documents"] for r in stored} == Counter(e["event_time"] and e["event_time"].date() for e in events)
