@@ -4,6 +4,8 @@ from datetime import datetime, timezone
 
 import pytest
 
+from martkit.operators import staging as S
+from martkit.operators import vault as V
 from martkit.plans import retail as R
 from martkit.sources import tables
 
@@ -96,3 +98,15 @@ def test_the_only_file(spark, export, tmp_path):
     report = R.withdraw_file(spark, only, str(tmp_path), "early").collect()
     assert all(r["rows_after"] == 0 and r["rows_removed"] == r["rows_before"] > 0 for r in report)
     assert not any(stored(spark, str(tmp_path)).values())
+
+
+def test_first_sales_give_the_tables_of_all_rows(spark, export):
+    staged = S.staged_in_arrival_order(S.with_reasons(export), T1)
+    every, firsts = V.keyed_full(staged), V.keyed_full(V.first_sales(staged, "arrival"))
+    assert firsts.count() == 6 < every.count() and firsts.where("not plain").count() == 3
+    tables = []
+    for keyed in (every, firsts):
+        hubs = {e.name: V.hub_rows(keyed, e, T1, order="arrival") for e in V.ENTITIES}
+        satellites = [V.satellite_rows(keyed, e, T1, order="arrival") for e in V.ENTITIES]
+        tables.append([rows(t.collect()) for t in (*hubs.values(), *satellites, V.link_rows(keyed, hubs, T1, order="arrival"))])
+    assert tables[0] == tables[1]
