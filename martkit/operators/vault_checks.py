@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.vault import ENTITY, LINK_PARTS
@@ -84,18 +84,32 @@ def staging_reconciliation(staged: DataFrame, link: DataFrame, satellites: dict[
     return both.select("region", *[F.coalesce(c, F.lit(0).cast(both.schema[c].dataType)).alias(c) for c in columns])
 
 
-def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """One row: rows of a stored table, values of ``key`` held by several rows, and those of them whose rows differ otherwise.
+def _key_hash(key: str) -> Column:
+    return F.xxhash64(key).alias("_hash")
 
-    ``loaded_at`` may differ without a conflict.
+
+def repeated_hashes(table: DataFrame, key: str) -> DataFrame:
+    """(_hash, n): 64-bit hashes of ``key`` that several rows have. All repeated keys are among them.
+
+    Only hashes are moved, so rows whose keys are unique stay where they are.
     """
-    others = F.xxhash64(*[c for c in table.columns if c not in (key, "loaded_at")], F.lit(0))
-    held = table.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(others).alias("a"), F.max(others).alias("b"))
-    return held.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_found"), F.count_if(F.col("n") > 1).alias("repeated_keys"), F.count_if(F.col("a") != F.col("b")).alias("conflicting_keys")
-    )
+    return table.groupBy(_key_hash(key)).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
 
 
-def first_loaded(table: DataFrame, key: str) -> DataFrame:
-    """One row of ``table`` for each value of ``key``: the one loaded first."""
-    return table.groupBy(key).agg(F.min_by(F.struct("*"), "loaded_at").alias("_row")).select("_row.*")
+def repeated_keys(table: DataFrame, key: str, hashes: DataFrame) -> DataFrame:
+    """One row: values of ``key`` held by several rows of a stored table, and those of them whose rows differ otherwise.
+
+    ``hashes`` are the table's :func:`repeated_hashes`. ``loaded_at`` may differ without a conflict.
+    """
+    others = F.xxhash64(*[c for c in table.columns if c not in (key, "loaded_at")], F.lit(0)).alias("_others")
+    suspects = table.select(key, others, _key_hash(key)).join(hashes, "_hash", "left_semi")
+    held = suspects.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min("_others").alias("a"), F.max("_others").alias("b"))
+    return held.agg(F.count_if(F.col("n") > 1).alias("repeated_keys"), F.count_if(F.col("a") != F.col("b")).alias("conflicting_keys"))
+
+
+def first_loaded(table: DataFrame, key: str, hashes: DataFrame) -> DataFrame:
+    """One row of ``table`` for each value of ``key``: the one loaded first. ``hashes`` are its :func:`repeated_hashes`."""
+    hashed = table.select("*", _key_hash(key))
+    alone = hashed.join(hashes, "_hash", "left_anti").select(*table.columns)
+    several = hashed.join(hashes, "_hash", "left_semi").select(*table.columns)
+    return alone.unionByName(several.groupBy(key).agg(F.min_by(F.struct("*"), "loaded_at").alias("_row")).select("_row.*"))

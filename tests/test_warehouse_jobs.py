@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators import vault as V
+from martkit.operators.vault_checks import first_loaded, repeated_hashes, repeated_keys
 from martkit.plans import retail as R
 
 from .helpers import rows
@@ -117,3 +118,12 @@ def test_first_failure_stops_the_other_writes(spark, tmp_path):
     broken = spark.range(1).selectExpr("raise_error('broken on purpose') as x")
     with pytest.raises(Exception, match="broken on purpose"):
         R._concurrent_writes(R.WarehouseLayout(str(tmp_path)), {"slow": slow, "broken": broken}, "append")
+
+
+def test_rows_with_unique_keys_are_not_regrouped(spark):
+    schema = "k string, v int, loaded_at timestamp"
+    table = spark.createDataFrame([("a", 1, T2), ("a", 2, T1), ("b", 3, T1), ("c", 4, T1), ("c", 4, T2)], schema)
+    hashes = repeated_hashes(table, "k")
+    assert hashes.count() == 2
+    assert tuple(repeated_keys(table, "k", hashes).first()) == (2, 1)
+    assert rows(first_loaded(table, "k", hashes).select("k", "v").collect()) == [("a", 2), ("b", 3), ("c", 4)]
