@@ -6,6 +6,7 @@ import pytest
 
 from martkit.operators import staging as S
 from martkit.operators import vault as V
+from martkit.operators import withdrawal as X
 from martkit.plans import retail as R
 from martkit.sources import tables
 
@@ -110,3 +111,14 @@ def test_first_sales_give_the_tables_of_all_rows(spark, export):
         satellites = [V.satellite_rows(keyed, e, T1, order="arrival") for e in V.ENTITIES]
         tables.append([rows(t.collect()) for t in (*hubs.values(), *satellites, V.link_rows(keyed, hubs, T1, order="arrival"))])
     assert tables[0] == tables[1]
+
+
+def test_only_the_withdrawn_keys_are_moved(spark, export):
+    staged = S.staged_in_arrival_order(S.with_reasons(export), T1)
+    keyed = V.keyed_full(R._work_table(staged.selectExpr("*", "arrival.src_file = 'early' as withdrawn"), "staged"))
+    gone = R._work_table(V.with_link_key(keyed.where("withdrawn")), "gone")
+    successors = X.satellite_successors(keyed, gone, V.ENTITY["transaction"], "arrival")
+    plan = successors._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    # 'early' carries three sales; one of them and the one in Bonn have no other row.
+    assert successors.count() == 3
