@@ -67,6 +67,17 @@ def test_incremental_equals_one_load(spark, three_files, unbroken, tmp_path):
     assert rows(R.incremental_load(spark, three_files, inc_root).collect()) == log
 
 
+def test_a_file_takes_no_spark_jobs_of_its_own(spark, three_files, tmp_path):
+    newest = []
+
+    def note(src_file, table):
+        newest.append(max(spark.sparkContext.statusTracker().getJobIdsForGroup()))
+
+    R.incremental_load(spark, three_files, str(tmp_path), note)
+    # The tracker may lag behind by a few jobs; one for each table of a file would be many more.
+    assert len(newest) == 3 * (2 + len(R.VAULT_TABLES)) and newest[-1] - newest[0] < 10
+
+
 @pytest.mark.parametrize("src_file, table", [("part0", "staging"), ("part1", "hub_location"), ("part1", "quarantine"), ("part2", "link_sales")])
 def test_restart_after_a_stop_equals_an_unbroken_load(spark, three_files, unbroken, tmp_path, src_file, table):
     root = str(tmp_path)
