@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martkit.operators import messages as MS
 from martkit.plans import messages as M
 from martkit.plans.messages import write_archive
-from martkit.sources.named_files import write_files
+from martkit.sources.named_files import _dealt, write_files
 from martkit.streaming import messages as MST
 
 T0 = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -187,6 +187,11 @@ def test_named_files_hold_their_sorted_lines_and_leave_nothing_else(spark, tmp_p
     assert written == {f"day/{k}.txt": "".join(f"{line or ''}\n" for name, _, line in lines if name == f"day/{k}.txt") for k in range(3)}
 
 
+def test_small_files_are_dealt_over_many_tasks(spark):
+    files = spark.range(200).selectExpr("concat('file', id) as name")
+    assert _dealt(files).select(F.spark_partition_id()).distinct().count() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_digest_keeps_words_without_digits(spark):
     # Bodies made up for the test.
     bodies = ["ERROR a1 b", "ERROR 22 b", "ERROR é1x,c\n9", "ERROR abc", "ERROR abc"]
