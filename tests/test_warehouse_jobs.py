@@ -98,6 +98,21 @@ def test_restart_after_a_stop_equals_an_unbroken_load(spark, three_files, unbrok
     assert before <= {r["loaded_at"] for r in R.loaded_table(spark, R.WarehouseLayout(root), "link_sales", V.link_schema()).collect()}
 
 
+def test_restart_appends_only_what_the_log_lacks(spark, three_files, tmp_path):
+    before, after = [], []
+
+    def stop(*written):
+        before.append(written)
+        if written == ("part1", "quarantine"):
+            raise RuntimeError("stopped by the test")
+
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        R.incremental_load(spark, three_files, str(tmp_path), stop)
+    log = R.incremental_load(spark, three_files, str(tmp_path), lambda *written: after.append(written))
+    assert ("part1", "quarantine") in before and ("part1", "link_sales") in after
+    assert sorted(before + after) == sorted((r["src_file"], r["table_name"]) for r in log.collect())
+
+
 def test_repair_removes_keys_stored_twice(spark, three_files, tmp_path):
     root, again = str(tmp_path / "wh"), str(tmp_path / "again")
     R.warehouse_load(spark, three_files, root, T1)
