@@ -113,6 +113,49 @@ def test_restart_appends_only_what_the_log_lacks(spark, three_files, tmp_path):
     assert sorted(before + after) == sorted((r["src_file"], r["table_name"]) for r in log.collect())
 
 
+def _stop_after(*last):
+    def stop(*written):
+        if written == last:
+            raise RuntimeError("stopped by the test")
+
+    return stop
+
+
+def test_restart_takes_up_the_prepared_files(spark, three_files, unbroken, tmp_path, monkeypatch):
+    prepared, prepare = [], R._PreparedFiles.prepare
+    monkeypatch.setattr(R._PreparedFiles, "prepare", lambda self, *args: (prepared.append(self.batch), prepare(self, *args)))
+    for last in (("part0", "hub_product"), ("part1", "sat_location")):
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            R.incremental_load(spark, three_files, str(tmp_path), _stop_after(*last))
+    assert rows(R.incremental_load(spark, three_files, str(tmp_path)).collect()) == unbroken[1]
+    assert len(prepared) == 1
+
+
+def test_restart_finishes_a_table_that_was_moved_but_not_logged(spark, three_files, unbroken, tmp_path, monkeypatch):
+    append = R.append_row
+
+    def broken(session, path, row):
+        if path.endswith("table_name=sat_transaction"):
+            raise OSError("broken by the test")
+        append(session, path, row)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="broken by the test"):
+        patched.setattr(R, "append_row", broken)
+        R.incremental_load(spark, three_files, str(tmp_path))
+    assert rows(R.incremental_load(spark, three_files, str(tmp_path)).collect()) == unbroken[1]
+    assert loaded_rows(spark, str(tmp_path), "sat_transaction") == loaded_rows(spark, unbroken[0], "sat_transaction")
+
+
+def test_restart_sees_files_that_were_added_or_changed(spark, three_files, unbroken, tmp_path):
+    # The last file is missing at first, and the second one has another profit in every row (made up for the test).
+    early = three_files.where("src_file <> 'part2'").withColumn("profit", F.when(F.col("src_file") == "part1", "7").otherwise(F.col("profit")))
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        R.incremental_load(spark, early, str(tmp_path), _stop_after("part0", "hub_product"))
+    R.incremental_load(spark, three_files, str(tmp_path))
+    for name in R.VAULT_TABLES:
+        assert loaded_rows(spark, str(tmp_path), name) == loaded_rows(spark, unbroken[0], name), name
+
+
 def test_repair_removes_keys_stored_twice(spark, three_files, tmp_path):
     root, again = str(tmp_path / "wh"), str(tmp_path / "again")
     R.warehouse_load(spark, three_files, root, T1)
