retail_file_withdraw: read all staged rows four times instead of 17

Symptom: Withdrawing one file read every staged row again for each hub and satellite, and six more times for the sales link.
Evidence: For 142,107 export rows the query, with the load before it, read 7,865,812 rows and shuffled 79 MB.
Fix: One pass each finds the earliest rows of locations, the earliest rows of the short lists, and the sales related to the file; hubs, satellites and link are worked out from these small tables.
Effect: at 1 GB of input CPU 2544 -> 2354 s, shuffle 5.27 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 8.01 -> 6.99 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12077 -> 9147 s, shuffle 30.32 -> 30.33 GB, spill 6.36 -> 3.98 GB, read 48.08 -> 42.03 GB, longest task 75 -> 61 s, peak JVM execution memory of a task 1208 -> 1342 MB; with hot keys, at 1 GB of input CPU 2505 -> 2071 s, shuffle 5.32 -> 5.32 GB, spill 0.00 -> 0.00 GB, read 8.09 -> 7.09 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -620,8 +620,18 @@ def withdraw_file(spark: SparkSession, rows: DataFrame, root: str, src_file: str
     loaded_at = F.lit(load_ts).cast(TimestampType())
     staged_rows = S.staged_in_arrival_order(S.with_reasons(spread_rows(rows)), load_ts)
     from_file = F.col("arrival.src_file") == F.lit(src_file)
-    keyed = V.keyed_full(_work_table(staged_rows.withColumn("withdrawn", from_file), "staged-rows"))
+    staged_rows = _work_table(staged_rows.withColumn("withdrawn", from_file), "staged-rows")
+    keyed = V.keyed_full(staged_rows)
     gone = _work_table(V.with_link_key(keyed.where("withdrawn")), "withdrawn-rows")
+    # All tables follow from these few rows. Ship modes, segments and products are short lists, so one pass finds their combinations.
+    lists = [V.ENTITY[n] for n in ("ship_mode", "segment", "product")]
+    few = _run_together(spark, {
+        "sales": partial(_work_table, X.related_sales(keyed, gone).select(*staged_rows.columns), "related-sales"),
+        "locations": partial(_work_table, X.earliest_values(staged_rows, [V.ENTITY["location"]], order), "earliest-locations"),
+        "lists": partial(_work_table, X.earliest_values(staged_rows, lists, order), "earliest-lists"),
+    })
+    sales = V.keyed_full(few["sales"])
+    held = {e.name: V.keyed_full(few["lists"], [e]) for e in lists} | {"location": V.keyed_full(few["locations"], [V.ENTITY["location"]]), "transaction": sales}
     for table in VAULT_TABLES + MART_TABLES:
         finish_replacement(spark, layout.path(table))
 
@@ -634,12 +644,15 @@ def withdraw_file(spark: SparkSession, rows: DataFrame, root: str, src_file: str
             replace_table(X.applied(stored, changes, key, loaded_at), layout.path(table))
         return before, removed, changed, before - removed
 
-    hubs = {f"hub_{e.name}": partial(change, f"hub_{e.name}", e.bkey, X.hub_successors(keyed, gone, e, order)) for e in V.ENTITIES}
-    satellites = {f"sat_{e.name}": partial(change, f"sat_{e.name}", e.hkey, X.satellite_successors(keyed, gone, e, order)) for e in V.ENTITIES}
-    report = _run_together(spark, hubs | satellites)
+    tables = {}
+    for e in V.ENTITIES:
+        some, own = held[e.name], held[e.name].where("withdrawn")
+        tables[f"hub_{e.name}"] = partial(change, f"hub_{e.name}", e.bkey, X.hub_successors(some, own, e, order))
+        tables[f"sat_{e.name}"] = partial(change, f"sat_{e.name}", e.hkey, X.satellite_successors(some, own, e, order))
+    report = _run_together(spark, tables)
     new_hubs = {e.name: spark.read.schema(V.hub_schema(e)).parquet(layout.path(f"hub_{e.name}")) for e in V.ENTITIES}
-    touched = _work_table(X.touched_links(keyed, gone, new_hubs), "touched-links")
-    links = _work_table(X.remaining_links(keyed, touched, order), "remaining-links")
+    touched = _work_table(X.touched_links(sales, gone, new_hubs), "touched-links")
+    links = _work_table(X.remaining_links(sales, touched, order), "remaining-links")
     report[LAST_TABLE] = change(LAST_TABLE, V.LINK_KEY, X.link_successors(links, new_hubs))
 
     def renew(table: str, mart: DataFrame) -> tuple[int, int, int, int]:

@@ -93,6 +93,28 @@ def test_goes_on_after_a_stop(spark, export, without_early, tmp_path, monkeypatc
     assert stored(spark, root) == without_early
 
 
+@pytest.mark.parametrize("src_file", ["middle", "late"])
+def test_a_file_that_did_not_arrive_first(spark, export, tmp_path, src_file):
+    expected = loaded(spark, export.where(f"src_file <> '{src_file}'"), str(tmp_path / "others"))
+    loaded(spark, export, str(tmp_path / "all"))
+    R.withdraw_file(spark, export, str(tmp_path / "all"), src_file)
+    assert stored(spark, str(tmp_path / "all")) == expected
+
+
+def test_all_rows_are_read_only_to_find_the_few_that_matter(spark, export, tmp_path, monkeypatch):
+    loaded(spark, export, str(tmp_path))
+    readers, work_table = [], R._work_table
+
+    def noted(df, name):
+        if any("/staged-rows-" in file for file in df.inputFiles()):
+            readers.append(name)
+        return work_table(df, name)
+
+    monkeypatch.setattr(R, "_work_table", noted)
+    R.withdraw_file(spark, export, str(tmp_path), "early")
+    assert sorted(readers) == ["earliest-lists", "earliest-locations", "related-sales", "withdrawn-rows"]
+
+
 def test_the_only_file(spark, export, tmp_path):
     only = export.where("src_file = 'early'")
     loaded(spark, only, str(tmp_path))
